@@ -1,11 +1,15 @@
 """Calendar features of a reading's local time, and the ids and names shown in the export."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airloom.functions.clock import day_of
 from airloom.functions.numeric import ColumnOrName, column
 
+DAYS_PER_YEAR = 365.25
+
 # English names, which must not follow the machine's locale.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
@@ -32,12 +36,12 @@ TRAFFIC_TYPES = ("peakHour", "nonPeakHour")
 
 def month_name(time: ColumnOrName) -> Column:
     """The full English name of the month."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day_of(time)))
+    return F.get(F.lit(list(MONTH_NAMES)), F.month(day_of(time)) - 1)
 
 
 def weekday_name(time: ColumnOrName) -> Column:
     """The full English name of the day of the week."""
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), F.dayofweek(day_of(time)))
+    return F.get(F.lit(list(WEEKDAY_NAMES)), day_of_week(time))
 
 
 def day_of_week(time: ColumnOrName) -> Column:
@@ -62,6 +66,12 @@ def is_peak_hour(hour: ColumnOrName) -> Column:
     return F.coalesce(column(hour).isin(peaks), F.lit(False))
 
 
+def season(date: ColumnOrName) -> dict[str, Column]:
+    """The time of year as a point on a circle, on which December lies next to January."""
+    angle = F.dayofyear(date) * (2 * math.pi / DAYS_PER_YEAR)
+    return {"season_sin": F.sin(angle), "season_cos": F.cos(angle)}
+
+
 def time_id(date: ColumnOrName, hour: ColumnOrName) -> Column:
     """``T`` followed by year, month, day and hour, such as ``T2024022916``."""
     day = F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)

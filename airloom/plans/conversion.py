@@ -6,12 +6,20 @@ projection, so it serves batches and streams alike and needs no shuffle.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airloom import schema
 from airloom.functions.text import empty_to_null, is_filled, parse_number, parse_time
 from airloom.sources.csv import MALFORMED
 from airloom.sources.tables import require_columns
 
+ACCEPTED = schema.table(record_no=schema.LONG, **schema.columns_of(schema.OBSERVATIONS))
+REJECTED = schema.table(
+    record_no=schema.LONG,
+    errors=ArrayType(schema.table(column_name=schema.TEXT, cell=schema.TEXT)),
+    cells=schema.TEXT,
+)
+
 
 def check_records(cells: DataFrame, time_format: str | None = None) -> DataFrame:
     """Every record with its ``record_no``, its typed columns and its ``errors``.
@@ -50,12 +58,12 @@ def check_records(cells: DataFrame, time_format: str | None = None) -> DataFrame
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The good records: ``record_no`` and the 18 typed columns."""
-    return checked.where(F.isnull("errors")).select("record_no", *schema.OBSERVATIONS.names)
+    return checked.where(F.isnull("errors")).select(*ACCEPTED.names)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The bad records: ``record_no``, ``errors`` and the original ``cells``."""
-    return checked.where(F.isnotnull("errors")).select("record_no", "errors", "cells")
+    return checked.where(F.isnotnull("errors")).select(*REJECTED.names)
 
 
 def cast_errors(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airloom.functions.labels import quantile_label
 from airloom.functions.numeric import finite
@@ -15,8 +16,11 @@ from airloom.guidelines import CUT_PROBABILITIES
 from airloom.operators.joins import Lookup
 from airloom.operators.quantiles import exact_quantiles
 from airloom.plans.readings import by_measure, of_known_station
-from airloom.schema import READING_KEY, RELATIVE_MEASURES
+from airloom.schema import DOUBLE, READING_KEY, RELATIVE_MEASURES, TEXT, table
 
+CUT_POINTS = table(
+    stationid=TEXT, **{f"{name}_cuts": ArrayType(DOUBLE) for name in RELATIVE_MEASURES}
+)
 PROBABILITIES = list(CUT_PROBABILITIES.values())
 RANK_ERROR = 0.01
 

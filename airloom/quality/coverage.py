@@ -31,7 +31,8 @@ def station_completeness(readings: DataFrame) -> DataFrame:
     """
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("obsdate"))
     reported = {"hours_reported": F.col("hour_bit")} | {
-        f"{name}_hours": F.when(is_finite(name), F.col("hour_bit")) for name in GUIDELINE_POLLUTANTS
+        f"{name}_hours": F.when(is_finite(name), F.col("hour_bit")).otherwise(0)
+        for name in GUIDELINE_POLLUTANTS
     }
     months = (
         keyed(readings)

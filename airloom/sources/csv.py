@@ -1,5 +1,6 @@
 """Headed CSV files. Cells are read as text and found by header name, never by position."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airloom import schema
-from airloom.sources.tables import conform, require_columns, write_counted
+from airloom.sources.tables import conform, local_table, require_columns, write_counted
 
 # Holds the text of a record whose number of fields differs from its header's.
 MALFORMED = "malformed_record"
@@ -49,7 +50,7 @@ def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     return conform(scan_cells(spark, path), declared, path)
 
 
-def cell_schema(names: list[str]) -> StructType:
+def cell_schema(names: Sequence[str]) -> StructType:
     """Text columns with these names, and one more that catches malformed records."""
     return StructType([StructField(name, schema.TEXT) for name in (*names, MALFORMED)])
 
@@ -89,7 +90,6 @@ def scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     read = texts.select(name.alias("file_name"), F.col("value").alias("content"))
     # Spark lists files of zero bytes but reads no row from them.
-    listed = spark.createDataFrame(
-        [(unquote(uri.rpartition("/")[2]),) for uri in texts.inputFiles()], "file_name string"
-    )
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in texts.inputFiles()]
+    listed = local_table(spark, names, schema.table(file_name=schema.TEXT))
     return listed.join(read, "file_name", "left").fillna({"content": ""})

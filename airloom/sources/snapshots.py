@@ -70,6 +70,12 @@ class SnapshotTable:
         names = rows.select(period_of(*self._partition_by)).distinct()
         return sorted(name for (name,) in names.collect())
 
+    def partitions_since(self, rows: DataFrame, time: Column) -> list[str]:
+        """The stored partitions from that of the earliest ``time`` in ``rows`` on, undated too."""
+        _, period = self._partition_by
+        (first,) = rows.agg(F.when(F.count(time) > 0, period_of(F.min(time), period))).first()
+        return [name for name in self.partitions() if first is not None and name >= first]
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream has already applied this micro-batch to the table."""
         applied = self._journal.latest().get("batch_id")

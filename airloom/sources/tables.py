@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +39,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], declared: StructType) -> DataFrame:
+    """A few Python rows as a table. Going through Arrow starts no job and no Python worker."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the input") -> DataFrame:
     """Return ``rows``, or raise ``ValueError`` before any work if one of ``names`` is missing."""
     missing = [name for name in names if name not in rows.columns]
