@@ -40,9 +40,15 @@ def mean_label(mean: ColumnOrName, bounds: Sequence[float]) -> Column:
 
 
 def quantile_label(value: ColumnOrName, cuts: ColumnOrName) -> Column:
-    """Rate a reading against an array of four cut points; null without cut points."""
-    cuts = column(cuts)
-    return threshold_label(value, [cuts[index] for index in range(len(LEVELS) - 1)])
+    """Rate a reading by the first of four cut points that it does not exceed; null without cuts.
+
+    Spelled out as conditions, nine of these labels would make the stage's generated method too
+    large for the JVM to compile, and the whole stage two to three times slower.
+    """
+    value = column(value)
+    first_holding = F.array_position(F.transform(cuts, lambda cut: value <= cut), True)
+    by_position = F.lit([LEVELS[-1], *LEVELS[:-1]])
+    return F.when(value.isNotNull(), F.get(by_position, first_holding.cast("int")))
 
 
 def compass_direction(degrees: ColumnOrName) -> Column:

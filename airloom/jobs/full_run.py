@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RawInputs:
-    """Where the raw files are and how to read them; see :func:`raw_to_feature_table`."""
+    """Where the raw files are, and the calendar's years; see :func:`raw_to_feature_table`."""
 
     observations: str
     station_list: str
@@ -32,7 +32,6 @@ class RawInputs:
     geocache: str | None = None
     holiday_rules: str | None = None
     years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR)
-    multiline: bool = True
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,6 @@ def raw_to_feature_table(
     holiday_rules: str | None = None,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
-    multiline: bool = True,
 ) -> list[StageReport]:
     """Run or resume all stages, from the raw CSV files to ``<output>/feature_table``.
 
@@ -62,7 +60,7 @@ def raw_to_feature_table(
     years are those of the holiday calendar.
     """
     years = (first_year, last_year)
-    raw = RawInputs(observations, station_list, places, geocache, holiday_rules, years, multiline)
+    raw = RawInputs(observations, station_list, places, geocache, holiday_rules, years)
     return list(run_stages(spark, raw, output))
 
 
@@ -88,11 +86,8 @@ def run_stages(spark: SparkSession, raw: RawInputs, output: str) -> Iterator[Sta
     yield stage("stations", geocode, reads=[raw.station_list, raw.places])
     yield stage(
         "observations",
-        lambda target: convert_observations(
-            spark, raw.observations, target, f"{output}/rejected", multiline=raw.multiline
-        ),
+        lambda target: convert_observations(spark, raw.observations, target, f"{output}/rejected"),
         reads=[raw.observations],
-        settings=[raw.multiline],
     )
     yield stage(
         "featured",

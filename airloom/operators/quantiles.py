@@ -57,11 +57,9 @@ class Distribution:
 
     def _ranked(self) -> DataFrame:
         """Each row with its group's weight ``n`` and the weight up to and including itself."""
-        group = Window.partitionBy(*self.keys)
         if not self._has_crowded_group():
-            return self.rows.withColumns(
-                {"_through": _running_weight(self.keys, "value"), "n": F.sum("weight").over(group)}
-            )
+            through, whole = _running_weights(self.keys, "value")
+            return self.rows.withColumns({"_through": through, "n": whole})
 
         # Range boundaries come from a sample, so the slices are saved before they are used twice.
         count = ceil(2 * self._size / self._values_per_task)
@@ -69,14 +67,12 @@ class Distribution:
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         totals = sliced.groupBy(*slice_keys).agg(F.sum("weight").alias("weight"))
-        offsets = totals.select(
-            *slice_keys,
-            (_running_weight(self.keys, "_slice") - F.col("weight")).alias("_before"),
-            F.sum("weight").over(group).alias("n"),
-        )
-        return join_null_safe(sliced, offsets, slice_keys).withColumn(
-            "_through", F.col("_before") + _running_weight(slice_keys, "value")
-        )
+        through, whole = _running_weights(self.keys, "_slice")
+        before = (through - F.col("weight")).alias("_before")
+        offsets = totals.select(*slice_keys, before, whole.alias("n"))
+        within_slice, _ = _running_weights(slice_keys, "value")
+        placed = join_null_safe(sliced, offsets, slice_keys)
+        return placed.withColumn("_through", F.col("_before") + within_slice)
 
     def _has_crowded_group(self) -> bool:
         if self._size <= self._values_per_task:
@@ -92,9 +88,12 @@ def exact_quantiles(
     return Distribution(histogram(values, keys), keys).quantiles(probabilities)
 
 
-def _running_weight(keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("weight").over(so_far)
+def _running_weights(keys: Sequence[str], order: str) -> tuple[Column, Column]:
+    """The weight of a group up to and including a row, and its whole weight, from one sort."""
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum("weight").over(so_far), F.sum("weight").over(whole)
 
 
 def _interpolated(probability: Fraction) -> Column:

@@ -8,7 +8,7 @@ work is linear however dense the readings are, and since nothing is ever subtrac
 spike affects only the means that include it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -42,7 +42,7 @@ def instant_means(
     trailing: Trailing,
     daily: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per distinct key and time, with trailing means and means of the whole ``daily``.
+    """One row per distinct key and time, with its trailing means and the ``daily`` ones.
 
     Null values are skipped. Null keys form one series, and the rows of a series that have no time
     are averaged with each other only.
@@ -51,19 +51,11 @@ def instant_means(
     instants = _instant_totals(rows, key, time, trailing, daily).withColumns(
         {"_day": day_of(time), "_block": block_number(time, trailing.hours)}
     )
-    whole_day = Window.partitionBy(key, "_day")
-    instants = instants.withColumns(
-        {
-            name: F.try_divide(
-                F.sum(f"{name}_sum").over(whole_day), F.sum(f"{name}_count").over(whole_day)
-            )
-            for name in daily
-        }
-    )
-
-    # Naming the day as well, where blocks nest in days, lets all windows share one shuffle.
-    nested = HOURS_PER_DAY % trailing.hours == 0
-    block = Window.partitionBy(key, *(["_day"] if nested else []), "_block")
+    block = Window.partitionBy(key, "_block")
+    if daily and HOURS_PER_DAY % trailing.hours == 0:
+        # Where blocks nest in days, the daily means need no shuffle and no sort of their own.
+        instants = instants.repartition(key, "_day")
+        block = Window.partitionBy(key, "_day", "_block")
     since_block_start = block.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     until_block_end = block.orderBy(F.desc(time)).rowsBetween(
         Window.unboundedPreceding, 0 if trailing.closed else -1
@@ -74,11 +66,18 @@ def instant_means(
         carried = F.sum(f"{total}_carried").over(until_block_end)
         return F.coalesce(own + carried, own, carried)
 
-    means = {
-        name: F.try_divide(over_span(f"{name}_sum"), over_span(f"{name}_count"))
-        for name in trailing.values
-    }
-    return instants.withColumns(means).where("_observed").select(key, time, *means, *daily)
+    def over_day(total: str) -> Column:
+        return F.sum(total).over(Window.partitionBy(key, "_day"))
+
+    def means(names: Iterable[str], over: Callable[[str], Column]) -> dict[str, Column]:
+        return {name: F.try_divide(over(f"{name}_sum"), over(f"{name}_count")) for name in names}
+
+    return (
+        instants.withColumns(means(trailing.values, over_span))
+        .where("_observed")
+        .withColumns(means(daily, over_day))
+        .select(key, time, *trailing.values, *daily)
+    )
 
 
 def with_means(

@@ -1,14 +1,14 @@
 """Whether the measured values can be believed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom import schema
-from airloom.functions.clock import HOUR, hour_number
+from airloom.functions.clock import HOUR, block_number, hour_number
 from airloom.functions.numeric import NOISE, exceeds, finite, is_finite
 from airloom.operators.joins import Lookup
 from airloom.operators.quantiles import Distribution, histogram
-from airloom.operators.spans import find_runs
+from airloom.operators.spans import BLOCK_HOURS, find_runs
 from airloom.plans.readings import by_measure, of_known_station, station_hours
 
 # A direction has no level that a reading could be far from.
@@ -136,10 +136,25 @@ def stuck_sensor_runs(readings: DataFrame, min_hours: int = STUCK_HOURS) -> Data
         lowest, highest = F.min(finite(name)), F.max(finite(name))
         return F.when(lowest == highest, lowest).alias(name)
 
+    # Any hour of a long enough run has the same value half a run earlier or later. That rules out
+    # most values while the four measures still share a row. Hours at a block's edge all stay.
+    half = min_hours // 2
+    block = Window.partitionBy("stationid", block_number("hour_start", BLOCK_HOURS))
+    in_order = block.orderBy("hour_start")
+
+    def around(name: str) -> list[Column]:
+        return [F.lag(name, half).over(in_order), F.lead(name, half).over(in_order)]
+
+    earlier, later = around("hour_start")
+    at_edge = earlier.isNull() | later.isNull()
+    suspects = {
+        name: F.when(at_edge | F.col(name).isin(around(name)), F.col(name))
+        for name in LIVELY_MEASURES
+    }
     hours = station_hours(readings, *(steady_value(name) for name in LIVELY_MEASURES))
-    steady = by_measure(hours, ["stationid", "hour_start"], LIVELY_MEASURES).dropna(subset="value")
+    values = by_measure(hours.withColumns(suspects), ["stationid", "hour_start"], LIVELY_MEASURES)
     runs = find_runs(
-        steady,
+        values.where(F.isnotnull("value")),
         ["stationid", "measure", "value"],
         "hour_start",
         HOUR,

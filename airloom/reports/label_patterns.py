@@ -1,19 +1,27 @@
 """What the labels of the featured table say together: shares, frequent sets and rules."""
 
+import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom import schema
 from airloom.functions import calendar
-from airloom.guidelines import SAFE
+from airloom.functions.labels import COMPASS_POINTS
+from airloom.guidelines import LEVELS, SAFE
+from airloom.operators.itemsets import Vocabulary, frequent_sets
 from airloom.sources.scratch import materialize_measured
 
+RAISED_LABELS = Vocabulary(dict.fromkeys(schema.LABELLED_MEASURES, LEVELS[1:]))
 MIN_SUPPORT = Fraction(1, 100)
 
-CONDITIONS = ("sp_label", "ws_label", "temp_label", "hum_label", "wd_dir", "time_of_day", "dayType")
+CONDITIONS = {
+    **dict.fromkeys(("sp_label", "ws_label", "temp_label", "hum_label"), LEVELS),
+    "wd_dir": COMPASS_POINTS,
+    "time_of_day": tuple(calendar.DAY_PERIODS),
+    "dayType": calendar.DAY_TYPES,
+}
 TARGETS = ("ox", "pm25")
 MIN_HIT_SHARE = Fraction(2, 1000)
 MIN_LIFT = Fraction(3, 2)
@@ -21,11 +29,10 @@ MIN_LIFT = Fraction(3, 2)
 
 def label_distribution(featured: DataFrame) -> DataFrame:
     """How the readings spread over the five levels, by prefecture, year and measure."""
-    labels = [F.col(f"{name}_label").alias(name) for name in schema.LABELLED_MEASURES]
     series = ["prefecture_en", "year", "measure"]
     labelled_readings = F.sum("readings").over(Window.partitionBy(*series))
     return (
-        featured.unpivot(["prefecture_en", "year"], labels, "measure", "label")
+        featured.unpivot(["prefecture_en", "year"], _labels_by_measure(), "measure", "label")
         .where(F.isnotnull("label"))
         .groupBy(*series, "label")
         .agg(F.count("*").alias("readings"))
@@ -35,23 +42,13 @@ def label_distribution(featured: DataFrame) -> DataFrame:
 
 def frequent_label_sets(labelled: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Every set of raised labels that at least ``min_support`` of all readings have together."""
-    raised = [
-        F.when(F.col(f"{name}_label") != SAFE, _item(name, f"{name}_label"))
-        for name in schema.LABELLED_MEASURES
-    ]
     baskets, measured = materialize_measured(
-        labelled.select(F.array_compact(F.array(*raised)).alias("items"))
+        labelled.select(*_labels_by_measure()).select(RAISED_LABELS.basket().alias("basket"))
     )
-    # The miner's threshold is in floating point, so it is set a hair low and then made exact.
-    miner = FPGrowth(minSupport=float(min_support) * (1 - 1e-9))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(_at_least(F.col("freq"), min_support * measured["rows"]))
-        .select(
-            F.array_join(F.sort_array("items"), ",").alias("items"),
-            F.size("items").alias("item_count"),
-            F.col("freq").alias("support"),
-        )
+    return frequent_sets(baskets, math.ceil(min_support * measured["rows"])).select(
+        RAISED_LABELS.describe(F.col("basket")).alias("items"),
+        F.bit_count("basket").alias("item_count"),
+        "support",
     )
 
 
@@ -60,9 +57,10 @@ def exceedance_condition_rules(
 ) -> DataFrame:
     """Sets of weather and calendar conditions under which a guideline is unusually often broken.
 
-    The readings are first counted by their full combination of conditions. There are some 140,000
-    combinations at most, and the counts of all smaller sets are a cube over these.
+    The readings are first counted by their full combination of conditions, of which there are some
+    140,000 at most. Each combination then adds its counts to all its subsets.
     """
+    vocabulary, basket = Vocabulary(CONDITIONS), F.col("basket")
     dated = labelled.withColumns(
         {
             "time_of_day": calendar.time_of_day(F.hour("obsdate")),
@@ -74,51 +72,48 @@ def exceedance_condition_rules(
         counts[f"{target}_matches"] = F.count(f"{target}_label")
         counts[f"{target}_hits"] = F.count_if(F.col(f"{target}_label") != SAFE)
     sums = {name: F.sum(name) for name in counts}
-    combinations, overall = materialize_measured(
-        dated.groupBy(*CONDITIONS).agg(*(count.alias(name) for name, count in counts.items())),
-        **sums,
-    )
-
-    # A set names the columns that the cube kept, and none of those may be a missing value.
-    items = F.array_compact(F.array(*(_item(name, name) for name in sorted(CONDITIONS))))
-    kept = len(CONDITIONS) - F.bit_count(F.grouping_id())
-    sets = (
-        combinations.cube(*CONDITIONS)
-        .agg(kept.alias("kept"), *(total.alias(name) for name, total in sums.items()))
-        .withColumn("items", items)
-        .where((F.col("kept") > 0) & (F.size("items") == F.col("kept")))
+    combinations = dated.groupBy(vocabulary.basket().alias("basket"))
+    subsets, overall = materialize_measured(
+        combinations.agg(*(count.alias(name) for name, count in counts.items())), **sums
     )
+    for name in CONDITIONS:
+        without = basket.bitwiseAND(~sum(vocabulary.bits_of(name)))
+        subsets = subsets.withColumn("basket", F.explode(F.array_distinct(F.array(basket, without))))
+    sets = subsets.groupBy(basket).agg(*(total.alias(name) for name, total in sums.items()))
 
     def rule(target: str) -> Column:
         matches, hits = F.col(f"{target}_matches"), F.col(f"{target}_hits")
         counted, all_hits = overall[f"{target}_matches"] or 1, overall[f"{target}_hits"] or 1
         base_rate = Fraction(all_hits, counted)
         confidence = F.try_divide(hits, matches)
-        holds = _at_least(hits, min_hit_share * counted) & _at_least(
-            hits, min_lift * base_rate, of=matches
-        )
+        is_common = hits >= max(math.ceil(min_hit_share * counted), 1)
         return F.struct(
             F.lit(target).alias("target"),
-            F.array_join("items", ",").alias("conditions"),
+            basket.alias("conditions"),
             matches.alias("matches"),
             hits.alias("hits"),
             confidence.alias("confidence"),
             (confidence / float(base_rate)).alias("lift"),
-            (holds & (hits > 0)).alias("holds"),
+            (is_common & _share_reaches(hits, matches, min_lift * base_rate)).alias("holds"),
         )
 
-    rules = sets.select(F.inline(F.array(*(rule(target) for target in TARGETS))))
-    return rules.where("holds").drop("holds")
+    return (
+        sets.where(basket != 0)
+        .select(F.inline(F.array(*(rule(target) for target in TARGETS))))
+        .where("holds")
+        .withColumn("conditions", vocabulary.describe(F.col("conditions")))
+        .drop("holds")
+    )
 
 
-def _item(name: str, value: str) -> Column:
-    return F.concat(F.lit(f"{name}="), F.col(value))
+def _labels_by_measure() -> list[Column]:
+    return [F.col(f"{name}_label").alias(name) for name in schema.LABELLED_MEASURES]
 
 
-def _at_least(count: Column, share: Fraction, of: Column | int = 1) -> Column:
-    """``count >= share * of``, in whole numbers wide enough for trillions of rows."""
+def _share_reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    """``part / whole >= share`` exactly, in whole numbers wide enough for trillions of rows."""
 
     def wide(number: Column | int) -> Column:
         return F.lit(number).cast("decimal(18, 0)")
 
-    return wide(count) * wide(share.denominator) >= wide(of) * wide(share.numerator)
+    return wide(part) * wide(share.denominator) >= wide(whole) * wide(share.numerator)

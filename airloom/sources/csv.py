@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airloom import schema
+from airloom.sources.large_csv import has_large_file, scan_in_splits
 from airloom.sources.tables import conform, local_table, require_columns, write_counted
 
 # Holds the text of a record whose number of fields differs from its header's.
@@ -55,16 +56,14 @@ def cell_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, schema.TEXT) for name in (*names, MALFORMED)])
 
 
-def scan_observation_cells(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """The cells of raw observation CSV, with the text of malformed records in ``MALFORMED``.
-
-    A file whose fields may hold line breaks cannot be split, so each such file is one task.
-    Turn ``multiline`` off for very large files that have one record on each line.
-    """
+def scan_observation_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of raw observation CSV of any size, with malformed records in ``MALFORMED``."""
     header = require_columns(scan_cells(spark, path), schema.OBSERVATIONS.names, path).columns
-    return spark.read.options(**DIALECT).csv(
-        path, cell_schema(header), multiLine=multiline, columnNameOfCorruptRecord=MALFORMED
-    )
+    reader = spark.read.schema(cell_schema(header))
+    reader.options(**DIALECT, columnNameOfCorruptRecord=MALFORMED)
+    if has_large_file(spark, path):
+        return scan_in_splits(spark, reader, path)
+    return reader.csv(path, multiLine=True)
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

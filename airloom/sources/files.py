@@ -1,6 +1,7 @@
 """Folder listings and small JSON documents, through the file systems configured in Spark."""
 
 import json
+from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -74,13 +75,15 @@ class Journal:
         self._folder = folder
         entries = [name for name in list_names(spark, folder) if name.endswith(".json")]
         self._number = int(entries[-1].removesuffix(".json")) if entries else 0
+        self._cached: dict[int, dict] = {0: {}}
 
     def latest(self) -> dict:
         """The newest document; an empty one if there is none yet."""
         self._catch_up()
-        if not self._number:
-            return {}
-        return read_json(self._spark, f"{self._folder}/{self._name(self._number)}")
+        if self._number not in self._cached:
+            path = f"{self._folder}/{self._name(self._number)}"
+            self._cached = {self._number: read_json(self._spark, path)}
+        return deepcopy(self._cached[self._number])
 
     def add(self, document: dict) -> None:
         """Publish a newer document."""

@@ -46,7 +46,8 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     path = scratch_path(spark, "table")
     measured = Observation()
     named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    rows.observe(measured, *named).write.parquet(path)
+    writer = rows.observe(measured, *named).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path), measured.get
 
 
