@@ -11,6 +11,11 @@ from string import Template
 _STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def definition_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_STATEMENTS)
+
+
 def definition(name: str) -> str:
     """The statement called ``name``, with the statements it builds on filled in."""
     template = Template(_STATEMENTS[name].read_text(encoding="utf-8"))

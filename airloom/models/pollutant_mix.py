@@ -71,18 +71,18 @@ def pollutant_components(readings: DataFrame, components: int = COMPONENTS) -> D
 def source_profiles(readings: DataFrame) -> DataFrame:
     """What each source emits, learned by non-negative factorisation of all readings.
 
-    Pollutants are compared in multiples of their ``network_mean``. A source's shares add up to 1,
-    unless the network does not measure its tracer.
+    Pollutants are compared in multiples of their ``network_mean``, and a source's shares add up
+    to 1. A source of which the readings show no trace has no rows.
     """
     means = readings.agg(*(F.avg(_concentration(name)) for name in SPECIES)).first()
     scales = {name: mean or 1.0 for name, mean in zip(SPECIES, means)}
     start = np.array([[float(name == tracer) for name in SPECIES] for tracer in TRACERS.values()])
     profiles = fit_profiles(materialize(readings.select(*_relative(scales))), start)
-    shares = profiles / np.maximum(profiles.sum(axis=1, keepdims=True), np.finfo(float).tiny)
     rows = [
-        (source, name, scales[name], share)
-        for source, profile in zip(TRACERS, shares.tolist())
-        for name, share in zip(SPECIES, profile)
+        (source, name, scales[name], amount / sum(profile))
+        for source, profile in zip(TRACERS, profiles.tolist())
+        if any(profile)
+        for name, amount in zip(SPECIES, profile)
     ]
     return local_table(readings.sparkSession, rows, SOURCE_PROFILES)
 
@@ -95,9 +95,11 @@ def source_apportionment(readings: DataFrame, profiles: DataFrame | None = None)
     and a reading without any has nulls. ``profiles`` are saved :func:`source_profiles`.
     """
     profiles = source_profiles(readings) if profiles is None else profiles
-    learned = {(row.source, row.pollutant): row for row in profiles.collect()}
-    scales = {name: row.network_mean for (_, name), row in learned.items()}
-    shares = np.array([[learned[source, name].share for name in SPECIES] for source in TRACERS])
+    scales = dict.fromkeys(SPECIES, 1.0)
+    shares = np.zeros((len(TRACERS), len(SPECIES)))
+    for row in profiles.collect():
+        scales[row.pollutant] = row.network_mean
+        shares[list(TRACERS).index(row.source), SPECIES.index(row.pollutant)] = row.share
 
     values = _relative(scales)
     mix = mix_of(values, shares * len(SPECIES), list(TRACERS))

@@ -12,7 +12,7 @@ from airloom.functions.clock import HOURS_PER_DAY
 from airloom.functions.numeric import NOISE, is_finite
 from airloom.operators.ridge import dot
 from airloom.plans.readings import keyed
-from airloom.sources.scratch import materialize_measured
+from airloom.sources.scratch import materialize
 
 CLUSTERS = 4
 # A single run of k-means can end in a poor local optimum.
@@ -41,12 +41,12 @@ def station_profile_clusters(readings: DataFrame, clusters: int = CLUSTERS) -> D
     Clusters are numbered in the order of their lowest station id. There are fewer than asked for
     only if there are fewer distinct profiles.
     """
-    profiles, counted = materialize_measured(daily_cycles(readings))
-    if not counted["rows"]:
+    profiles = materialize(daily_cycles(readings))
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _best_k_means(points, clusters).transform(points)
-    described, found = _described(assigned.select("stationid", "profile", "cluster_no"))
+    described, found = _described(_best_k_means(points, clusters).transform(points))
 
     # k-means can leave a cluster empty. The worst-fitting profile then starts its own.
     while found < clusters:
@@ -63,7 +63,9 @@ def station_profile_clusters(readings: DataFrame, clusters: int = CLUSTERS) -> D
 def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
+        # Next to an outlier a seeding step may find just one centre, and MLlib needs all of them.
+        k_means = KMeans(k=clusters, initSteps=clusters + 1, maxIter=100, seed=seed)
+        return k_means.setPredictionCol("cluster_no").fit(points)
 
     with ThreadPoolExecutor(STARTS) as pool:
         return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

@@ -14,9 +14,6 @@ from airloom.sources.scratch import materialize_measured
 BROADCAST_SETTING = "spark.airloom.maxBroadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# How many of the most frequent keys are salted. Any other key holds under 0.5% of the rows.
-HOT_KEYS = 200
-
 
 class Lookup:
     """A table with unique keys, saved and measured once so that it can be joined many times.
@@ -46,20 +43,27 @@ def salted_left_join(
 ) -> DataFrame:
     """A shuffled left join in which no frequent key, and no null key, meets in one task.
 
-    The salt is the number of the input partition. Unlike a random salt it is the same when a
-    task is retried, and unlike a hash of the row it also separates exact copies.
+    The rows of such a key go to the task whose number is that of their input partition, and its
+    lookup row goes to all tasks. Unlike a random salt this is the same when a task is retried,
+    and unlike a hash of the row it also separates exact copies.
     """
     keys = list(keys)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (facts if key_source is None else key_source).groupBy(*keys).count()
-    frequent = counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    # Any key beyond the most frequent ones holds less than one task's share of the rows.
+    frequent = counts.orderBy(F.desc("count"), *keys).limit(tasks)
     hot = F.broadcast(frequent.select(*keys, F.lit(True).alias("_hot")))
 
+    def routed(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_hot")
+        return salted.repartitionById(tasks, "_salt")
+
+    home = F.pmod(F.hash(*keys), tasks)
     spread = reduce(or_, (F.isnull(key) for key in keys), F.col("_hot"))
-    salt = F.when(spread, F.pmod(F.spark_partition_id(), salts)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0))
-    left = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_hot")
-    right = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(every_salt)).drop("_hot")
+    own_task = F.when(spread, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
+    every_task = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(tasks - 1)))
+    left = routed(facts, own_task)
+    right = routed(lookup, F.explode(every_task.otherwise(F.array(home))))
     return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 

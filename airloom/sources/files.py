@@ -64,7 +64,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+    return system.makeQualified(location).toString()
 
 
 class Journal:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,18 @@ def readings(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, schema.OBSERVATIONS, ({"stationid": "A", **row} for row in rows))
 
 
+def finite_readings(data_dir: str) -> pd.DataFrame:
+    """The observations of a data folder in pandas, where any value that is not finite is missing."""
+    return pd.read_parquet(table_path(data_dir, "observations")).replace([INF, -INF], NAN)
+
+
+def prefectures(data_dir: str) -> dict[str, str | None]:
+    """The prefecture of each station id that is on exactly one row."""
+    stations = pd.read_parquet(table_path(data_dir, "stations")).dropna(subset="stationid")
+    unique = stations.drop_duplicates("stationid", keep=False)
+    return dict(zip(unique.stationid, unique.prefecture_en))
+
+
 def haversine_m(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The great-circle distance between two (lat, lon) pairs."""
     north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
