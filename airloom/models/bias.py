@@ -34,7 +34,7 @@ def station_bias_estimates(
     """Each station's number of ``days`` and its ``bias``, within ``tolerance`` of the optimum."""
     prefectures = station_prefectures(stations).where(F.isnotnull("prefecture_en"))
     days = daily_means(readings, "pm25").join(prefectures, "stationid")
-    state = materialize(_excess_over_day(days, "pm25", _STATION)).select(
+    state = materialize(_excess_over_day(days, "pm25")).select(
         *_STATION,
         "dates",
         F.lit(0.0).alias("bias"),
@@ -53,16 +53,17 @@ def station_bias_estimates(
     raise RuntimeError(f"the biases did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _excess_over_day(days: DataFrame, value: str, station_columns: list[str]) -> DataFrame:
+def _excess_over_day(days: DataFrame, value: str, *carried: str) -> DataFrame:
     """Per station, its ``dates`` and the summed ``excess`` of a value over the prefecture's."""
     day = ["prefecture_en", "date"]
     levels = days.groupBy(*day).agg(F.avg(value).alias("level"))
     return (
         days.join(levels, day)
-        .groupBy(*station_columns)
+        .groupBy(*_STATION)
         .agg(
             F.collect_list("date").alias("dates"),
             F.sum(F.col(value) - F.col("level")).alias("excess"),
+            *(F.first(name).alias(name) for name in carried),
         )
     )
 
@@ -70,7 +71,7 @@ def _excess_over_day(days: DataFrame, value: str, station_columns: list[str]) ->
 def _with_image(state: DataFrame) -> DataFrame:
     """Add ``image``, which is ``I + L`` applied to the search direction."""
     days = state.withColumn("date", F.explode("dates"))
-    summed = _excess_over_day(days, "direction", [*_STATION, "bias", "residual", "direction"])
+    summed = _excess_over_day(days, "direction", "bias", "residual", "direction")
     return summed.withColumn("image", F.col("direction") + F.col("excess")).drop("excess")
 
 

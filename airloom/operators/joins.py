@@ -1,8 +1,6 @@
 """Joins of a large, skewed table with a table that has one row per key."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +12,14 @@ from airloom.sources.scratch import materialize_measured
 BROADCAST_SETTING = "spark.airloom.maxBroadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key with fewer rows is never worth spreading.
+MIN_HOT_ROWS = 1000
+
 
 class Lookup:
     """A table with unique keys, saved and measured once so that it can be joined many times.
 
-    It is broadcast if its measured size allows that. Otherwise both sides are shuffled, with the
-    rows of the most frequent keys spread over all tasks.
+    It is broadcast if its measured size allows that, and joined by :func:`salted_left_join` if not.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -34,48 +34,65 @@ class Lookup:
         ``key_source`` is a table with the same keys as ``facts`` that is cheaper to count.
         """
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.keys, "left")
-        return salted_left_join(facts, self.rows, self.keys, key_source)
+            return join_on(facts, F.broadcast(self.rows), self.keys, "left")
+        return salted_left_join(facts, self.rows.hint("merge"), self.keys, key_source=key_source)
 
 
 def salted_left_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffled left join in which no frequent key, and no null key, meets in one task.
+    """A left join in which the rows of a hot key, null included, are spread over all tasks.
 
-    The rows of such a key go to the task whose number is that of their input partition, and its
-    lookup row goes to all tasks. Unlike a random salt this is the same when a task is retried,
-    and unlike a hash of the row it also separates exact copies.
+    Each such row goes to the task whose number is that of its input partition, and the key's lookup
+    row goes to all tasks. Unlike a random salt this is the same when a task is retried, and unlike
+    a hash of the row it also separates exact copies. Adaptive execution is no substitute: it goes
+    by compressed bytes, and copies compress to almost nothing.
     """
     keys = list(keys)
+    nullable = keys if null_safe else []
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = (facts if key_source is None else key_source).groupBy(*keys).count()
-    # Any key beyond the most frequent ones holds less than one task's share of the rows.
-    frequent = counts.orderBy(F.desc("count"), *keys).limit(tasks)
-    hot = F.broadcast(frequent.select(*keys, F.lit(True).alias("_hot")))
-
-    def routed(rows: DataFrame, salt: Column) -> DataFrame:
-        salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_hot")
-        return salted.repartitionById(tasks, "_salt")
-
-    home = F.pmod(F.hash(*keys), tasks)
-    spread = reduce(or_, (F.isnull(key) for key in keys), F.col("_hot"))
-    own_task = F.when(spread, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
-    every_task = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(tasks - 1)))
-    left = routed(facts, own_task)
-    right = routed(lookup, F.explode(every_task.otherwise(F.array(home))))
-    return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    key_hash = F.xxhash64(*keys)
+    hot = _hot_values(facts if key_source is None else key_source, key_hash, tasks)
+    if not hot:
+        return join_on(facts, lookup, keys, "left", null_safe=nullable)
+
+    def routed(rows: DataFrame, task: Column) -> DataFrame:
+        return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
+    is_hot, home = key_hash.isin(hot), F.pmod(key_hash, tasks).cast("int")
+    own_task = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
+    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+    sides = routed(facts, own_task), routed(lookup, F.explode(all_tasks)).hint("merge")
+    return join_on(*sides, [*keys, "_task"], "left", null_safe=nullable).drop("_task")
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
-    """Join on equally named keys, with null matching null. The keys are those of ``left``."""
+    """Join on equally named keys, keeping the order of the columns of ``left``.
+
+    In the ``null_safe`` ones among the keys, null matches null.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = [
+        F.equal_null(key, other) if key in null_safe else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
+    """The values on more rows than one task's share, from one pass with a bounded summary."""
+    leaders = F.call_function("approx_top_k", value, F.lit(tasks), F.lit(max(10 * tasks, 1000)))
+    total, counts = rows.agg(F.count("*"), leaders).first()
+    return [item for item, count in counts if count > max(total / tasks, MIN_HOT_ROWS)]
+
+
 def _row_bytes(declared: T.StructType) -> Column:
     """An upper estimate of the memory that one row takes in a broadcast hash table."""
     size = F.lit(32 + 24 * len(declared)).cast("long")

@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.operators.joins import join_null_safe
+from airloom.operators.joins import join_on
 from airloom.sources.scratch import materialize, materialize_measured
 
 # The most distinct values of one group that a single task ranks.
@@ -28,7 +28,8 @@ def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 class Distribution:
     """A saved table of ``keys``, ``value`` and ``weight``, from which quantiles are read off.
 
-    ``rows`` is that table. A value may be on several rows of its group.
+    ``rows`` is that table. A value may be on several rows of its group if further columns tell
+    them apart.
     """
 
     def __init__(
@@ -63,7 +64,8 @@ class Distribution:
 
         # Range boundaries come from a sample, so the slices are saved before they are used twice.
         count = ceil(2 * self._size / self._values_per_task)
-        ranges = self.rows.repartitionByRange(count, *self.keys, "value")
+        order = dict.fromkeys([*self.keys, "value", *self.rows.columns])
+        ranges = self.rows.repartitionByRange(count, *order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         totals = sliced.groupBy(*slice_keys).agg(F.sum("weight").alias("weight"))
@@ -71,7 +73,7 @@ class Distribution:
         before = (through - F.col("weight")).alias("_before")
         offsets = totals.select(*slice_keys, before, whole.alias("n"))
         within_slice, _ = _running_weights(slice_keys, "value")
-        placed = join_null_safe(sliced, offsets, slice_keys)
+        placed = join_on(sliced, offsets, slice_keys, "inner", null_safe=self.keys)
         return placed.withColumn("_through", F.col("_before") + within_slice)
 
     def _has_crowded_group(self) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.clock import HOURS_PER_DAY, block_number, day_of
-from airloom.operators.joins import join_null_safe
+from airloom.operators.joins import salted_left_join
 
 
 @dataclass(frozen=True)
@@ -89,12 +89,11 @@ def with_means(
 ) -> DataFrame:
     """Every row with the :func:`instant_means` of its key and time.
 
-    The join is on key and time together, which spreads a busy key. Should a single instant hold
-    a large share of the rows, adaptive execution splits it. Both sides grow with the input, so
-    neither is ever broadcast.
+    The join is on key and time together, which spreads a busy key, and it is salted if a single
+    instant holds many of the rows. Both sides grow with the input, so neither is ever broadcast.
     """
     means = instant_means(rows, key, time, trailing, daily)
-    return join_null_safe(rows, means.hint("merge"), [key, time], "left")
+    return salted_left_join(rows, means.hint("merge"), [key, time], null_safe=True)
 
 
 def _instant_totals(

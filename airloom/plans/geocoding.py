@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airloom import schema
 from airloom.functions.coordinates import AxisOrder, orient_coordinates, parse_coordinates
 from airloom.functions.text import address_fields
+from airloom.operators.joins import salted_left_join
 from airloom.operators.proximity import nearest
 
 MAX_PLACE_DISTANCE_M = 15_000.0
@@ -62,7 +63,7 @@ def unresolved(rows: DataFrame, cache: DataFrame) -> DataFrame:
 
 def lookup_resolved(rows: DataFrame, cache: DataFrame) -> DataFrame:
     """Every row with its cached address fields, and ``cached`` to tell a miss from no entry."""
-    answered = rows.join(cache.withColumn("cached", F.lit(True)), POSITION, "left")
+    answered = salted_left_join(rows, cache.withColumn("cached", F.lit(True)), POSITION)
     return answered.select(
         *rows.columns, *schema.ADDRESS_FIELDS, F.isnotnull("cached").alias("cached")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airloom import schema
 from airloom.functions.coordinates import on_globe
 from airloom.functions.text import empty_to_null
-from airloom.operators.joins import Lookup
+from airloom.operators.joins import Lookup, salted_left_join
 
 
 def unique_stations(stations: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def rejected_stations(stations: DataFrame) -> DataFrame:
     """The rows that :func:`unique_stations` leaves out, with the ``reason``."""
     reason = F.when(F.isnull("stationid"), "no_stationid").when(F.col("listings") > 1, "repeated")
     return (
-        stations.join(repeated_station_ids(stations), "stationid", "left")
+        salted_left_join(stations, repeated_station_ids(stations), ["stationid"])
         .select(*stations.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

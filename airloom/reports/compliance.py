@@ -14,37 +14,37 @@ from airloom.operators.spans import find_runs
 from airloom.operators.windows import instant_means
 from airloom.plans.guideline_labels import co_span
 from airloom.plans.readings import by_measure, finite_means, keyed, station_hours
-from airloom.schema import READING_KEY
+from airloom.schema import CLOCK, READING_KEY
+
+_SERIES = ["stationid", "year", "pollutant"]
 
 
 def assessed_values(readings: DataFrame) -> DataFrame:
     """Each ``value`` that is held against a guideline, with station, ``year`` and ``pollutant``.
 
-    These are the readings of SO2, oxidant and SPM, the daily means of PM2.5 and NO2, and the
-    trailing means of CO.
+    These are the daily means of PM2.5 and NO2 and the trailing means of CO, each with its time, and
+    the readings of SO2, oxidant and SPM, of which equal ones are counted into one ``weight``.
     """
     usable = keyed(readings)
-    days = usable.groupBy("stationid", day_of("obsdate").alias("obsdate")).agg(
+    midnight = day_of("obsdate").cast(CLOCK)
+    days = usable.groupBy("stationid", midnight.alias("obsdate")).agg(
         *finite_means(list(DAILY_LIMITS), suffix="")
     )
     co = instant_means(usable.where(is_finite("co")), *READING_KEY, co_span(F.col("co")))
 
     def values(rows: DataFrame, pollutants: Iterable[str]) -> DataFrame:
         dated = rows.withColumn("year", F.year("obsdate"))
-        stacked = by_measure(dated, ["stationid", "year"], list(pollutants), "pollutant")
+        stacked = by_measure(dated, [*READING_KEY, "year"], list(pollutants), "pollutant")
         return stacked.where(is_finite("value"))
 
-    return (
-        values(usable, HOURLY_LIMITS)
-        .unionByName(values(days, DAILY_LIMITS))
-        .unionByName(values(co.withColumnRenamed("co_roll8h", "co"), ["co"]))
-    )
+    means = values(days, DAILY_LIMITS).union(values(co.withColumnRenamed("co_roll8h", "co"), ["co"]))
+    hourly = histogram(values(usable, HOURLY_LIMITS), _SERIES)
+    return hourly.unionByName(means.withColumn("weight", F.lit(1)), allowMissingColumns=True)
 
 
 def annual_guideline_report(readings: DataFrame) -> DataFrame:
     """Per station, year and pollutant: values assessed, exceedances, maximum, 98th percentile."""
-    series = ["stationid", "year", "pollutant"]
-    values = Distribution(histogram(assessed_values(readings), series), series)
+    values = Distribution(assessed_values(readings), _SERIES)
     edges = [rounding_edge(limit) for limit in LIMITS.values()]
     limit = F.map_from_arrays(F.lit(list(LIMITS)), F.lit(edges))[F.col("pollutant")]
     over = F.when(F.col("value") > limit, F.col("weight")).otherwise(0)
@@ -52,7 +52,7 @@ def annual_guideline_report(readings: DataFrame) -> DataFrame:
         [0.98], F.sum(over).alias("exceedances"), F.max("value").alias("max_value")
     )
     return summary.select(
-        *series,
+        *_SERIES,
         F.col("n").alias("assessed"),
         "exceedances",
         "max_value",

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from airloom import schema
 from airloom.sources.large_csv import has_large_file, scan_in_splits
-from airloom.sources.tables import conform, local_table, require_columns, write_counted
+from airloom.sources.tables import conform, local_table, replace_output, require_columns
 
 # Holds the text of a record whose number of fields differs from its header's.
 MALFORMED = "malformed_record"
@@ -29,15 +29,14 @@ def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = True) -> in
     Null is an empty field. Empty text is ``""``, or also an empty field without
     ``keep_empty_text``. White space around values is kept.
     """
-    return write_counted(
+    return replace_output(
         rows,
-        lambda writer: writer.options(**DIALECT).csv(
-            path,
-            mode="overwrite",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            emptyValue='""' if keep_empty_text else "",
-        ),
+        path,
+        "csv",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        emptyValue='""' if keep_empty_text else "",
+        **DIALECT,
     )
 
 

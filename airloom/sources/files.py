@@ -27,6 +27,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_only(spark: SparkSession, folder: str, *patterns: str) -> bool:
+    """Whether every name in a folder matches one of the glob patterns, or it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return True
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{','.join(patterns)}}}")
+    return len(system.listStatus(location, wanted)) == len(system.listStatus(location))
+
+
 def fingerprint(spark: SparkSession, path: str) -> list:
     """Name, total size and latest change of a file or folder, to notice that it was altered."""
     system, location = _locate(spark, path)

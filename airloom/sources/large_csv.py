@@ -5,11 +5,11 @@ middle cannot tell whether it is inside a field. The number of quotes before it
 inside a field exactly if that number is odd. The files must be quoted as in RFC 4180.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.operators.joins import Lookup
-from airloom.sources.scratch import materialize_measured, scratch_path
+from airloom.sources.scratch import materialize, materialize_measured, scratch_path
 
 # The largest file that one task reads whole, in bytes. A session setting overrides it.
 WHOLE_FILE_SETTING = "spark.airloom.maxWholeFileBytes"
@@ -31,19 +31,22 @@ def scan_in_splits(spark: SparkSession, reader: DataFrameReader, path: str) -> D
     Files with one record on each line are read in place. Others are first copied to pieces that
     each end with a record; a line break within a field becomes a line feed on the way.
     """
-    lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line"),
+    text = spark.read.text(path)
+    if text.where(_has_odd_quotes()).isEmpty():
+        return reader.csv(path, multiLine=False)
+
+    # Another scan might be split differently, so the lines are saved with their places.
+    lines = materialize(
+        text.select(
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("line"),
+        )
     )
     splits, found = materialize_measured(
-        _describe_splits(lines),
-        odd_lines=F.sum("odd_lines"),
-        headers_differ=F.min("header.value") != F.max("header.value"),
+        _describe_splits(lines), headers_differ=F.min("header.value") != F.max("header.value")
     )
-    if not found["odd_lines"]:
-        return reader.csv(path, multiLine=False)
     if found["headers_differ"]:
         raise ValueError(f"the files in {path} have different headers")
 
@@ -64,13 +67,17 @@ def scan_in_splits(spark: SparkSession, reader: DataFrameReader, path: str) -> D
     return reader.csv(pieces, header=False, multiLine=True)
 
 
+def _has_odd_quotes() -> Column:
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
+    return quotes.bitwiseAND(1) == 1
+
+
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside a record, and if so where that began and where it ends."""
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    odd_line = F.when(quotes.bitwiseAND(1) == 1, F.col("line"))
-    header = F.when((F.col("offset") == 0) & (text != ""), F.struct("line", "value"))
-    earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    """Per split: whether it starts inside a record, where that began and where it ends."""
+    odd_line = F.when(_has_odd_quotes(), F.col("line"))
+    header = F.when((F.col("offset") == 0) & (F.col("value") != ""), F.struct("line", "value"))
+    in_file = Window.partitionBy("file").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     odd_before = F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0))
     return (
         lines.groupBy(*_SPLIT)

@@ -1,9 +1,9 @@
 """Parquet tables: the network's data folder, and the tables that jobs publish."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,8 +55,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the inpu
 
 def require_stored_by(spark: SparkSession, table: str, column: str) -> None:
     """Raise ``ValueError`` if a table's folder holds data outside partitions of ``column``."""
-    expected = (f"{column}=", "_", ".")
-    if not all(name.startswith(expected) for name in files.list_names(spark, table)):
+    if not files.holds_only(spark, table, f"{column}=*", "_*", ".*"):
         raise ValueError(f"{table} is not stored by {column}")
 
 
@@ -79,18 +78,20 @@ def scan_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return conform(spark.read.parquet(path), declared, path)
 
 
-def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Hand the writer of ``rows`` to ``save`` and return the row count, without a second scan."""
+def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> int:
+    """Write ``rows`` in place of an earlier output; return their number, without a second scan.
+
+    Spark's overwrite mode clears whatever is at the path. So a path that holds anything other than
+    the files of an earlier Spark write is refused.
+    """
+    if not files.holds_only(rows.sparkSession, path, "part-*", "*=*", "_*", ".*.crc"):
+        raise ValueError(f"{path} holds something other than an earlier output")
     written = Observation()
-    save(rows.observe(written, F.count("*").alias("rows")).write)
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
     return written.get["rows"]
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ZSTD Parquet in place of any earlier output, and return the number of rows."""
-    return write_counted(
-        rows,
-        lambda writer: writer.option("partitionOverwriteMode", "static").parquet(
-            path, mode="overwrite", partitionBy=list(partition_by), compression="zstd"
-        ),
-    )
+    return replace_output(rows, path, "parquet", partitionBy=list(partition_by), compression="zstd")

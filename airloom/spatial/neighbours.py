@@ -38,14 +38,15 @@ def neighbour_correlation(
         return days.withColumnsRenamed({"stationid": f"station_{name}", "means": name})
 
     a, b = F.col("a"), F.col("b")
-    pair = ["station_a", "station_b", "distance_m"]
+    pair = ["station_a", "station_b"]
     return (
         pairs_within(side("a"), side("b"), max_m, on=["date"])
         .where(F.col("station_a") < F.col("station_b"))
-        .select(*pair, F.inline(F.arrays_zip("a", "b")))
+        .select(*pair, "distance_m", F.inline(F.arrays_zip("a", "b")))
         .where(a.isNotNull() & b.isNotNull())
         .groupBy(*pair)
         .agg(
+            F.min("distance_m").alias("distance_m"),
             F.count("*").alias("shared_hours"),
             snap_to_zero(F.avg(F.abs(a - b))).alias("mean_abs_diff"),
             pearson(a, b, min_span=NOISE).alias("correlation"),

@@ -10,11 +10,11 @@ from airloom import schema
 from airloom.functions.clock import HOUR, day_of
 from airloom.functions.numeric import finite
 from airloom.guidelines import CO_SPAN_HOURS, DAILY_BOUNDS
-from airloom.operators.windows import with_means
+from airloom.operators.windows import instant_means
 from airloom.plans.feed import latest_messages
 from airloom.plans.guideline_labels import co_label_column, co_span, daily_label_columns
 from airloom.plans.readings import finite_means
-from airloom.sources.snapshots import Period, SnapshotTable
+from airloom.sources.snapshots import Period, SnapshotTable, period_of
 from airloom.streaming.feed import FeedJob, unkeyed_or_late
 
 
@@ -104,8 +104,9 @@ class RollingCo(FeedJob):
         affected = self._days(messages, 0, CO_SPAN_HOURS)
         needed = self._days(messages, -24, 0, CO_SPAN_HOURS)
         readings = _latest_of_both(self.table.read(needed), messages, ["co"])
-        means = with_means(readings, *schema.READING_KEY, co_span(finite("co")))
-        revised = means.where(day_of("obsdate").cast("string").isin(affected))
+        means = instant_means(readings, *schema.READING_KEY, co_span(finite("co")))
+        is_affected = period_of("obsdate", "day").isin(affected)
+        revised = readings.join(means, list(schema.READING_KEY)).where(is_affected)
         self.table.replace(revised.withColumns(co_label_column()), affected)
 
     def result(self) -> DataFrame:

@@ -94,9 +94,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
-    """Doubles come last in the order and count in single precision, which hides their noise."""
+    """Doubles come last in the order, first in single precision, which hides their noise."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     exact = [each for each in table.columns if not pa.types.is_floating(each.type)]
-    coarse = [each.cast(pa.float32()) for each in table.columns if pa.types.is_floating(each.type)]
-    keys = pa.table({str(number): each for number, each in enumerate(exact + coarse)})
+    doubles = [each for each in table.columns if pa.types.is_floating(each.type)]
+    coarse = [each.cast(pa.float32()) for each in doubles]
+    keys = pa.table({str(number): each for number, each in enumerate(exact + coarse + doubles)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

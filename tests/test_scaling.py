@@ -12,10 +12,12 @@ from airloom.definitions import definition
 from airloom.operators.joins import BROADCAST_SETTING, Lookup
 from airloom.plans import queries
 from airloom.plans.features import featured_table
+from airloom.plans.geocoding import lookup_resolved
+from airloom.plans.guideline_labels import co_rolling_mean
 from airloom.reports.queries import worst_stations_by_prefecture
 from airloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from airloom.sources.tables import read_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, frame, readings, run_sql
 
 NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -27,8 +29,9 @@ def plan_of(rows, capsys):
 
 
 def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """The share of the rows that the busiest task computes, with all their columns."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
 
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure):
@@ -64,6 +67,22 @@ def test_one_station_with_all_readings_is_spread_over_all_tasks(spark, configure
     assert largest_share(featured) < 0.2
 
 
+@pytest.mark.parametrize("key", [{"obsdate": at(3)}, {"obsdate": None}, {"stationid": None}])
+def test_copies_of_one_reading_are_spread_too(spark, configure, key):
+    configure(FIXED_PARTITIONS)
+    others = [{"obsdate": at(hour), "co": 1} for hour in range(100, 4100)]
+    rows = readings(spark, others + [{**key, "co": 2}] * 4000).repartition(8)
+    means = co_rolling_mean(rows)
+    assert sorted(means.groupBy("co", "co_roll8h").count().collect()) == [(1, 1, 4000), (2, 2, 4000)]
+    assert largest_share(means) < 0.15
+
+
+def test_a_salted_join_takes_both_zeros_for_one_coordinate(spark):
+    positions = frame(spark, schema.GEOCACHE, [{"lat": -0.0, "lon": 0.0}] * 2000).select("lat", "lon")
+    cache = frame(spark, schema.GEOCACHE, [{"lat": 0.0, "lon": -0.0}])
+    assert lookup_resolved(positions, cache).where("cached").count() == 2000
+
+
 def test_the_featured_table_takes_four_shuffles_and_no_python(spark, small_dir, capsys):
     featured = featured_table(*read_tables(spark, small_dir, *queries.FEATURE_INPUTS))
     plan = plan_of(featured, capsys)

@@ -38,6 +38,15 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         scan_csv(spark, f"{tmp_path}/holidays.csv", schema.STATIONS)
 
 
+def test_an_output_never_replaces_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(ValueError, match="other than an earlier output"):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_station_list_headers_are_normalised(spark, tmp_path):
     path = tmp_path / "list.csv"
     path.write_bytes('﻿ GeoLocation ,StationID,stationid \r\n"(1,2)",007,8\r\n'.encode())
