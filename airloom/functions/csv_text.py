@@ -19,7 +19,7 @@ _FIELD = rf",({_QUOTED}[^,]*+)"
 
 def csv_records(content: ColumnOrName) -> Column:
     """The records of a file as an array, without byte-order mark, line ends and empty lines."""
-    text = F.regexp_replace(content, r"\A﻿", "")
+    text = F.regexp_replace(content, r"\A\ufeff", "")
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 

@@ -37,7 +37,7 @@ def snap_to_zero(value: ColumnOrName, tolerance: float = NOISE) -> Column:
 
 
 def rounding_edge(bound: float, decimals: int = DECIMALS) -> float:
-    """The largest double that rounds to at most the positive ``bound``.
+    """The largest double that, once rounded, is at most the positive ``bound``.
 
     ``x <= rounding_edge(b)`` equals ``round(x, decimals) <= b`` and spares each row the detour
     through arbitrary-precision decimals that Spark's ``round`` takes.

@@ -66,6 +66,7 @@ def raw_to_feature_table(
 
 def run_stages(spark: SparkSession, raw: RawInputs, output: str) -> Iterator[StageReport]:
     """Run the stages in order, yielding a report as each one is finished or found finished."""
+    output = output.rstrip("/")
     holidays, stations, observations, featured, cache = (
         f"{output}/{name}"
         for name in ("holidays", "stations", "observations", "featured", "geocache")

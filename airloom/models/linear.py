@@ -1,5 +1,6 @@
 """Network-wide linear models: fitted by MLlib, applied as plain column expressions."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -48,7 +49,8 @@ def fit_log_odds(rows: DataFrame, inputs: Sequence[str], outcome: Column) -> Lin
 
 def log_level(value: ColumnOrName, unit: float = 1.0) -> Column:
     """``log(1 + value / unit)``, which tames spikes. It is 0 below zero and null if not finite."""
-    return F.when(is_finite(value), F.log(F.greatest(value, F.lit(0.0)) + unit) - F.log(F.lit(unit)))
+    level = F.log(F.greatest(value, F.lit(0.0)) + unit) - math.log(unit)
+    return F.when(is_finite(value), level)
 
 
 def from_log_level(level: ColumnOrName) -> Column:

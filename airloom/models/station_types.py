@@ -20,7 +20,7 @@ STARTS = 4
 
 
 def daily_cycles(readings: DataFrame, measure: str = "no2") -> DataFrame:
-    """The ``profile`` of each station that has all 24 hours: its hourly means over their average."""
+    """The ``profile`` of each station with all 24 hours: its hourly means over their average."""
     by_hour = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
     average = F.col("average")
     return (

@@ -57,11 +57,11 @@ def weather_normalised_days(readings: DataFrame, holidays: DataFrame) -> DataFra
     days = materialize(days)
     anomalies = F.array(*inputs)
 
-    network = fit_ridge(days, ["pollutant"], inputs, "level")
+    network = fit_ridge(days, ["pollutant"], inputs, "level", centred=True)
     pooled = days.join(
         materialize(network.select("pollutant", F.col("slopes").alias("shared"))), "pollutant"
     ).withColumn("level", F.col("level") - dot(F.col("shared"), anomalies))
-    own = fit_ridge(pooled, series, inputs, "level", POOLING_DAYS).select(*series, "slopes")
+    own = fit_ridge(pooled, series, inputs, "level", POOLING_DAYS, centred=True)
 
     slopes = F.slice(F.zip_with("shared", "slopes", lambda a, b: a + b), 1, len(DAILY_WEATHER))
     weather_factor = F.exp(dot(slopes, F.array(*DAILY_WEATHER)))

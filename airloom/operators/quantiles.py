@@ -17,7 +17,7 @@ from airloom.operators.joins import join_on
 from airloom.sources.scratch import materialize, materialize_measured
 
 # The most distinct values of one group that a single task ranks.
-VALUES_PER_TASK = 1_000_000
+VALUES_PER_TASK = 500_000
 
 
 def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,23 +12,31 @@ from pyspark.sql import functions as F
 
 
 def fit_ridge(
-    rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], target: str, penalty: float = 1.0
+    rows: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    target: str,
+    penalty: float = 1.0,
+    centred: bool = False,
 ) -> DataFrame:
     """Minimise each group's squared errors plus ``penalty`` times its squared slopes.
 
-    Inputs and target must be finite. Returns the keys, ``n``, ``intercept``, ``rmse`` (without
-    the penalty), ``target_mean``, and the arrays ``slopes`` and ``input_means``.
+    Inputs and target must be finite. If they are ``centred`` on zero within each group, plain sums
+    of products are accurate and much faster than covariances. Returns the keys, ``n``,
+    ``intercept``, the array ``slopes``, and ``rmse`` without the penalty.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive for every group to have one solution")
-    names = [*inputs, target]
+    columns = [F.col(name) for name in (*inputs, target)]
     size = len(inputs)
+    count = F.count("*")
+    covariance_of = (lambda a, b: F.sum(a * b) / count) if centred else F.covar_pop
     moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"),
+        count.alias("n"),
         F.array(*(F.avg(name) for name in inputs)).alias("input_means"),
         F.avg(target).alias("target_mean"),
         *(
-            F.covar_pop(names[i], names[j]).alias(f"_cov_{i}_{j}")
+            covariance_of(columns[i], columns[j]).alias(f"_cov_{i}_{j}")
             for i, j in combinations_with_replacement(range(size + 1), 2)
         ),
     )
@@ -48,9 +56,7 @@ def fit_ridge(
         "n",
         (F.col("target_mean") - dot(slopes, F.col("input_means"))).alias("intercept"),
         F.sqrt(F.greatest(error, F.lit(0.0))).alias("rmse"),
-        "target_mean",
         "slopes",
-        "input_means",
     )
 
 

@@ -78,7 +78,7 @@ def find_gaps(
     *,
     block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
-    """Successive instants of a key (``before`` and ``after``) that are more than ``reach`` apart."""
+    """Successive instants of a key (``before`` and ``after``) more than ``reach`` apart."""
     blocked = instants.withColumn("_block", block_number(time, block_hours))
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
     inner = blocked.select(

@@ -5,4 +5,6 @@ SELECT
     * EXCLUDE (stationid, obsdate, message_id, received_at)
 FROM observation_feed
 WHERE stationid IS NOT NULL AND obsdate IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY stationid, obsdate ORDER BY received_at DESC, message_id DESC) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY stationid, obsdate ORDER BY received_at DESC, message_id DESC
+)

@@ -8,10 +8,13 @@ WITH tokens AS (
     ) AS pair
     FROM station_info
 ), numbers AS (
-    SELECT *, try_cast(pair.a AS DOUBLE) AS a, try_cast(pair.b AS DOUBLE) AS b FROM tokens
+    SELECT
+        *, try_cast(pair.a AS DOUBLE) AS a, try_cast(pair.b AS DOUBLE) AS b,
+        CASE
+            WHEN a IS NULL OR b IS NULL THEN NULL
+            WHEN abs(a) > 90 AND abs(b) <= 90 THEN [b, a]
+            ELSE [a, b]
+        END AS lat_lon
+    FROM tokens
 )
-SELECT
-    stationid, stationname, geolocation,
-    CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN abs(a) > 90 AND abs(b) <= 90 THEN b ELSE a END AS lat,
-    CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN abs(a) > 90 AND abs(b) <= 90 THEN a ELSE b END AS lon
-FROM numbers
+SELECT stationid, stationname, geolocation, lat_lon[1] AS lat, lat_lon[2] AS lon FROM numbers

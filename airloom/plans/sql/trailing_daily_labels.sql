@@ -5,7 +5,9 @@ WITH means AS (
         avg(pm25) FILTER (isfinite(pm25)) OVER last_day AS pm25_mean_24h,
         avg(no2) FILTER (isfinite(no2)) OVER last_day AS no2_mean_24h
     FROM $keyed_readings
-    WINDOW last_day AS (PARTITION BY stationid ORDER BY epoch_us(obsdate) RANGE 86399999999 PRECEDING)
+    WINDOW last_day AS (
+        PARTITION BY stationid ORDER BY epoch_us(obsdate) RANGE 86399999999 PRECEDING
+    )
 )
 SELECT
     * EXCLUDE (p, n),

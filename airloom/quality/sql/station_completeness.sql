@@ -1,8 +1,9 @@
 -- Distinct hours per station and month, from each station's first month to its last.
 WITH readings AS (SELECT *, date_trunc('month', obsdate)::DATE AS month_start FROM $keyed_readings),
 months AS (
-    SELECT stationid, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
-        AS month_start
+    SELECT stationid, unnest(
+        generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)
+    )::DATE AS month_start
     FROM readings GROUP BY stationid
 )
 SELECT

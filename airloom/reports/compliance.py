@@ -37,7 +37,8 @@ def assessed_values(readings: DataFrame) -> DataFrame:
         stacked = by_measure(dated, [*READING_KEY, "year"], list(pollutants), "pollutant")
         return stacked.where(is_finite("value"))
 
-    means = values(days, DAILY_LIMITS).union(values(co.withColumnRenamed("co_roll8h", "co"), ["co"]))
+    co_means = values(co.withColumnRenamed("co_roll8h", "co"), ["co"])
+    means = values(days, DAILY_LIMITS).unionByName(co_means)
     hourly = histogram(values(usable, HOURLY_LIMITS), _SERIES)
     return hourly.unionByName(means.withColumn("weight", F.lit(1)), allowMissingColumns=True)
 

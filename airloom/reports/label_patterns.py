@@ -72,13 +72,14 @@ def exceedance_condition_rules(
         counts[f"{target}_matches"] = F.count(f"{target}_label")
         counts[f"{target}_hits"] = F.count_if(F.col(f"{target}_label") != SAFE)
     sums = {name: F.sum(name) for name in counts}
-    combinations = dated.groupBy(vocabulary.basket().alias("basket"))
-    subsets, overall = materialize_measured(
-        combinations.agg(*(count.alias(name) for name, count in counts.items())), **sums
+    grouped = dated.groupBy(vocabulary.basket().alias("basket"))
+    combinations, overall = materialize_measured(
+        grouped.agg(*(count.alias(name) for name, count in counts.items())), **sums
     )
+    subsets = combinations.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     for name in CONDITIONS:
-        without = basket.bitwiseAND(~sum(vocabulary.bits_of(name)))
-        subsets = subsets.withColumn("basket", F.explode(F.array_distinct(F.array(basket, without))))
+        with_and_without = F.array(basket, basket.bitwiseAND(~sum(vocabulary.bits_of(name))))
+        subsets = subsets.withColumn("basket", F.explode(F.array_distinct(with_and_without)))
     sets = subsets.groupBy(basket).agg(*(total.alias(name) for name, total in sums.items()))
 
     def rule(target: str) -> Column:

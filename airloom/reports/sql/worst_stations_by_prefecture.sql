@@ -11,7 +11,8 @@ WITH years AS (
 SELECT
     prefecture_en, year,
     row_number() OVER (
-        PARTITION BY prefecture_en, year ORDER BY days_over DESC, round(pm25_mean, 9) DESC, stationid
+        PARTITION BY prefecture_en, year
+        ORDER BY days_over DESC, round(pm25_mean, 9) DESC, stationid
     )::INTEGER AS rank_no,
     * EXCLUDE (prefecture_en, year)
 FROM years

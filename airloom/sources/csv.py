@@ -20,7 +20,7 @@ DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
 
 # Naming a Unicode noncharacter as the null marker makes the reader keep "" as empty text, while
 # a field with nothing in it is still null.
-_KEEP_EMPTY_TEXT = {"nullValue": "￿"}
+_KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
 
 
 def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = True) -> int:

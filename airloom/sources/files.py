@@ -41,7 +41,8 @@ def fingerprint(spark: SparkSession, path: str) -> list:
     system, location = _locate(spark, path)
     entries = (system.getFileStatus(location), *system.listStatus(location))
     changed = max(status.getModificationTime() for status in entries)
-    return [path, system.getContentSummary(location).getLength(), changed]
+    size = system.getContentSummary(location).getLength()
+    return [system.makeQualified(location).toString(), size, changed]
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

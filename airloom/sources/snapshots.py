@@ -146,9 +146,13 @@ class SnapshotTable:
         target = f"{self.path}/{folder}"
         if self._partition_by is None:
             return write_parquet(rows, target), {_WHOLE_TABLE: folder}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, period_of(*self._partition_by))
-        count = write_parquet(placed.hint("rebalance", _PARTITION), target, [_PARTITION])
+        time, period = self._partition_by
+        placed = rows.withColumn(_PARTITION, period_of(time, period))
+        if period != "year":
+            # With many partitions, every task would leave a tiny file in each. Rebalancing gives
+            # a small partition one file and still spreads a large one over many tasks.
+            placed = placed.hint("rebalance", _PARTITION)
+        count = write_parquet(placed, target, [_PARTITION])
         prefix = f"{_PARTITION}="
         return count, {
             name.removeprefix(prefix): f"{folder}/{name}"

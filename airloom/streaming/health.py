@@ -97,12 +97,12 @@ class StationSilences(FeedJob):
 
         resumed_at = F.lead("first").over(Window.partitionBy("stationid").orderBy("first"))
         until = F.coalesce("resumed_at", spans.agg(F.max("last")).scalar())
-        silent_s = F.when(F.col("until") > F.col("last") + SILENCE, seconds_between("last", "until"))
+        is_silent = F.col("until") > F.col("last") + SILENCE
         spells = (
             merge_spans(spans, ["stationid"], SILENCE)
             .withColumn("resumed_at", resumed_at)
             .withColumn("until", until)
-            .withColumn("silent_s", silent_s)
+            .withColumn("silent_s", F.when(is_silent, seconds_between("last", "until")))
         )
         self.spells.replace(spells, unsettled)
 

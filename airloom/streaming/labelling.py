@@ -61,6 +61,7 @@ class LiveLabels(FeedJob):
 
 def _rounded(cut_points: DataFrame) -> DataFrame:
     """A new reading can equal an interpolated cut, so the cut must not be a last bit below it."""
+    _, *arrays = CUT_POINTS.names
     return cut_points.withColumns(
-        {name: F.transform(name, lambda cut: F.round(cut, DECIMALS)) for name in CUT_POINTS.names[1:]}
+        {name: F.transform(name, lambda cut: F.round(cut, DECIMALS)) for name in arrays}
     )

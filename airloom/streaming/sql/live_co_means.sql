@@ -7,5 +7,6 @@ means AS (
     FROM (WITH observation_feed AS (FROM timely) FROM $latest_messages)
 )
 SELECT
-    * EXCLUDE (c), $levels[1 + (c > 20)::INT + (c > 40)::INT + (c > 60)::INT + (c > 80)::INT] AS co_label
+    * EXCLUDE (c),
+    $levels[1 + (c > 20)::INT + (c > 40)::INT + (c > 60)::INT + (c > 80)::INT] AS co_label
 FROM (SELECT *, round(co_roll8h, 9) AS c FROM means)

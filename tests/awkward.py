@@ -18,7 +18,7 @@ from tests.support import DAY, INF, NAN, arrow_table
 
 HOUR, MICROSECOND = timedelta(hours=1), timedelta(microseconds=1)
 
-TEXTS = [None, "", " ", "007", " padded　", 'a "b", c', "a\nb", "a\r\nb", "back\\", "#東京"]
+TEXTS = [None, "", " ", "007", " padded\u3000", 'a "b", c', "a\nb", "a\r\nb", "back\\", "#東京"]
 
 # Two towns, both sides of longitude 180, the pole, and positions that are not on the globe.
 POSITIONS = {
@@ -77,7 +77,7 @@ NUMBER_CELLS = [
 ]
 GEOLOCATIONS = [
     None, "", "n/a", "(0,0)", "(-0,0.)", "(139.0,35.0)", "35.0, 139.0", "( 139.05 , 35.05 ) roof",
-    "　(１３９.１,　３５.２)", "（139.1，35.2）", "+35.0,139.0", "at (139.0,35.0)", "1.2.3,4",
+    "\u3000(１３９.１,\u3000３５.２)", "（139.1，35.2）", "+35.0,139.0", "at (139.0,35.0)", "1.2.3,4",
     "-,5", "(139.0,35.0-1)", ".5,5.", "(179.999,-16.5,12)", "89.99,45", "(200,100)", "(2.25,48.75)",
 ]
 
@@ -148,7 +148,8 @@ def _observations(random: Random) -> list[dict]:
 
 
 def _feed(random: Random, observations: list[dict]) -> list[dict]:
-    delays = [-HOUR - MICROSECOND, *[timedelta(0)] * 4, 3 * HOUR, 24 * HOUR, 24 * HOUR + MICROSECOND]
+    delays = [hours * HOUR for hours in (0, 0, 0, 0, 3, 24)]
+    delays = [-HOUR - MICROSECOND, *delays, 24 * HOUR + MICROSECOND]
     keys = [(random.choice(STATION_IDS), DAY + random.randrange(40) * HOUR) for _ in range(500)]
     keys += [("01000000", DAY + random.randrange(4000) * HOUR / 100) for _ in range(150)]
     keys += [(row.get("stationid"), row.get("obsdate")) for row in random.sample(observations, 40)]
@@ -185,7 +186,7 @@ def _cells(random: Random) -> list[dict]:
 
 
 def _stations(random: Random) -> list[dict]:
-    listed = [*POSITIONS.items(), ("twice", (35.0, 139.001)), (None, (35.1, 139.0)), ("idle", (0, 0))]
+    others = [("twice", (35.0, 139.001)), (None, (35.1, 139.0)), ("idle", (0, 0))]
     return [
         {
             "stationid": stationid,
@@ -195,7 +196,7 @@ def _stations(random: Random) -> list[dict]:
             **{name: random.choice(TEXTS) for name in ("stationname", "city_en", "street_en")},
             "pincode": random.choice(["001-0001", "0010001", "", None]),
         }
-        for stationid, (lat, lon) in listed
+        for stationid, (lat, lon) in [*POSITIONS.items(), *others]
     ]
 
 
@@ -214,15 +215,17 @@ def _station_list(random: Random) -> list[dict]:
 
 
 def _uploads(random: Random, station_list: list[dict]) -> list[dict]:
-    contents = ["", "﻿", "\r\n\n", "stationid,geolocation", "stationid\n1\n", "geolocation\n\n2"]
+    contents = ["", "\ufeff", "\r\n\n", "stationid,geolocation"]
+    contents += ["stationid\n1\n", "geolocation\n\n2"]
     for _ in range(8):
-        names = random.sample([*schema.STATION_LIST.names, "stationid", "spare"], random.randint(5, 6))
-        records = [[random.choice([name, f" {name.upper()}　"]) for name in names]]
+        width = random.randint(5, 6)
+        names = random.sample([*schema.STATION_LIST.names, "stationid", "spare"], width)
+        records = [[random.choice([name, f" {name.upper()}\u3000"]) for name in names]]
         records += [[row.get(name) for name in names] for row in random.sample(station_list, 8)]
-        records += [[], ["short"], [*names, "long"], [None] * len(names), list("abcdef"[: len(names)])]
+        records += [[], ["short"], [*names, "long"], [None] * width, list("abcdef"[:width])]
         text = io.StringIO()
         csv.writer(text, lineterminator=random.choice(["\n", "\r\n"])).writerows(records)
-        contents.append(random.choice(["", "﻿", "\n"]) + text.getvalue())
+        contents.append(random.choice(["", "\ufeff", "\n"]) + text.getvalue())
     return [
         {"file_name": f"list {number}+100% 局.csv", "content": content}
         for number, content in enumerate(contents)
@@ -230,7 +233,7 @@ def _uploads(random: Random, station_list: list[dict]) -> list[dict]:
 
 
 def _places(random: Random) -> list[dict]:
-    keys = ["state", "State", "province", "region", "city", "village", "county", "suburb", "postcode"]
+    keys = "state State province region city village county suburb postcode".split()
     positions = [(35 + random.random() / 4, 139 + random.random() / 4) for _ in range(40)]
     positions += [(0.0, 0.01), (0.0, -0.01), (0.0, 0.01), (-16.5, -179.999), (89.97, 170.0)]
     positions += [(None, 139.0), (NAN, NAN), (35.0, 499.0), (139.0, 35.0)]

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             # The jobs are tiny, so small memory pages and quick compilation suit them.
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )

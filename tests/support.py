@@ -45,7 +45,7 @@ def readings(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def finite_readings(data_dir: str) -> pd.DataFrame:
-    """The observations of a data folder in pandas, where any value that is not finite is missing."""
+    """The observations of a data folder in pandas, with all but finite values missing."""
     return pd.read_parquet(table_path(data_dir, "observations")).replace([INF, -INF], NAN)
 
 
@@ -88,9 +88,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(found.to_numpy(), wanted.to_numpy(), 1e-8, 1e-8, equal_nan=True)
         nulls = found.is_null().to_numpy(), wanted.is_null().to_numpy()
         differing = np.flatnonzero(np.where(nulls[0] | nulls[1], nulls[0] != nulls[1], ~same))[:2]
-        assert not differing.size, (
-            f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
-        )
+        examples = [table.take(differing).to_pylist() for table in (actual, expected)]
+        assert not differing.size, f"{name}: {examples[0]} != {examples[1]}"
 
 
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:

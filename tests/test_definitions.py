@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, run_sql
 
 DEFINED = {name: name for name in definition_names() if name in QUERIES}
 DEFINED["merge_feed_into_archive"] = "merged_archive"
+CASES = list(product(DEFINED, ["awkward", "empty", "small"]))
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def results(spark, run_ahead, awkward_dir, empty_dir, small_dir):
     return run_ahead(test_query_equals_its_definition, found_and_expected)
 
 
-@pytest.mark.parametrize("case", list(product(DEFINED, ["awkward", "empty", "small"])), ids="-".join)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query_equals_its_definition(results, case):
     assert_same_rows(*results[case].result())
 

@@ -58,7 +58,8 @@ def test_estimated_labels_err_only_near_a_cut(spark, data_dir):
             values, levels = station[name].values, station[f"{name}_label"].map(LEVELS.index).values
             for level, probability in enumerate(CUT_PROBABILITIES.values()):
                 low, high = allowed(values, probability)
-                assert (values[levels <= level] <= high).all() and (values[levels > level] > low).all()
+                assert (values[levels <= level] <= high).all()
+                assert (values[levels > level] > low).all()
 
 
 def test_area_percentiles_come_from_the_saved_sketches(spark, data_dir, tmp_path):
@@ -93,7 +94,8 @@ def test_network_coverage(spark, data_dir):
 def test_repeats_and_order_change_no_coverage_estimate(spark, network_dir):
     once = read_table(spark, network_dir, "observations")
     twice = once.union(once).repartition(5)
-    assert_same_rows(*(coverage.approx_network_coverage(each).drop("readings") for each in (once, twice)))
+    estimates = (coverage.approx_network_coverage(each).drop("readings") for each in (once, twice))
+    assert_same_rows(*estimates)
 
 
 def test_the_sample_is_repeatable_and_fair_in_time(spark, data_dir):
@@ -105,7 +107,8 @@ def test_the_sample_is_repeatable_and_fair_in_time(spark, data_dir):
     everything = finite_readings(data_dir).fillna({"obsdate": pd.Timestamp(1900, 1, 1)})
     times = dict(list(everything.groupby("stationid").obsdate))
     drawn = sample.toArrow().to_pandas().fillna({"obsdate": pd.Timestamp(1900, 1, 1)})
-    assert {key: sorted(each) for key, each in drawn.groupby(["stationid", "readings"]).draw_no} == {
+    draws = drawn.groupby(["stationid", "readings"]).draw_no
+    assert {key: sorted(each) for key, each in draws} == {
         (key, len(each)): list(range(1, min(len(each), 20) + 1)) for key, each in times.items()
     }
     ranks = [

@@ -71,7 +71,8 @@ def test_compass_sectors_include_their_lower_edge(spark):
     sectors = ["NE", "E", "SE", "S", "SW", "W", "NW"]
     direction = labels.compass_direction("x")
     assert evaluate(spark, direction, edges) == [*sectors, "N"]
-    assert evaluate(spark, direction, [math.nextafter(edge, 0) for edge in edges]) == ["N", *sectors]
+    just_below = [math.nextafter(edge, 0) for edge in edges]
+    assert evaluate(spark, direction, just_below) == ["N", *sectors]
     assert evaluate(spark, direction, [None, -1, 0, 360, 999, NAN]) == [None, None, *"NNNN"]
 
 
@@ -94,7 +95,8 @@ def test_calendar_features(spark):
         None: "None None None None night weekDay workday",
     }
     holidays = frame(spark, schema.HOLIDAYS, [{"date": datetime(2024, 1, 1).date()}] * 2 + [{}])
-    rows = calendar_features(readings(spark, ({"obsdate": t} for t in expected)), holidays).collect()
+    times = readings(spark, ({"obsdate": time} for time in expected))
+    rows = calendar_features(times, holidays).collect()
     shown = ("tid", "month_name", "weekday_name", "dow", "time_of_day", "dayType", "workType")
     assert len(rows) == len(expected)
     assert {row.obsdate: " ".join(str(row[name]) for name in shown) for row in rows} == expected
@@ -107,7 +109,7 @@ def located(spark, texts, order="auto"):
 
 
 def test_coordinates_are_found_in_either_order(spark):
-    texts = ["(139.75,35.5)", "35.5, 139.75", " ( 139.75 , 35.5 ) roof", "　１３９.７５,３５.５,9"]
+    texts = ["(139.75,35.5)", "35.5, 139.75", " ( 139.75 , 35.5 ) roof", "\u3000１３９.７５,３５.５,9"]
     assert located(spark, texts) == [(35.5, 139.75)] * len(texts)
 
 
@@ -134,7 +136,8 @@ def test_numbers_are_parsed_strictly(spark):
 
 
 def test_times_are_parsed_strictly_or_by_a_given_format(spark):
-    cells = ["2024-03-10T02:30", "2024/03/10 02:30", "2023/02/29 00:00", "2024-03-10 24:00", "2024-03"]
+    cells = ["2024-03-10T02:30", "2024/03/10 02:30"]
+    cells += ["2023/02/29 00:00", "2024-03-10 24:00", "2024-03"]
     assert evaluate(spark, text.parse_time("x"), cells, schema.TEXT) == [at(2.5)] + [None] * 4
     slashed = text.parse_time("x", "yyyy/MM/dd HH:mm")
     assert evaluate(spark, slashed, cells, schema.TEXT) == [None, at(2.5)] + [None] * 3

@@ -22,7 +22,7 @@ def test_frequent_label_sets(spark, small_dir):
     support = Counter()
     for row in featured:
         labels = {name: row[f"{name}_label"] for name in schema.LABELLED_MEASURES}
-        raised = [f"{name}={level}" for name, level in labels.items() if level not in (None, "safe")]
+        raised = [f"{name}={level}" for name, level in labels.items() if level and level != "safe"]
         support.update(subsets(raised))
     expected = [
         (items, items.count("="), count)

@@ -42,7 +42,8 @@ def test_biases_are_within_their_tolerance_of_the_exact_solution(spark, data_dir
         design = np.hstack([pd.get_dummies(group.date), members]).astype(float)
         biases = ridge(design, group.pm25, members.shape[1])[-members.shape[1] :]
         for stationid, bias in zip(members, biases):
-            expected[stationid] = (prefecture, members[stationid].sum(), pytest.approx(bias, abs=0.01))
+            days_reported = members[stationid].sum()
+            expected[stationid] = (prefecture, days_reported, pytest.approx(bias, abs=0.01))
     found = queries.station_bias_estimates(spark, data_dir).collect()
     assert {row.stationid: row[1:] for row in found} == expected
 
@@ -228,7 +229,8 @@ def test_apportionment_recovers_planted_sources(spark):
     }
     planted = pd.DataFrame(random.exponential(size=(2000, 5)), columns=list(emits))
     mixes = planted @ pd.DataFrame(emits).fillna(0).T
-    measured = (mixes * random.lognormal(0, 0.05, mixes.shape)).mask(random.random(mixes.shape) < 0.02)
+    noisy = mixes * random.lognormal(0, 0.05, mixes.shape)
+    measured = noisy.mask(random.random(mixes.shape) < 0.02)
     rows = [{"obsdate": at(n), **row} for n, row in enumerate(measured.to_dict("records"))]
     observed = readings(spark, [*rows, {"obsdate": at(9000), "pm25": NAN}])
 

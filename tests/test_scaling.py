@@ -73,14 +73,15 @@ def test_copies_of_one_reading_are_spread_too(spark, configure, key):
     others = [{"obsdate": at(hour), "co": 1} for hour in range(100, 4100)]
     rows = readings(spark, others + [{**key, "co": 2}] * 4000).repartition(8)
     means = co_rolling_mean(rows)
-    assert sorted(means.groupBy("co", "co_roll8h").count().collect()) == [(1, 1, 4000), (2, 2, 4000)]
+    counts = means.groupBy("co", "co_roll8h").count().collect()
+    assert sorted(counts) == [(1, 1, 4000), (2, 2, 4000)]
     assert largest_share(means) < 0.15
 
 
 def test_a_salted_join_takes_both_zeros_for_one_coordinate(spark):
-    positions = frame(spark, schema.GEOCACHE, [{"lat": -0.0, "lon": 0.0}] * 2000).select("lat", "lon")
+    positions = frame(spark, schema.GEOCACHE, [{"lat": -0.0, "lon": 0.0}] * 2000)
     cache = frame(spark, schema.GEOCACHE, [{"lat": 0.0, "lon": -0.0}])
-    assert lookup_resolved(positions, cache).where("cached").count() == 2000
+    assert lookup_resolved(positions.select("lat", "lon"), cache).where("cached").count() == 2000
 
 
 def test_the_featured_table_takes_four_shuffles_and_no_python(spark, small_dir, capsys):

@@ -51,12 +51,17 @@ READING = st.fixed_dictionaries(
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(READING, min_size=60, max_size=120), st.sampled_from([1, 5, 8, 24, 30]), st.booleans())
+@given(
+    rows=st.lists(READING, min_size=60, max_size=120),
+    hours=st.sampled_from([1, 5, 8, 24, 30]),
+    closed=st.booleans(),
+)
 def test_means_equal_a_scan_of_all_rows(spark, rows, hours, closed):
     def in_span(other, time):
         if None in (other, time):
             return other == time
-        return other <= time and (time - other < hours * HOUR or closed and time - other == hours * HOUR)
+        start = time - hours * HOUR
+        return start < other <= time or (closed and other == start)
 
     def on_day(other, time):
         return (other and other.date()) == (time and time.date())
@@ -100,11 +105,11 @@ def test_quantiles_are_exact_however_a_group_is_sliced(spark, values_per_task):
         "tied": [random.choice([0.0, 0.0, random.random()]) for _ in range(1500)],
         None: [random.random() for _ in range(7)],
     }
-    rows = [{"key": key, "value": each} for key, values in groups.items() for each in [*values, None]]
-    distribution = Distribution(histogram(frame(spark, VALUES, rows), ["key"]), ["key"], values_per_task)
+    rows = [{"key": key, "value": each} for key in groups for each in [*groups[key], None]]
+    counted = histogram(frame(spark, VALUES, rows), ["key"])
     probabilities = [0, 0.2, 0.5, 0.98, 1]
-    found = {row.key: (row.n, row.quantiles) for row in distribution.quantiles(probabilities).collect()}
-    assert found == {
+    found = Distribution(counted, ["key"], values_per_task).quantiles(probabilities).collect()
+    assert {row.key: (row.n, row.quantiles) for row in found} == {
         key: (len(values), pytest.approx(np.quantile(values, probabilities).tolist(), abs=1e-12))
         for key, values in groups.items()
     }

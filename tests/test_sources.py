@@ -49,7 +49,7 @@ def test_an_output_never_replaces_other_files(spark, tmp_path):
 
 def test_station_list_headers_are_normalised(spark, tmp_path):
     path = tmp_path / "list.csv"
-    path.write_bytes('﻿ GeoLocation ,StationID,stationid \r\n"(1,2)",007,8\r\n'.encode())
+    path.write_bytes('\ufeff GeoLocation ,StationID,stationid \r\n"(1,2)",007,8\r\n'.encode())
     assert tuple(scan_station_list(spark, str(path)).first()) == ("007", None, None, "(1,2)")
 
 

@@ -29,7 +29,8 @@ def scatter(seed, count):
 
 
 def numbered(spark, name, positions, step=lambda number: 0):
-    declared = schema.table(**{name: schema.LONG}, lat=schema.DOUBLE, lon=schema.DOUBLE, step=schema.INT)
+    position = schema.columns_of(schema.PLACES, "lat", "lon")
+    declared = schema.table(**{name: schema.LONG}, **position, step=schema.INT)
     rows = (
         {name: number, "lat": lat, "lon": lon, "step": step(number)}
         for number, (lat, lon) in enumerate(positions + OFF_THE_GLOBE)

@@ -37,7 +37,7 @@ def test_years_without_rules_are_refused(spark, tmp_path, years):
 
 def parse_upload(content):
     """Header, status and records of an upload, by Python's own CSV reader."""
-    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("﻿"), "")) if line]
+    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("\ufeff"), "")) if line]
     if not lines:
         return [], "empty", []
     header = [name.strip().lower() for name in lines[0]]
@@ -89,12 +89,14 @@ def test_ingest_accepts_or_quarantines_every_record(spark, tmp_path):
         (inbox / upload["file_name"]).write_bytes(upload["content"].encode())
         header, status, records = parse_upload(upload["content"])
         if status == "ok":
-            reasons[upload["file_name"], "field_count"] = sum(len(r) != len(header) for r in records)
+            malformed = sum(len(record) != len(header) for record in records)
+            reasons[upload["file_name"], "field_count"] = malformed
         else:
             reasons[upload["file_name"], status] = 1 + len(records)
 
     count = stations.ingest_station_files(spark, str(inbox), str(output), str(quarantine))
-    assert Counter(map(tuple, spark.read.parquet(str(output)).collect())) == accepted_records(uploads)
+    accepted = spark.read.parquet(str(output)).collect()
+    assert Counter(map(tuple, accepted)) == accepted_records(uploads)
     assert count == accepted_records(uploads).total() > 0
     rejected = spark.read.parquet(str(quarantine)).collect()
     assert Counter((row.file_name, row.reason) for row in rejected) == reasons
@@ -150,7 +152,8 @@ def test_rebuilding_a_rebuilt_cache_changes_nothing(spark, awkward_dir, cache):
 def test_imported_answers_replace_those_for_the_same_position(spark, cache, tmp_path):
     entries = [{"lat": 35.0, "lon": 139.0, "city": "New"}, {"lat": 1.0, "lon": 2.0}]
     frame(spark, schema.GEOCACHE, entries).write.parquet(f"{tmp_path}/entries")
-    assert cache.read().count() + 1 == geocache.import_geocache(spark, f"{tmp_path}/entries", cache.path)
+    before = cache.read().count()
+    assert geocache.import_geocache(spark, f"{tmp_path}/entries", cache.path) == before + 1
     assert cache.read().where("lat = 35").collect() == [(35.0, 139.0, None, "New", None, None)]
 
 

@@ -49,8 +49,8 @@ def crash_before_commit(job, stream):
 def send(job, batch_id, *messages):
     """Hand a job one micro-batch of messages from station ``A``, received on time by default."""
     rows = [
-        {"message_id": 100 * batch_id + n, "stationid": "A", "received_at": row.get("obsdate"), **row}
-        for n, row in enumerate(messages)
+        {"message_id": number, "stationid": "A", "received_at": row.get("obsdate"), **row}
+        for number, row in enumerate(messages, 100 * batch_id)
     ]
     job.process(frame(job.spark, schema.FEED, rows), batch_id)
     return sorted(tuple(row) for row in job.result().collect())
@@ -103,7 +103,8 @@ def test_each_csv_record_lands_exactly_once(spark, awkward_dir, tmp_path):
 
 
 def test_a_file_with_another_header_stops_the_conversion(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text(",".join(reversed(schema.OBSERVATION_CELLS.names)) + "\n1\n")
+    header = ",".join(reversed(schema.OBSERVATION_CELLS.names))
+    (tmp_path / "swapped.csv").write_text(header + "\n1\n")
     stream = stream_observation_cells(spark, f"{tmp_path}/*.csv")
     with pytest.raises(StreamingQueryException, match="header"):
         ObservationConversion(spark, f"{tmp_path}/job").start(stream).awaitTermination()
@@ -130,7 +131,8 @@ def test_a_message_out_of_order_joins_two_alerts(spark, tmp_path):
     job = OxidantAlerts(spark, str(tmp_path))
     assert len(send(job, 0, *({"obsdate": at(hour), "ox": 0.07} for hour in (-30, 23, 27)))) == 3
     found = send(job, 1, {"obsdate": at(25), "ox": 0.09})
-    assert found == [("A", at(-30), at(-30), 1, 0.07, at(-30)), ("A", at(23), at(27), 3, 0.09, at(23))]
+    earlier = ("A", at(-30), at(-30), 1, 0.07, at(-30))
+    assert found == [earlier, ("A", at(23), at(27), 3, 0.09, at(23))]
 
 
 def test_a_silence_is_reported_while_it_lasts(spark, tmp_path):
