@@ -12,8 +12,11 @@ from airloom.sources.scratch import materialize_measured
 BROADCAST_SETTING = "spark.airloom.maxBroadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key with fewer rows is never worth spreading.
-MIN_HOT_ROWS = 1000
+# The rows that a task of a salted join should have, and the fewest that are worth a task.
+TASK_ROWS = 250_000
+MIN_TASK_ROWS = 1000
+
+_LARGEST_SUMMARY = 1_000_000
 
 
 class Lookup:
@@ -45,6 +48,7 @@ def salted_left_join(
     *,
     null_safe: bool = False,
     key_source: DataFrame | None = None,
+    together: Sequence[Column] = (),
 ) -> DataFrame:
     """A left join in which the rows of a hot key, null included, are spread over all tasks.
 
@@ -52,19 +56,24 @@ def salted_left_join(
     row goes to all tasks. Unlike a random salt this is the same when a task is retried, and unlike
     a hash of the row it also separates exact copies. Adaptive execution is no substitute: it goes
     by compressed bytes, and copies compress to almost nothing.
+
+    ``together`` are functions of the keys. Rows that agree in them come out of the same task,
+    unless they are too many for that.
     """
     keys = list(keys)
     nullable = keys if null_safe else []
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_values(facts if key_source is None else key_source, key_hash, tasks)
-    if not hot:
+    key_hash, group_hash = F.xxhash64(*keys), F.xxhash64(*(together or keys))
+    counted = facts if key_source is None else key_source
+    tasks, (hot_keys, hot_groups) = _plan_tasks(counted, key_hash, group_hash)
+    if not hot_keys and not together:
         return join_on(facts, lookup, keys, "left", null_safe=nullable)
 
     def routed(rows: DataFrame, task: Column) -> DataFrame:
         return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
-    is_hot, home = key_hash.isin(hot), F.pmod(key_hash, tasks).cast("int")
+    is_hot = key_hash.isin(hot_keys) if hot_keys else F.lit(False)
+    is_crowded = group_hash.isin(hot_groups) if hot_groups else F.lit(False)
+    home = F.pmod(F.when(is_crowded, key_hash).otherwise(group_hash), tasks).cast("int")
     own_task = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
     sides = routed(facts, own_task), routed(lookup, F.explode(all_tasks)).hint("merge")
@@ -86,11 +95,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values on more rows than one task's share, from one pass with a bounded summary."""
-    leaders = F.call_function("approx_top_k", value, F.lit(tasks), F.lit(max(10 * tasks, 1000)))
-    total, counts = rows.agg(F.count("*"), leaders).first()
-    return [item for item, count in counts if count > max(total / tasks, MIN_HOT_ROWS)]
+def _plan_tasks(rows: DataFrame, *hashes: Column) -> tuple[int, list[list[int]]]:
+    """How many tasks the rows need, and the values of each hash that would fill half of one.
+
+    This is a single pass with summaries of bounded size.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tracked = min(max(20 * most, 1000), _LARGEST_SUMMARY)
+    sizes = F.lit(min(2 * most, tracked)), F.lit(tracked)
+    leaders = (F.call_function("approx_top_k", each, *sizes) for each in hashes)
+    total, *summaries = rows.agg(F.count("*"), *leaders).first()
+    wanted = max(spark.sparkContext.defaultParallelism, total // TASK_ROWS)
+    tasks = min(wanted, most, total // MIN_TASK_ROWS + 1)
+    threshold = max(total / tasks / 2, MIN_TASK_ROWS)
+    return tasks, [[item for item, count in each if count > threshold] for each in summaries]
 
 
 def _row_bytes(declared: T.StructType) -> Column:

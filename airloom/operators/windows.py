@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.functions.clock import HOURS_PER_DAY, block_number, day_of
+from airloom.functions.clock import HOURS_PER_DAY, block_number, day_of, month_start
 from airloom.operators.joins import salted_left_join
 
 
@@ -89,11 +89,13 @@ def with_means(
 ) -> DataFrame:
     """Every row with the :func:`instant_means` of its key and time.
 
-    The join is on key and time together, which spreads a busy key, and it is salted if a single
-    instant holds many of the rows. Both sides grow with the input, so neither is ever broadcast.
+    Both sides of the join grow with the input, so neither is ever broadcast. A month of one key
+    comes out of one task in time order, so that the result compresses well when it is written. A
+    month, or even a single instant, that holds many of the rows is spread instead.
     """
-    means = instant_means(rows, key, time, trailing, daily)
-    return salted_left_join(rows, means.hint("merge"), [key, time], null_safe=True)
+    means = instant_means(rows, key, time, trailing, daily).hint("merge")
+    key_month = [F.col(key), month_start(time)]
+    return salted_left_join(rows, means, [key, time], null_safe=True, together=key_month)
 
 
 def _instant_totals(
