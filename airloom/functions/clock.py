@@ -47,6 +47,11 @@ def block_number(time: ColumnOrName, block_hours: int) -> Column:
     return F.floor(hour_number(time) / block_hours)
 
 
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """How many clock hours later ``end`` lies than ``start``."""
+    return (hour_number(end) - hour_number(start)).cast("long")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in whole seconds, rounded down also when it is negative."""
     return F.floor((column(end) - column(start)).cast("decimal(18, 6)")).cast("long")

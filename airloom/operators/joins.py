@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows, measured = materialize_measured(rows, bytes=F.sum(_row_bytes(rows.schema)))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        self.is_small = (measured["bytes"] or 0) <= limit
+        self.is_small = (measured["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
 
     def attach(self, facts: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add the lookup's columns to ``facts``; they are null where the key is null or unknown.
@@ -57,8 +56,8 @@ def salted_left_join(
     a hash of the row it also separates exact copies. Adaptive execution is no substitute: it goes
     by compressed bytes, and copies compress to almost nothing.
 
-    ``together`` are functions of the keys. Rows that agree in them come out of the same task,
-    unless they are too many for that.
+    The keys must have the same types on both sides. ``together`` are functions of the keys: rows
+    that agree in them come out of the same task, unless they are too many for that.
     """
     keys = list(keys)
     nullable = keys if null_safe else []
@@ -112,6 +111,12 @@ def _plan_tasks(rows: DataFrame, *hashes: Column) -> tuple[int, list[list[int]]]
     return tasks, [[item for item, count in each if count > threshold] for each in summaries]
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """A session that has turned automatic broadcasts off gets none from here either."""
+    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_SETTING, str(-1 if is_off else BROADCAST_BYTES)))
+
+
 def _row_bytes(declared: T.StructType) -> Column:
     """An upper estimate of the memory that one row takes in a broadcast hash table."""
     size = F.lit(32 + 24 * len(declared)).cast("long")

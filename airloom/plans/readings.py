@@ -31,6 +31,14 @@ def by_measure(
     return readings.unpivot(list(ids), list(measures), name, "value")
 
 
+def column_per_measure(
+    rows: DataFrame, value: Column, measures: Sequence[str], suffix: str
+) -> DataFrame:
+    """Turn one row per station and ``measure`` into one per station, ready to join to readings."""
+    pivoted = rows.groupBy("stationid").pivot("measure", list(measures)).agg(F.first(value, True))
+    return pivoted.toDF("stationid", *(f"{name}{suffix}" for name in measures))
+
+
 def finite_means(measures: Sequence[str], suffix: str = "_mean") -> list[Column]:
     """Aggregates for the mean of each measure's finite values."""
     return [F.avg(finite(name)).alias(f"{name}{suffix}") for name in measures]

@@ -15,7 +15,7 @@ from airloom.functions.numeric import finite
 from airloom.guidelines import CUT_PROBABILITIES
 from airloom.operators.joins import Lookup
 from airloom.operators.quantiles import exact_quantiles
-from airloom.plans.readings import by_measure, of_known_station
+from airloom.plans.readings import by_measure, column_per_measure, of_known_station
 from airloom.schema import DOUBLE, READING_KEY, RELATIVE_MEASURES, TEXT, table
 
 CUT_POINTS = table(
@@ -34,17 +34,8 @@ def station_quantiles(
 
 def exact_cut_points(readings: DataFrame) -> DataFrame:
     """Exact cut points over all non-null values of each station."""
-    measure, quantiles = F.col("measure"), F.col("quantiles")
-    return (
-        _exact_quantiles(readings, RELATIVE_MEASURES)
-        .groupBy("stationid")
-        .agg(
-            *(
-                F.max(F.when(measure == name, quantiles)).alias(f"{name}_cuts")
-                for name in RELATIVE_MEASURES
-            )
-        )
-    )
+    quantiles = _exact_quantiles(readings, RELATIVE_MEASURES)
+    return column_per_measure(quantiles, F.col("quantiles"), RELATIVE_MEASURES, "_cuts")
 
 
 def estimated_cut_points(readings: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:

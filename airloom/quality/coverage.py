@@ -10,6 +10,7 @@ from airloom.functions.clock import (
     day_of,
     hour_from_number,
     hour_number,
+    hours_between,
     month_start,
 )
 from airloom.functions.numeric import is_finite, snap_to_zero
@@ -68,7 +69,7 @@ def observation_gaps(readings: DataFrame) -> DataFrame:
         "stationid",
         (F.col("before") + HOUR).alias("first_missing"),
         (F.col("after") - HOUR).alias("last_missing"),
-        (hour_number("after") - hour_number("before") - 1).cast("long").alias("missing_hours"),
+        (hours_between("before", "after") - 1).alias("missing_hours"),
     )
 
 

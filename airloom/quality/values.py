@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom import schema
-from airloom.functions.clock import HOUR, block_number, hour_number
+from airloom.functions.clock import HOUR, block_number, hours_between
 from airloom.functions.numeric import NOISE, exceeds, finite, is_finite
 from airloom.operators.joins import Lookup
 from airloom.operators.quantiles import Distribution, histogram
 from airloom.operators.spans import BLOCK_HOURS, find_runs
-from airloom.plans.readings import by_measure, of_known_station, station_hours
+from airloom.plans.readings import by_measure, column_per_measure, of_known_station, station_hours
 
 # A direction has no level that a reading could be far from.
 LEVEL_MEASURES = tuple(name for name in schema.MEASURES if name != "wd")
@@ -102,18 +102,9 @@ def usual_levels(readings: DataFrame) -> DataFrame:
 
 def reading_outliers(readings: DataFrame, max_score: float = OUTLIER_SCORE) -> DataFrame:
     """The values that lie more than ``max_score`` times the ``mad`` from their station's median."""
+    levels = usual_levels(readings).where(F.col("mad") >= NOISE)
     level = F.array("median_value", "mad")
-    per_station = (
-        usual_levels(readings)
-        .where(F.col("mad") >= NOISE)
-        .groupBy("stationid")
-        .agg(
-            *(
-                F.max(F.when(F.col("measure") == name, level)).alias(f"{name}_level")
-                for name in LEVEL_MEASURES
-            )
-        )
-    )
+    per_station = column_per_measure(levels, level, LEVEL_MEASURES, "_level")
     cells = (cell for name in LEVEL_MEASURES for cell in (F.lit(name), name, f"{name}_level"))
     stacked = F.stack(F.lit(len(LEVEL_MEASURES)), *cells).alias("measure", "reading", "level")
     median, mad = F.col("level")[0], F.col("level")[1]
@@ -165,6 +156,6 @@ def stuck_sensor_runs(readings: DataFrame, min_hours: int = STUCK_HOURS) -> Data
         "measure",
         F.col("first").alias("first_hour"),
         F.col("last").alias("last_hour"),
-        (hour_number("last") - hour_number("first") + 1).cast("long").alias("hours"),
+        (hours_between("first", "last") + 1).alias("hours"),
         F.col("value").alias("reading"),
     )

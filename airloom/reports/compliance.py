@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.clock import HOUR, day_of, hour_number
+from airloom.functions.clock import HOUR, day_of, hours_between
 from airloom.functions.labels import ratio_label
 from airloom.functions.numeric import finite, is_finite, rounding_edge
 from airloom.guidelines import DAILY_LIMITS, HOURLY_LIMITS, LIMITS
@@ -75,7 +75,7 @@ def oxidant_episodes(readings: DataFrame) -> DataFrame:
         "stationid",
         F.col("first").alias("first_hour"),
         F.col("last").alias("last_hour"),
-        (hour_number("last") - hour_number("first") + 1).cast("long").alias("hours"),
+        (hours_between("first", "last") + 1).alias("hours"),
         peak_ox.alias("peak_ox"),
         F.col("peak.hour_start").alias("peak_hour"),
         ratio_label(peak_ox, limit).alias("peak_label"),

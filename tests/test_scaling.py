@@ -19,7 +19,7 @@ from airloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_fold
 from airloom.sources.tables import read_tables
 from tests.support import assert_same_rows, at, frame, readings, run_sql
 
-NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
 
