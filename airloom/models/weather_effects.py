@@ -9,7 +9,7 @@ from airloom.functions.numeric import finite, snap_to_zero
 from airloom.models.linear import log_level
 from airloom.operators.ridge import dot, fit_ridge
 from airloom.plans.holidays import flag_holidays
-from airloom.plans.readings import by_measure, finite_means, keyed
+from airloom.plans.readings import finite_means, keyed
 from airloom.reports.time_patterns import theil_sen_trends
 from airloom.sources.scratch import materialize
 
@@ -111,12 +111,17 @@ def _daily_anomalies(readings: DataFrame, holidays: DataFrame) -> tuple[DataFram
             F.avg(F.cos(direction)).alias("north"),
         )
     )
-    ids = ["stationid", "date", "is_holiday", *DAILY_WEATHER]
-    units = F.map_from_arrays(F.lit(list(NORMALISED)), F.lit(list(NORMALISED.values())))
+    per_pollutant = (
+        F.struct(
+            F.lit(name).alias("pollutant"), F.lit(unit).alias("unit"), F.col(name).alias("value")
+        )
+        for name, unit in NORMALISED.items()
+    )
     values = (
-        by_measure(flag_holidays(days, holidays), ids, list(NORMALISED), "pollutant")
+        flag_holidays(days, holidays)
+        .select("*", F.inline(F.array(*per_pollutant)))
         .where(F.isnotnull("value"))
-        .withColumn("unit", units[F.col("pollutant")])
+        .drop(*NORMALISED)
     )
 
     inputs = {

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 TASK_ROWS = 250_000
 MIN_TASK_ROWS = 1000
 
-_LARGEST_SUMMARY = 1_000_000
+# Groups are placed by their hash, which loads tasks evenly only if each gets several.
+_GROUPS_PER_TASK = 16
+_MOST_FREQUENT_VALUES = 10_000
 
 
 class Lookup:
@@ -61,17 +63,20 @@ def salted_left_join(
     """
     keys = list(keys)
     nullable = keys if null_safe else []
-    key_hash, group_hash = F.xxhash64(*keys), F.xxhash64(*(together or keys))
-    counted = facts if key_source is None else key_source
-    tasks, (hot_keys, hot_groups) = _plan_tasks(counted, key_hash, group_hash)
+    hashes = [F.xxhash64(*columns) for columns in (keys, together) if columns]
+    total, counts = _frequent_values(facts if key_source is None else key_source, hashes)
+    tasks = _task_count(facts.sparkSession, total)
+    # A hot key has its lookup row copied, while spreading a crowded group costs nothing.
+    hot_keys = _above(counts[0], max(total / tasks / 2, MIN_TASK_ROWS))
+    crowded_groups = _above(counts[-1], total / tasks / _GROUPS_PER_TASK)
     if not hot_keys and not together:
         return join_on(facts, lookup, keys, "left", null_safe=nullable)
 
     def routed(rows: DataFrame, task: Column) -> DataFrame:
         return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
-    is_hot = key_hash.isin(hot_keys) if hot_keys else F.lit(False)
-    is_crowded = group_hash.isin(hot_groups) if hot_groups else F.lit(False)
+    key_hash, group_hash = hashes[0], hashes[-1]
+    is_hot, is_crowded = key_hash.isin(hot_keys), group_hash.isin(crowded_groups)
     home = F.pmod(F.when(is_crowded, key_hash).otherwise(group_hash), tasks).cast("int")
     own_task = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
@@ -94,21 +99,26 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _plan_tasks(rows: DataFrame, *hashes: Column) -> tuple[int, list[list[int]]]:
-    """How many tasks the rows need, and the values of each hash that would fill half of one.
+def _frequent_values(rows: DataFrame, values: Sequence[Column]) -> tuple[int, list[list[Row]]]:
+    """The row count and the counts of the most frequent values, from summaries of bounded size."""
+    wanted = min(_GROUPS_PER_TASK * _shuffle_partitions(rows.sparkSession), _MOST_FREQUENT_VALUES)
+    sizes = F.lit(wanted), F.lit(10 * wanted)
+    summaries = (F.call_function("approx_top_k", value, *sizes) for value in values)
+    total, *counts = rows.agg(F.count("*"), *summaries).first()
+    return total, counts
 
-    This is a single pass with summaries of bounded size.
-    """
-    spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tracked = min(max(20 * most, 1000), _LARGEST_SUMMARY)
-    sizes = F.lit(min(2 * most, tracked)), F.lit(tracked)
-    leaders = (F.call_function("approx_top_k", each, *sizes) for each in hashes)
-    total, *summaries = rows.agg(F.count("*"), *leaders).first()
-    wanted = max(spark.sparkContext.defaultParallelism, total // TASK_ROWS)
-    tasks = min(wanted, most, total // MIN_TASK_ROWS + 1)
-    threshold = max(total / tasks / 2, MIN_TASK_ROWS)
-    return tasks, [[item for item, count in each if count > threshold] for each in summaries]
+
+def _above(counts: list[Row], threshold: float) -> list[int]:
+    return [value for value, count in counts if count > threshold]
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    wanted = max(spark.sparkContext.defaultParallelism, rows // TASK_ROWS)
+    return min(wanted, _shuffle_partitions(spark), rows // MIN_TASK_ROWS + 1)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

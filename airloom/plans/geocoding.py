@@ -23,7 +23,8 @@ POSITION = ["lat", "lon"]
 
 def with_coordinates(station_list: DataFrame, order: AxisOrder = "auto") -> DataFrame:
     """Add ``lat`` and ``lon`` from the free text in ``geolocation``; both null if it has none."""
-    parsed = station_list.withColumn("_pair", parse_coordinates("geolocation"))
+    # Through a plain column, a later filter on the position would parse the text dozens of times.
+    parsed = station_list.withColumn("_pair", F.explode(F.array(parse_coordinates("geolocation"))))
     return parsed.withColumns(orient_coordinates("_pair", order)).drop("_pair")
 
 

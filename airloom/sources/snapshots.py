@@ -34,6 +34,11 @@ def period_of(time: ColumnOrName, period: Period) -> Column:
     return F.coalesce(F.substring(day_of(time).cast("string"), 1, width), F.lit(UNDATED))
 
 
+def is_snapshot_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a :class:`SnapshotTable` rather than plain files."""
+    return files.is_folder(spark, path) and files.is_folder(spark, f"{path}/snapshots")
+
+
 class SnapshotTable:
     """A table with one writer, optionally partitioned by the calendar period of one column.
 
@@ -49,6 +54,8 @@ class SnapshotTable:
         declared: StructType,
         partition_by: tuple[str, Period] | None = None,
     ):
+        if not files.holds_only(spark, path, "data", "snapshots"):
+            raise ValueError(f"{path} holds other files; a snapshot table needs its own folder")
         self.spark = spark
         self.path = path
         self.schema = declared

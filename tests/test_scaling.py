@@ -88,7 +88,8 @@ def test_the_featured_table_takes_four_shuffles_and_no_python(spark, small_dir,
     featured = featured_table(*read_tables(spark, small_dir, *queries.FEATURE_INPUTS))
     plan = plan_of(featured, capsys)
     assert featured.columns == schema.FEATURED.names
-    assert len(re.findall(r"hashpartitioning\(.*stationid", plan)) == 4
+    # Three narrow shuffles for the means and one of the readings, besides that of the holidays.
+    assert len(re.findall(r"- Exchange \(", plan)) == 4 + 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 

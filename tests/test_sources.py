@@ -119,6 +119,12 @@ def test_replaced_files_are_named_but_not_removed(spark, table):
     assert spark.read.parquet(superseded).count() == 3
 
 
+def test_a_plain_folder_is_not_taken_for_an_empty_table(spark, tmp_path):
+    readings(spark, [{}]).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="its own folder"):
+        SnapshotTable(spark, f"{tmp_path}/plain", schema.OBSERVATIONS)
+
+
 def test_a_table_can_be_emptied(spark, table):
     table.replace(readings(spark, []))
     assert table.exists() and table.read().isEmpty()
