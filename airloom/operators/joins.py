@@ -25,29 +25,32 @@ class Lookup:
     """A table with unique keys, saved and measured once so that it can be joined many times.
 
     It is broadcast if its measured size allows that, and joined by :func:`salted_left_join` if not.
+    A null key matches nothing, unless the lookup is ``null_safe``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], null_safe: bool = False):
         self.keys = list(keys)
         self.rows, measured = materialize_measured(rows, bytes=F.sum(_row_bytes(rows.schema)))
         self.is_small = (measured["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+        self._null_safe = self.keys if null_safe else []
 
     def attach(self, facts: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-        """Add the lookup's columns to ``facts``; they are null where the key is null or unknown.
+        """Add the lookup's columns to ``facts``; they are null where the key has no match.
 
         ``key_source`` is a table with the same keys as ``facts`` that is cheaper to count.
         """
         if self.is_small:
-            return join_on(facts, F.broadcast(self.rows), self.keys, "left")
-        return salted_left_join(facts, self.rows.hint("merge"), self.keys, key_source=key_source)
+            return join_on(facts, F.broadcast(self.rows), self.keys, "left", self._null_safe)
+        shuffled = self.rows.hint("merge")
+        return salted_left_join(facts, shuffled, self.keys, self._null_safe, key_source=key_source)
 
 
 def salted_left_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
+    null_safe: Sequence[str] = (),
     *,
-    null_safe: bool = False,
     key_source: DataFrame | None = None,
     together: Sequence[Column] = (),
 ) -> DataFrame:
@@ -61,8 +64,6 @@ def salted_left_join(
     The keys must have the same types on both sides. ``together`` are functions of the keys: rows
     that agree in them come out of the same task, unless they are too many for that.
     """
-    keys = list(keys)
-    nullable = keys if null_safe else []
     hashes = [F.xxhash64(*columns) for columns in (keys, together) if columns]
     total, counts = _frequent_values(facts if key_source is None else key_source, hashes)
     tasks = _task_count(facts.sparkSession, total)
@@ -70,7 +71,7 @@ def salted_left_join(
     hot_keys = _above(counts[0], max(total / tasks / 2, MIN_TASK_ROWS))
     crowded_groups = _above(counts[-1], total / tasks / _GROUPS_PER_TASK)
     if not hot_keys and not together:
-        return join_on(facts, lookup, keys, "left", null_safe=nullable)
+        return join_on(facts, lookup, keys, "left", null_safe)
 
     def routed(rows: DataFrame, task: Column) -> DataFrame:
         return rows.withColumn("_task", task).repartitionById(tasks, "_task")
@@ -81,7 +82,7 @@ def salted_left_join(
     own_task = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
     sides = routed(facts, own_task), routed(lookup, F.explode(all_tasks)).hint("merge")
-    return join_on(*sides, [*keys, "_task"], "left", null_safe=nullable).drop("_task")
+    return join_on(*sides, [*keys, "_task"], "left", null_safe).drop("_task")
 
 
 def join_on(

@@ -95,7 +95,7 @@ def with_means(
     """
     means = instant_means(rows, key, time, trailing, daily).hint("merge")
     key_month = [F.col(key), month_start(time)]
-    return salted_left_join(rows, means, [key, time], null_safe=True, together=key_month)
+    return salted_left_join(rows, means, [key, time], null_safe=[key, time], together=key_month)
 
 
 def _instant_totals(

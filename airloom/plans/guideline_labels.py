@@ -7,6 +7,7 @@ from airloom.functions.clock import HOURS_PER_DAY, day_of
 from airloom.functions.labels import compass_direction, mean_label, ratio_label
 from airloom.functions.numeric import finite
 from airloom.guidelines import CO_BOUNDS, CO_SPAN_HOURS, DAILY_BOUNDS, HOURLY_LIMITS
+from airloom.operators.joins import Lookup
 from airloom.operators.windows import Trailing, instant_means, with_means
 from airloom.plans.readings import keyed
 from airloom.schema import READING_KEY
@@ -62,6 +63,12 @@ def daily_mean_labels(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_daily_labels(readings: DataFrame) -> DataFrame:
+    """Every reading with the means and labels of its station-day, for jobs that need no CO mean."""
+    days = Lookup(daily_mean_labels(readings), ["stationid", "date"], null_safe=True)
+    return days.attach(readings.withColumn("date", day_of("obsdate")))
+
+
 def trailing_daily_labels(readings: DataFrame) -> DataFrame:
     """PM2.5 and NO2 rated on the 24 hours up to each instant of a station.
 

@@ -1,6 +1,6 @@
 """Which hours each station reported, which it missed, and filling the shortest gaps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom import schema
@@ -112,39 +112,26 @@ def hourly_gap_fill(
 def approx_network_coverage(readings: DataFrame) -> DataFrame:
     """Per measure, estimates of the distinct stations and station-hours that have it.
 
-    One row per year, and one with a null year for all years. Only a sketch per year and measure is
-    shuffled. A theta sketch depends on the set of its inputs alone, so repeats change no estimate.
+    One row per year, and one with a null year for all years. A reading enters just the two sketches
+    of its year and set of measures, and those are merged for each measure afterwards. A theta
+    sketch depends on the set of its inputs alone, so repeats change no estimate.
     """
-    counted = keyed(readings).withColumns(
-        {
-            "station": F.xxhash64("stationid"),
-            "station_hour": F.xxhash64("stationid", hour_number("obsdate")),
-        }
+    bits = {name: 1 << position for position, name in enumerate(schema.MEASURES)}
+    measured = sum(F.when(is_finite(name), bit).otherwise(0) for name, bit in bits.items())
+    units = {
+        "station_count": F.xxhash64("stationid"),
+        "station_hours": F.xxhash64("stationid", hour_number("obsdate")),
+    }
+    sketches = (F.theta_sketch_agg(unit, SKETCH_BITS).alias(name) for name, unit in units.items())
+    estimates = (
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in units
     )
-
-    def summary(name: str) -> Column:
-        present = is_finite(name)
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.count_if(present).alias("readings"),
-            *(
-                F.theta_sketch_agg(F.when(present, F.col(unit)), SKETCH_BITS).alias(unit)
-                for unit in ("station", "station_hour")
-            ),
-        )
-
-    def estimate(unit: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(unit, SKETCH_BITS))
-
     return (
-        counted.groupBy(F.year("obsdate").alias("year"))
-        .agg(F.array(*(summary(name) for name in schema.MEASURES)).alias("summaries"))
-        .select("year", F.inline("summaries"))
-        .where(F.col("readings") > 0)
+        keyed(readings)
+        .groupBy(F.year("obsdate").alias("year"), measured.alias("measured"))
+        .agg(F.count("*").alias("readings"), *sketches)
+        .select("*", F.posexplode(F.lit(list(bits))).alias("position", "measure"))
+        .where(F.getbit("measured", "position") == 1)
         .groupingSets([["measure", "year"], ["measure"]], "measure", "year")
-        .agg(
-            F.sum("readings").alias("readings"),
-            estimate("station").alias("station_count"),
-            estimate("station_hour").alias("station_hours"),
-        )
+        .agg(F.sum("readings").alias("readings"), *estimates)
     )

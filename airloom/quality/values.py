@@ -93,9 +93,11 @@ def usual_levels(readings: DataFrame) -> DataFrame:
     levels = Distribution(histogram(values.where(is_finite("value")), series), series)
     median = F.col("quantiles")[0]
     medians = levels.quantiles([0.5]).where(F.col("n") >= MIN_HISTORY)
-    deviations = levels.rows.join(
-        medians.select(*series, median.alias("median_value")), series
-    ).withColumn("value", F.abs(F.col("value") - F.col("median_value")))
+    deviations = (
+        Lookup(medians.select(*series, median.alias("median_value")), series)
+        .attach(levels.rows)
+        .withColumn("value", F.abs(F.col("value") - F.col("median_value")))
+    )
     spreads = Distribution(deviations, [*series, "median_value"]).quantiles([0.5])
     return spreads.select(*series, "median_value", median.alias("mad"))
 

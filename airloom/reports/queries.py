@@ -88,5 +88,5 @@ def frequent_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exceedance_condition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather and calendar conditions under which oxidant or PM2.5 is unusually often high."""
-    labelled = labelled_readings(read_table(spark, data_dir, "observations"))
+    labelled = labelled_readings(read_table(spark, data_dir, "observations"), with_co=False)
     return label_patterns.exceedance_condition_rules(labelled)
