@@ -16,6 +16,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.operators.joins import salted_left_join
 from airloom.plans.readings import daily_means
 from airloom.plans.stations import station_prefectures
 from airloom.sources.scratch import materialize, materialize_measured
@@ -96,7 +97,7 @@ def _step(state: DataFrame) -> DataFrame:
         length.alias("length"), ratio(next_size, size).alias("momentum")
     )
     next_residual = residual - F.col("length") * image
-    return state.join(steps, "prefecture_en").select(
+    return salted_left_join(state, steps, ["prefecture_en"]).select(
         *_STATION,
         "dates",
         (F.col("bias") + F.col("length") * direction).alias("bias"),

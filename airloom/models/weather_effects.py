@@ -7,6 +7,7 @@ from airloom.functions import calendar
 from airloom.functions.clock import day_of, month_start
 from airloom.functions.numeric import finite, snap_to_zero
 from airloom.models.linear import log_level
+from airloom.operators.joins import Lookup
 from airloom.operators.ridge import dot, fit_ridge
 from airloom.plans.holidays import flag_holidays
 from airloom.plans.readings import finite_means, keyed
@@ -58,9 +59,9 @@ def weather_normalised_days(readings: DataFrame, holidays: DataFrame) -> DataFra
     anomalies = F.array(*inputs)
 
     network = fit_ridge(days, ["pollutant"], inputs, "level", centred=True)
-    pooled = days.join(
-        materialize(network.select("pollutant", F.col("slopes").alias("shared"))), "pollutant"
-    ).withColumn("level", F.col("level") - dot(F.col("shared"), anomalies))
+    shared = Lookup(network.select("pollutant", F.col("slopes").alias("shared")), ["pollutant"])
+    unexplained = F.col("level") - dot(F.col("shared"), anomalies)
+    pooled = shared.attach(days).withColumn("level", unexplained)
     own = fit_ridge(pooled, series, inputs, "level", POOLING_DAYS, centred=True)
 
     slopes = F.slice(F.zip_with("shared", "slopes", lambda a, b: a + b), 1, len(DAILY_WEATHER))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.coordinates import cartesian, on_globe
+from airloom.operators.joins import salted_left_join
 from airloom.operators.proximity import nearest
 from airloom.sources.scratch import materialize, materialize_measured
 
@@ -58,7 +59,7 @@ def proximity_clusters(points: DataFrame, max_m: float, step: str | None = None)
     )
     patches = placed.select("_patch", "_step").distinct()
     numbered = materialize(patches.withColumn("node", F.monotonically_increasing_id()))
-    members = placed.join(numbered, ["_patch", "_step"])
+    members = salted_left_join(placed, numbered, ["_patch", "_step"])
 
     linked_steps = F.sequence("_step", F.col("_step") + (1 if step else 0))
     seekers = members.select(
@@ -68,7 +69,7 @@ def proximity_clusters(points: DataFrame, max_m: float, step: str | None = None)
     links = nearest(seekers, sought, "node", max_m, on=["_step"], per=["b"]).select("a", "b")
 
     alone = F.when(F.isnull("component"), F.col("node")).alias("alone")
-    return members.join(connected_components(links), "node", "left").select(
+    return salted_left_join(members, connected_components(links), ["node"]).select(
         *points.columns, F.struct("component", alone).alias("cluster")
     )
 

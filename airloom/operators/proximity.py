@@ -2,7 +2,8 @@
 
 Positions are placed in a grid of cubes around the Earth, so the poles and longitude 180 need no
 special care. A cube is twice as wide as the search radius, which puts everything in reach of a
-position into at most eight cubes, and the join is an equi-join on the cube.
+position into at most eight cubes, and the join is an equi-join on the cube. Adaptive execution
+splits a cube that holds many of the points.
 
 All tables need ``lat`` and ``lon``. Rows whose position is missing or out of range match nothing.
 """

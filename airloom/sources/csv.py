@@ -41,7 +41,10 @@ def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = True) -> in
 
 
 def scan_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a headed CSV file or folder, as text. Fields may hold line breaks."""
+    """Every column of a headed CSV file or folder, as text.
+
+    Fields may hold any character, line breaks too, except that Spark's parser can drop a NUL.
+    """
     return spark.read.options(**DIALECT, **_KEEP_EMPTY_TEXT).csv(path, multiLine=True)
 
 

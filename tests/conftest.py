@@ -21,10 +21,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
-            # The jobs are tiny, so small memory pages and quick compilation suit them.
+            # The jobs are tiny, so small memory pages and large code caches suit them.
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )

@@ -1,6 +1,7 @@
 """CSV round trips, large CSV files, and tables that are updated in place."""
 
 import csv
+from itertools import product
 from random import Random
 
 import pytest
@@ -30,6 +31,26 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert_same_rows(scan_csv(spark, f"{tmp_path}/stations", schema.STATIONS), stations)
 
 
+@pytest.mark.parametrize("keep_empty_text", [True, False])
+def test_csv_keeps_every_short_mix_of_special_characters(spark, tmp_path, keep_empty_text):
+    special = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a"]
+    texts = ["".join(mix) for length in range(1, 5) for mix in product(special, repeat=length)]
+    declared = schema.table(first=schema.TEXT, middle=schema.TEXT, last=schema.TEXT)
+    rows = frame(spark, declared, (dict.fromkeys(declared.names, text) for text in texts))
+    write_csv(rows, f"{tmp_path}/texts", keep_empty_text=keep_empty_text)
+    assert_same_rows(scan_csv(spark, f"{tmp_path}/texts", declared), rows)
+
+
+def test_nul_characters_cost_no_record_and_no_other_character(spark, tmp_path):
+    texts = ["a" + "".join(mix) for mix in product('",\n\r\0', repeat=4)]
+    rows = [{"stationid": str(number), "stationname": text} for number, text in enumerate(texts)]
+    write_csv(frame(spark, schema.STATIONS, rows), f"{tmp_path}/stations")
+    found = scan_csv(spark, f"{tmp_path}/stations", schema.STATIONS).collect()
+    assert {int(row.stationid): row.stationname.replace("\0", "") for row in found} == {
+        number: text.replace("\0", "") for number, text in enumerate(texts)
+    }
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "holidays.csv").write_text("note,holiday_name,date\nx,007,2024-03-10\n")
     rows = scan_csv(spark, f"{tmp_path}/holidays.csv", schema.HOLIDAYS).collect()

@@ -96,6 +96,18 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
     assert groups_of(found.collect()) == linked_groups({n for link in links for n in link}, links)
 
 
+def test_two_crowds_are_joined_only_by_a_pair_in_reach(spark):
+    random = Random(5)
+    crowds = [
+        (lat + random.uniform(0, 1e-4), 139 + random.uniform(0, 1e-4))
+        for lat in (35.0, 35.0092, 35.01825)
+        for _ in range(2500)
+    ]
+    found = proximity_clusters(numbered(spark, "id", crowds), 1000).collect()
+    expected = [list(range(2500)), list(range(2500, 7500))]
+    assert groups_of((row.id, row.cluster) for row in found) == expected
+
+
 def test_clusters_follow_chains_through_space_and_steps(spark):
     positions = scatter(3, 50)
     steps = Random(4).choices([0, 1, 2, 4], k=len(positions) + len(OFF_THE_GLOBE))

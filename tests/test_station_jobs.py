@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -12,7 +13,7 @@ from airloom.jobs import geocache, stations
 from airloom.jobs.holidays import write_holiday_calendar
 from airloom.plans.geocoding import compare_caches, with_coordinates
 from airloom.plans.queries import station_file_check
-from airloom.plans.station_files import check_uploads, upload_records
+from airloom.plans.station_files import accepted_stations, check_uploads, upload_records
 from airloom.sources.csv import write_csv
 from airloom.sources.tables import read_table, read_tables, table_path
 from tests.awkward import awkward_tables
@@ -68,6 +69,17 @@ def test_file_check_agrees_with_a_csv_reader(spark, request, folder):
     assert sorted(map(tuple, station_file_check(spark, data_dir).collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_short_mix_of_special_characters_is_unquoted(spark, line_end):
+    texts = ["".join(mix) for size in range(1, 5) for mix in product('",\n\r a', repeat=size)]
+    content = io.StringIO()
+    records = [("stationid", "geolocation"), *zip(texts, texts)]
+    csv.writer(content, lineterminator=line_end).writerows(records)
+    uploads = frame(spark, schema.STATION_FILES, [{"content": content.getvalue()}])
+    found = accepted_stations(upload_records(uploads)).select("stationid", "geolocation").collect()
+    assert sorted(found) == sorted(records[1:])
+
+
 def test_very_long_fields_and_broken_quoting_harm_no_other_file(spark):
     # The broken file is made up for this test.
     contents = {
