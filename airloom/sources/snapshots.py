@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from airloom.functions.clock import day_of
 from airloom.functions.numeric import ColumnOrName
 from airloom.sources import files
-from airloom.sources.tables import conform, write_parquet
+from airloom.sources.tables import conform, read_folders, write_parquet
 
 Period = Literal["year", "month", "day"]
 
@@ -96,8 +96,7 @@ class SnapshotTable:
             if partitions is None or name in partitions
             for folder in folders
         ]
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return read_folders(self.spark, paths, self.schema, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting any; return their number."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airloom import schema
@@ -41,8 +42,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], declared: StructType) -> DataFrame:
     """A few Python rows as a table. Going through Arrow starts no job and no Python worker."""
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
-    return spark.createDataFrame(pa.table(columns), declared)
+    named = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], declared: StructType, **options
+) -> DataFrame:
+    """The Parquet files of any number of folders as one table, which is empty for no folder."""
+    if not folders:
+        return local_table(spark, [], declared)
+    return spark.read.schema(declared).options(**options).parquet(*folders)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the input") -> DataFrame:

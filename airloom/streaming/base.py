@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airloom.sources import files
-from airloom.sources.tables import write_parquet
+from airloom.sources.tables import read_folders, write_parquet
 
 
 class StreamJob(ABC):
@@ -55,4 +55,4 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all micro-batches."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return read_folders(self.spark, paths, self.schema, recursiveFileLookup=True)

@@ -17,6 +17,7 @@ from airloom import schema
 from airloom.plans.readings import has_key
 from airloom.sources import files
 from airloom.sources.snapshots import period_of
+from airloom.sources.tables import read_folders
 from airloom.streaming.base import BatchLog, StreamJob
 
 # A message is late if it was received more than this long after its reading.
@@ -88,5 +89,4 @@ class FeedJob(StreamJob):
     def _logged(self, days: list[str]) -> DataFrame:
         folders = (f"{self._received}/day={day}" for day in days)
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        reader = self.spark.read.schema(_RECEIVED)
-        return (reader.option("basePath", self._received) if present else reader).parquet(*present)
+        return read_folders(self.spark, present, _RECEIVED, basePath=self._received)
