@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airloom.sources.scratch import materialize_measured
+from airloom.sources.tables import count_rows
 
 # The largest lookup that is broadcast, in bytes of memory. A session setting overrides it.
 BROADCAST_SETTING = "spark.airloom.maxBroadcastBytes"
@@ -18,7 +19,7 @@ MIN_TASK_ROWS = 1000
 
 # Groups are placed by their hash, which loads tasks evenly only if each gets several.
 _GROUPS_PER_TASK = 16
-_MOST_FREQUENT_VALUES = 10_000
+_SAMPLED_PER_FREQUENT_VALUE = 200
 
 
 class Lookup:
@@ -65,13 +66,14 @@ def salted_left_join(
     that agree in them come out of the same task, unless they are too many for that.
     """
     hashes = [F.xxhash64(*columns) for columns in (keys, together) if columns]
-    total, counts = _frequent_values(facts if key_source is None else key_source, hashes)
+    counted = facts if key_source is None else key_source
+    total = count_rows(counted)
     tasks = _task_count(facts.sparkSession, total)
     # A hot key has its lookup row copied, while spreading a crowded group costs nothing.
-    hot_keys = _above(counts[0], max(total / tasks / 2, MIN_TASK_ROWS))
-    crowded_groups = _above(counts[-1], total / tasks / _GROUPS_PER_TASK)
+    hot_keys = frequent_values(counted, hashes[0], max(total / tasks / 2, MIN_TASK_ROWS))
     if not hot_keys and not together:
         return join_on(facts, lookup, keys, "left", null_safe)
+    crowded_groups = frequent_values(counted, hashes[-1], total / tasks / _GROUPS_PER_TASK)
 
     def routed(rows: DataFrame, task: Column) -> DataFrame:
         return rows.withColumn("_task", task).repartitionById(tasks, "_task")
@@ -100,17 +102,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _frequent_values(rows: DataFrame, values: Sequence[Column]) -> tuple[int, list[list[Row]]]:
-    """The row count and the counts of the most frequent values, from summaries of bounded size."""
-    wanted = min(_GROUPS_PER_TASK * _shuffle_partitions(rows.sparkSession), _MOST_FREQUENT_VALUES)
-    sizes = F.lit(wanted), F.lit(10 * wanted)
-    summaries = (F.call_function("approx_top_k", value, *sizes) for value in values)
-    total, *counts = rows.agg(F.count("*"), *summaries).first()
-    return total, counts
+def frequent_values(rows: DataFrame, value: Column, threshold: float) -> list:
+    """The values that are on more than about ``threshold`` rows, for choosing a plan.
 
-
-def _above(counts: list[Row], threshold: float) -> list[int]:
-    return [value for value, count in counts if count > threshold]
+    A thinned table is counted in a grouped aggregate, so every task gets its own share of the
+    values, and no more than about rows / ``threshold`` of them come back.
+    """
+    share = _SAMPLED_PER_FREQUENT_VALUE / max(threshold, _SAMPLED_PER_FREQUENT_VALUE)
+    counts = rows.sample(share, seed=0).groupBy(value.alias("value")).count()
+    return [row.value for row in counts.where(F.col("count") > threshold * share).collect()]
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

@@ -88,6 +88,14 @@ def scan_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return conform(spark.read.parquet(path), declared, path)
 
 
+def count_rows(rows: DataFrame) -> int:
+    """The number of rows, added up as tasks finish, so that no task gathers from all others."""
+    counted = Observation()
+    observed = rows.select(F.lit(0)).observe(counted, F.count("*").alias("rows"))
+    observed.write.format("noop").mode("overwrite").save()
+    return counted.get["rows"]
+
+
 def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> int:
     """Write ``rows`` in place of an earlier output; return their number, without a second scan.
 
