@@ -61,26 +61,44 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def publish_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
-    """Create a JSON file that readers see whole or not at all. The name must be new."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. The name must be new."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
     try:
-        stream.write(json.dumps(document).encode())
+        stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+
+
+def publish_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
+    """Create a JSON file that readers see whole or not at all. The name must be new."""
+    system, target = _locate(spark, f"{folder}/{name}")
+    draft = f"{folder}/draft-{uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(document).encode())
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full URI."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return full_uri(spark, path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder in ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/airloom-{uuid4().hex}"
+    path = make_folder(spark, f"{parent.rstrip('/')}/airloom-{uuid4().hex}")
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return path
 
 
 class Journal:
