@@ -6,7 +6,8 @@ that it shares with every other, and only pairs that reach the minimum have thei
 
 One index over a whole corpus would have lists of a 256th of it, so it is sharded. The bits are cut
 into d + 1 parts, of which close fingerprints share at least one, and a shard holds those that agree
-in a part. A crowded shard is cut again in the same way, until all are small. No link is lost.
+in a part. The bits that still vary in a crowded shard are cut again in the same way, until all
+shards are small. No link is lost.
 """
 
 from collections.abc import Iterator
@@ -19,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.arrays import bounds_of, even_cuts, ranges
-from airloom.llm.tasks import Columns, map_groups, shuffle_partitions
+from airloom.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions
 from airloom.operators.joins import Lookup
-from airloom.sources.scratch import materialize
+from airloom.sources.scratch import materialize, materialize_measured
 from airloom.sources.tables import count_rows
 
-MAX_SHARD = 1024
+MAX_SHARD = 4096
 
 _POSITIONS = 8
+_BITS = 1 << np.arange(64)
 _SHARD = ["mask", "value"]
 _ENTRIES_PER_CALL = 200_000
 _POSTINGS_AT_A_TIME = 1_000_000
@@ -91,27 +93,35 @@ def close_pairs(
 
 def _sharded(fingerprints: DataFrame, parts: int, max_shard: int) -> DataFrame:
     """Each ``fingerprint`` once per shard: the ``value`` that it has in the bits of a ``mask``."""
-    crowded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    masks, finished = [0], []
-    while masks:
-        finer = F.map_from_arrays(
-            F.lit(np.array(masks)), F.array(*(F.lit(_finer_masks(mask, parts)) for mask in masks))
-        )
-        entries = crowded.withColumn("mask", F.explode(finer[F.col("mask")]))
+
+    def cut_further(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            finer = [_finer_masks(varying, parts) for varying in batch["varying"].to_pylist()]
+            yield {"mask": batch["mask"], "value": batch["value"], "finer": finer}
+
+    first_masks = [int(part.sum()) for part in np.array_split(_BITS, parts)]
+    mask = F.explode(F.lit(first_masks).cast("array<long>")).alias("mask")
+    entries, finished = fingerprints.select("fingerprint", mask), []
+    while True:
         entries = entries.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        large = Lookup(entries.groupBy(*_SHARD).count().where(F.col("count") > max_shard), _SHARD)
-        # The masks depend on the number of cuts alone, and not on the size of the corpus.
-        masks = [row.mask for row in large.rows.select("mask").distinct().collect()]
-        marked = large.attach(entries)
-        finished.append(marked.where(F.isnull("count")).drop("count"))
-        if masks:
-            crowded = materialize(marked.where(F.isnotnull("count")).select("fingerprint", "mask"))
-    return reduce(DataFrame.unionByName, finished)
-
-
-def _finer_masks(mask: int, parts: int) -> np.ndarray:
-    bits = np.left_shift(1, np.arange(64))
-    return np.array([part.sum() | mask for part in np.array_split(bits[bits & mask == 0], parts)])
+        shards = entries.groupBy(*_SHARD).agg(
+            F.count("*").alias("size"),
+            F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
+        )
+        crowded, measured = materialize_measured(shards.where(F.col("size") > max_shard))
+        if not measured["rows"]:
+            return reduce(DataFrame.unionByName, finished, entries)
+        cuts = map_batches(crowded, cut_further, "mask long, value long, finer array<long>")
+        marked = Lookup(cuts, _SHARD).attach(entries)
+        finished.append(marked.where(F.isnull("finer")).drop("finer"))
+        entries = marked.select("fingerprint", F.explode("finer").alias("mask"))
+        entries = materialize(entries.distinct())
+
+
+def _finer_masks(varying: int, parts: int) -> list[int]:
+    """Each has all bits that the shard agrees in, and one part of the others."""
+    bits = _BITS[_BITS & varying != 0]
+    return [int(bits[part::parts].sum()) | ~varying for part in range(parts)]
 
 
 def _bytes(values: np.ndarray) -> np.ndarray:
