@@ -17,8 +17,6 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 TASK_ROWS = 250_000
 MIN_TASK_ROWS = 1000
 
-# Groups are placed by their hash, which loads tasks evenly only if each gets several.
-_GROUPS_PER_TASK = 16
 _SAMPLED_PER_FREQUENT_VALUE = 200
 
 
@@ -32,6 +30,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], null_safe: bool = False):
         self.keys = list(keys)
         self.rows, measured = materialize_measured(rows, bytes=F.sum(_row_bytes(rows.schema)))
+        self.count = measured["rows"]
         self.is_small = (measured["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
         self._null_safe = self.keys if null_safe else []
 
@@ -53,35 +52,31 @@ def salted_left_join(
     null_safe: Sequence[str] = (),
     *,
     key_source: DataFrame | None = None,
-    together: Sequence[Column] = (),
 ) -> DataFrame:
     """A left join in which the rows of a hot key, null included, are spread over all tasks.
 
-    Each such row goes to the task whose number is that of its input partition, and the key's lookup
-    row goes to all tasks. Unlike a random salt this is the same when a task is retried, and unlike
-    a hash of the row it also separates exact copies. Adaptive execution is no substitute: it goes
-    by compressed bytes, and copies compress to almost nothing.
+    Such a row's task follows from its content and the number of its input partition, and the key's
+    lookup row goes to all tasks. Unlike a random salt this is the same when a task is retried, and
+    unlike a hash of the row alone it also separates exact copies. Adaptive execution is no
+    substitute: it goes by compressed bytes, and copies compress to almost nothing.
 
-    The keys must have the same types on both sides. ``together`` are functions of the keys: rows
-    that agree in them come out of the same task, unless they are too many for that.
+    The keys must have the same types on both sides.
     """
-    hashes = [F.xxhash64(*columns) for columns in (keys, together) if columns]
+    key_hash = F.xxhash64(*keys)
     counted = facts if key_source is None else key_source
     total = count_rows(counted)
     tasks = _task_count(facts.sparkSession, total)
-    # A hot key has its lookup row copied, while spreading a crowded group costs nothing.
-    hot_keys = frequent_values(counted, hashes[0], max(total / tasks / 2, MIN_TASK_ROWS))
-    if not hot_keys and not together:
+    hot_keys = _frequent_values(counted, key_hash, max(total / tasks / 2, MIN_TASK_ROWS))
+    if not hot_keys:
         return join_on(facts, lookup, keys, "left", null_safe)
-    crowded_groups = frequent_values(counted, hashes[-1], total / tasks / _GROUPS_PER_TASK)
 
     def routed(rows: DataFrame, task: Column) -> DataFrame:
         return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
-    key_hash, group_hash = hashes[0], hashes[-1]
-    is_hot, is_crowded = key_hash.isin(hot_keys), group_hash.isin(crowded_groups)
-    home = F.pmod(F.when(is_crowded, key_hash).otherwise(group_hash), tasks).cast("int")
-    own_task = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(home)
+    is_hot, home = key_hash.isin(hot_keys), F.pmod(key_hash, tasks).cast("int")
+    hashable = (facts[at] for at, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind)
+    salt = F.pmod(F.pmod(F.hash(*hashable), tasks) + F.spark_partition_id(), tasks)
+    own_task = F.when(is_hot, salt).otherwise(home)
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
     sides = routed(facts, own_task), routed(lookup, F.explode(all_tasks)).hint("merge")
     return join_on(*sides, [*keys, "_task"], "left", null_safe).drop("_task")
@@ -102,7 +97,7 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def frequent_values(rows: DataFrame, value: Column, threshold: float) -> list:
+def _frequent_values(rows: DataFrame, value: Column, threshold: float) -> list:
     """The values that are on more than about ``threshold`` rows, for choosing a plan.
 
     A thinned table is counted in a grouped aggregate, so every task gets its own share of the

@@ -1,11 +1,14 @@
 """Trailing and daily means of a time series, without sorting any series in one task.
 
-A window partitioned by station would give one task all rows of the busiest station, and Spark
-sums a sliding frame anew for every row. Here the rows are first reduced to one per key and
-instant, and time is cut into blocks as long as the span. A trailing span then consists of the
-start of its own block and the end of the block before, and both parts are running sums. So the
-work is linear however dense the readings are, and since nothing is ever subtracted, a NaN or a
-spike affects only the means that include it.
+A window partitioned by station would give one task all rows of the busiest station. So a series is
+cut into slabs of a few days, each with a copy of the last hours before it, and the means are taken
+where the rows lie after that one shuffle.
+
+Spark sums a sliding frame anew for every row, which a crowded slab cannot afford. Its rows are
+first reduced to one per instant, and time is cut into blocks as long as the span. A trailing span
+then consists of the start of its own block and the end of the block before, and both parts are
+running sums. So the work is linear however dense the readings are, and since nothing is ever
+subtracted, a NaN or a spike affects only the means that include it.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -15,8 +18,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.functions.clock import HOURS_PER_DAY, block_number, day_of, month_start
-from airloom.operators.joins import salted_left_join
+from airloom.functions.clock import HOUR, HOURS_PER_DAY, block_number, day_of, hour_number
+from airloom.operators.joins import Lookup, salted_left_join
+from airloom.sources.scratch import materialize
+from airloom.sources.tables import measure
+
+SLAB_DAYS = 4
+
+# A slab is crowded beyond this many rows. In a small table it is crowded sooner, if it has more
+# than half-hourly readings and fewer than a few such slabs would fill a task.
+MAX_SLAB_ROWS = 3000
+_USUAL_SLAB_ROWS = 2 * HOURS_PER_DAY * SLAB_DAYS
+_SLABS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -89,13 +102,56 @@ def with_means(
 ) -> DataFrame:
     """Every row with the :func:`instant_means` of its key and time.
 
-    Both sides of the join grow with the input, so neither is ever broadcast. A month of one key
-    comes out of one task in time order, so that the result compresses well when it is written. A
-    month, or even a single instant, that holds many of the rows is spread instead.
+    A slab comes out of one task in time order, so that the result compresses well when it is
+    written. A crowded slab, or even a single instant that holds many of the rows, is spread.
     """
-    means = instant_means(rows, key, time, trailing, daily).hint("merge")
-    key_month = [F.col(key), month_start(time)]
-    return salted_left_join(rows, means, [key, time], null_safe=[key, time], together=key_month)
+    daily = daily or {}
+    slab, columns = [key, "_slab"], [*rows.columns, *trailing.values, *daily]
+    placed = _in_slabs(rows, time, trailing.hours)
+    sizes = placed.groupBy(*slab).agg(F.count("*").alias("_rows"))
+    found = measure(sizes, total=F.sum("_rows"), largest=F.max("_rows"))
+    task_rows = (found["total"] or 0) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(task_rows / _SLABS_PER_TASK, _USUAL_SLAB_ROWS), MAX_SLAB_ROWS)
+    if (found["largest"] or 0) <= limit:
+        return _means_in_place(placed, key, time, trailing, daily).select(*columns)
+
+    marked = Lookup(sizes.where(F.col("_rows") > limit), slab, null_safe=True).attach(placed)
+    ordinary = _means_in_place(marked.where(F.isnull("_rows")), key, time, trailing, daily)
+    dense = materialize(marked.where(F.isnotnull("_rows")).withColumn("_series", F.struct(*slab)))
+    means = instant_means(dense, "_series", time, trailing, daily).hint("merge")
+    joined = salted_left_join(dense.where("_own"), means, ["_series", time], null_safe=[time])
+    return ordinary.select(*columns).union(joined.select(*columns))
+
+
+def _in_slabs(rows: DataFrame, time: str, hours: int) -> DataFrame:
+    """Each row in its ``_own`` ``_slab``, and again in the next if it enters means there."""
+    slab_hours = HOURS_PER_DAY * max(SLAB_DAYS, -(-hours // HOURS_PER_DAY))
+    own = block_number(time, slab_hours)
+    reaches_next = F.pmod(hour_number(time), slab_hours) >= slab_hours - hours
+    copies = F.when(reaches_next, F.lit([True, False])).otherwise(F.lit([True]))
+    placed = rows.withColumn("_own", F.explode_outer(copies))
+    return placed.withColumn("_slab", F.when(F.col("_own"), own).otherwise(own + 1))
+
+
+def _means_in_place(
+    placed: DataFrame, key: str, time: str, trailing: Trailing, daily: Mapping[str, Column]
+) -> DataFrame:
+    # The leading hash lets the sorts tell slabs apart by their first eight bytes.
+    slab = ["_hash", key, "_slab"]
+    reach = trailing.hours * HOUR // timedelta(microseconds=1) - (not trailing.closed)
+    frame = (
+        f"PARTITION BY _hash, `{key}`, _slab ORDER BY `{time}` "
+        f"RANGE BETWEEN INTERVAL {reach} MICROSECONDS PRECEDING AND CURRENT ROW"
+    )
+    day = Window.partitionBy(*slab, "_day")
+    return (
+        placed.withColumn("_hash", F.xxhash64(key, "_slab"))
+        .withColumns(dict(trailing.values))
+        .withColumns({name: F.expr(f"avg(`{name}`) OVER ({frame})") for name in trailing.values})
+        .where("_own")
+        .withColumn("_day", day_of(time))
+        .withColumns({name: F.avg(value).over(day) for name, value in daily.items()})
+    )
 
 
 def _instant_totals(

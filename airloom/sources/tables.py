@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,12 +88,17 @@ def scan_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return conform(spark.read.parquet(path), declared, path)
 
 
-def count_rows(rows: DataFrame) -> int:
-    """The number of rows, added up as tasks finish, so that no task gathers from all others."""
-    counted = Observation()
-    observed = rows.select(F.lit(0)).observe(counted, F.count("*").alias("rows"))
+def measure(rows: DataFrame, /, **metrics: Column) -> dict:
+    """Aggregates of all rows, added up as tasks finish, so that no task gathers from all others."""
+    measured = Observation()
+    observed = rows.observe(measured, *(metric.alias(name) for name, metric in metrics.items()))
     observed.write.format("noop").mode("overwrite").save()
-    return counted.get["rows"]
+    return measured.get
+
+
+def count_rows(rows: DataFrame) -> int:
+    """The number of rows, by :func:`measure` and without reading any column."""
+    return measure(rows.select(F.lit(0)), rows=F.count("*"))["rows"]
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> int:

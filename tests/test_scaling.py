@@ -34,6 +34,35 @@ def largest_share(rows):
     return tasks.to_pandas().value_counts(normalize=True).max()
 
 
+def plans_run_by(spark, build):
+    """The plans of all queries that building a result and computing it run, eager ones included."""
+
+    def so_far():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last_before = so_far().last().executionId()
+    build().write.format("noop").mode("overwrite").save()
+    plans, newest_first = [], so_far().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+    return plans
+
+
+def test_no_job_of_a_build_gathers_from_all_splits_in_one_task(spark, configure, small_dir):
+    configure(NO_BROADCASTS)
+    observations, *lookups = read_tables(spark, small_dir, *queries.FEATURE_INPUTS)
+    hot_instant = readings(spark, [{"obsdate": at(0), "co": 1}] * 4000)
+    plans = plans_run_by(spark, lambda: featured_table(observations.union(hot_instant), *lookups))
+    assert len(plans) > 5 and not any("SinglePartition" in plan for plan in plans)
+
+
+def test_a_build_scans_the_readings_three_times(spark, small_dir):
+    plans = plans_run_by(spark, lambda: queries.feature_table(spark, small_dir))
+    assert sum(plan.count("observations.parquet") for plan in plans) == 3
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure):
     configure({BROADCAST_SETTING: "100000"})
     keys = spark.range(100)
@@ -84,12 +113,12 @@ def test_a_salted_join_takes_both_zeros_for_one_coordinate(spark):
     assert lookup_resolved(positions.select("lat", "lon"), cache).where("cached").count() == 2000
 
 
-def test_the_featured_table_takes_four_shuffles_and_no_python(spark, small_dir, capsys):
+def test_the_featured_table_takes_one_shuffle_and_no_python(spark, small_dir, capsys):
     featured = featured_table(*read_tables(spark, small_dir, *queries.FEATURE_INPUTS))
     plan = plan_of(featured, capsys)
     assert featured.columns == schema.FEATURED.names
-    # Three narrow shuffles for the means and one of the readings, besides that of the holidays.
-    assert len(re.findall(r"- Exchange \(", plan)) == 4 + 1
+    # The other shuffle is that of the holidays.
+    assert len(re.findall(r"- Exchange \(", plan)) == 1 + 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 

@@ -1,6 +1,7 @@
 """Trailing means, quantiles, runs and gaps against brute-force versions."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 from random import Random
@@ -27,6 +28,19 @@ def means_of(spark, rows, hours=8, closed=True):
     return means.orderBy("obsdate").collect()
 
 
+@pytest.mark.parametrize("hours, closed", [(8, True), (24, False), (100, True)])
+def test_crowded_slabs_get_the_same_means(spark, monkeypatch, hours, closed):
+    random = Random(1)
+    times = [None, *(at(half / 2) for half in range(-100, 700))]
+    rows = [
+        {"stationid": random.choice(["A", "A", None]), "obsdate": time, "co": random.randint(0, 9)}
+        for time in random.choices(times, k=600) + [None] * 200
+    ]
+    in_place = means_of(spark, rows, hours, closed)
+    monkeypatch.setattr("airloom.operators.windows.MAX_SLAB_ROWS", 100)
+    assert Counter(means_of(spark, rows, hours, closed)) == Counter(in_place)
+
+
 def test_trailing_mean_follows_real_time(spark):
     series = [(0, 10), (1, None), (8, 30), (9, 50), (9, 70), (20, None)]
     rows = means_of(spark, [{"obsdate": at(hour), "co": co} for hour, co in series])
