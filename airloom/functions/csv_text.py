@@ -1,8 +1,8 @@
 """Records and fields of CSV text that is held in a column.
 
-Spark's CSV reader applies one header to a whole folder. Uploads that each bring their own header
-are therefore read as text and split here. All quantifiers are possessive, which keeps matching
-linear and off the stack however long a field is.
+Spark's CSV reader applies one header to a whole folder, and cannot split a file whose fields hold
+line breaks. Such input is therefore read as text and taken apart here. All quantifiers are
+possessive, which keeps matching linear and off the stack however long a field is.
 """
 
 from pyspark.sql import Column
@@ -14,7 +14,6 @@ from airloom.functions.numeric import ColumnOrName, column
 _QUOTED = r'(?:"[^"]*+")*+'
 _UNTIL_SEPARATOR = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_QUOTED}{_UNTIL_SEPARATOR}(?:,{_QUOTED}{_UNTIL_SEPARATOR})*+)(?:\r?\n|\z)"
-_FIELD = rf",({_QUOTED}[^,]*+)"
 
 
 def csv_records(content: ColumnOrName) -> Column:
@@ -23,20 +22,43 @@ def csv_records(content: ColumnOrName) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
-def csv_fields(record: ColumnOrName) -> Column:
+def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool, delimiter: str = ",") -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    line, separator = column(line), _escaped(delimiter)
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    is_open = text.rlike(rf'\A(?:{_QUOTED}(?!")[^{separator}]*+{separator})*+{_QUOTED}"')
+    return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
+
+
+def quoted_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
+    """The fields of one record as an array, each still in any quotes that it has."""
+    record, separator = column(record), _escaped(delimiter)
+    field = F.lit(rf"{separator}({_QUOTED}[^{separator}]*+)")
+    matched = F.regexp_extract_all(F.concat(F.lit(delimiter), record), field, 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, separator))
+
+
+def unquote(field: Column) -> Column:
+    """The text of one of the :func:`quoted_fields`."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    quoted = field.startswith('"') & field.endswith('"')
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def csv_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The fields of one record as an array, unquoted but otherwise unchanged."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), column(record)), F.lit(_FIELD), 1)
-    return F.transform(fields, _unquote)
+    return F.transform(quoted_fields(record, delimiter), unquote)
 
 
-def header_names(record: ColumnOrName) -> Column:
+def header_names(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The names in a header record, lower-cased and stripped of surrounding white space."""
     return F.transform(
-        csv_fields(record), lambda name: F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
+        csv_fields(record, delimiter),
+        lambda name: F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")),
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _escaped(delimiter: str) -> str:
+    if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\r\n':
+        raise ValueError(f"{delimiter!r} cannot separate fields")
+    return "\\" + delimiter

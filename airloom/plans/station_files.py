@@ -1,6 +1,7 @@
 """Station lists as local offices upload them: one CSV file each, with its own header.
 
-``uploads`` has one row per file, with ``file_name`` and ``content``.
+``uploads`` has one row per file, with ``file_name`` and ``content``, which is null for a file that
+could not be read because of its name.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     """
     header = F.col("header")
     status = (
-        F.when(header.isNull(), "empty")
+        F.when(F.isnull("records"), "hidden_name")
+        .when(header.isNull(), "empty")
         .when(~F.array_contains(header, "geolocation"), "no_geolocation")
         .when(~F.array_contains(header, "stationid"), "no_stationid")
         .otherwise(OK)

@@ -1,19 +1,23 @@
 """Headed CSV files. Cells are read as text and found by header name, never by position."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from airloom import schema
-from airloom.sources.large_csv import has_large_file, scan_in_splits
+from airloom.functions.csv_text import header_names, quoted_fields, unquote
+from airloom.operators.joins import Lookup
+from airloom.sources import files
+from airloom.sources.large_csv import scan_records
 from airloom.sources.tables import conform, local_table, replace_output, require_columns
 
 # Holds the text of a record whose number of fields differs from its header's.
 MALFORMED = "malformed_record"
 
+# The columns of Spark's source for whole files.
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_FILE_NAMES = schema.table(file_name=schema.TEXT)
+
 # Quotes are doubled as in RFC 4180, and a file whose header differs from the others' is an
 # error instead of being read into the wrong columns.
 DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
@@ -53,19 +57,33 @@ def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     return conform(scan_cells(spark, path), declared, path)
 
 
-def cell_schema(names: Sequence[str]) -> StructType:
-    """Text columns with these names, and one more that catches malformed records."""
-    return StructType([StructField(name, schema.TEXT) for name in (*names, MALFORMED)])
+def scan_observation_cells(spark: SparkSession, *paths: str, delimiter: str = ",") -> DataFrame:
+    """``record_no`` and the 18 cells of raw observation CSV, with the whole ``record`` as text.
 
+    Files of any size are read the same way. Each has its own header, whose names match in any
+    case. ``MALFORMED`` repeats a record whose number of fields differs from its header's.
+    """
+    splits, records = scan_records(spark, paths, delimiter)
+    headers = splits.withColumn("names", header_names("header", delimiter))
+    missing = F.array_except(F.lit(schema.OBSERVATIONS.names), "names")
+    wanted = ["record_no", *schema.OBSERVATIONS.names]
+    places = F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int"))
+    layouts = Lookup(
+        headers.select(
+            "split",
+            places.alias("places"),
+            F.size("names").alias("width"),
+            F.when(F.size(missing) > 0, F.struct("file", missing.alias("names"))).alias("lacking"),
+        ),
+        ["split"],
+    )
+    if unusable := layouts.rows.where(F.isnotnull("lacking")).select("lacking.*").first():
+        raise ValueError(f"the header of {unusable.file} lacks {', '.join(unusable.names)}")
 
-def scan_observation_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of raw observation CSV of any size, with malformed records in ``MALFORMED``."""
-    header = require_columns(scan_cells(spark, path), schema.OBSERVATIONS.names, path).columns
-    reader = spark.read.schema(cell_schema(header))
-    reader.options(**DIALECT, columnNameOfCorruptRecord=MALFORMED)
-    if has_large_file(spark, path):
-        return scan_in_splits(spark, reader, path)
-    return reader.csv(path, multiLine=True)
+    fields = layouts.attach(records).withColumn("fields", quoted_fields("record", delimiter))
+    cells = (unquote(F.get("fields", F.col("places")[at] - 1)) for at in range(len(wanted)))
+    malformed = F.when(F.size("fields") != F.col("width"), F.col("record"))
+    return fields.select(*cells, "record", malformed).toDF(*wanted, "record", MALFORMED)
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -86,11 +104,22 @@ def scan_station_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` for each UTF-8 file in a folder."""
-    texts = spark.read.text(folder, wholetext=True)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    read = texts.select(name.alias("file_name"), F.col("value").alias("content"))
+    """One row of ``file_name`` and ``content`` for each file in a folder.
+
+    The bytes are read as UTF-8 whatever the name's suffix. Spark refuses to read names that it
+    takes for hidden or unfinished, such as ``_a`` and ``.b``. Their content is null.
+    """
+    listing = spark.read.format("binaryFile").load(folder)
+    content = F.make_valid_utf8(F.col("content").cast("string"))
+    read = listing.select(_file_name(F.col("_metadata.file_path")), content.alias("content"))
     # Spark lists files of zero bytes but reads no row from them.
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in texts.inputFiles()]
-    listed = local_table(spark, names, schema.table(file_name=schema.TEXT))
-    return listed.join(read, "file_name", "left").fillna({"content": ""})
+    listed = files.input_files(listing).select(_file_name(F.col("uri")), F.lit("").alias("empty"))
+    hidden = list(zip(files.hidden_names(spark, folder)))
+    names = listed.join(local_table(spark, hidden, _FILE_NAMES), "file_name", "full")
+    content = F.coalesce("content", "empty").alias("content")
+    return names.join(read, "file_name", "left").select("file_name", content)
+
+
+def _file_name(uri: Column) -> Column:
+    name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(name).alias("file_name")

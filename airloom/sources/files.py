@@ -5,7 +5,10 @@ from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The names that Spark's readers pass over, as a glob pattern.
+_HIDDEN = "{_*,.*,*._COPYING_}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -33,6 +36,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``rows`` are read from. The list never enters Python."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+
+
+def hidden_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark's readers may pass over."""
+    system, location = _locate(spark, f"{folder}/{_HIDDEN}")
+    return sorted({status.getPath().getName() for status in system.globStatus(location) or ()})
+
+
 def holds_only(spark: SparkSession, folder: str, *patterns: str) -> bool:
     """Whether every name in a folder matches one of the glob patterns, or it does not exist."""
     system, location = _locate(spark, folder)

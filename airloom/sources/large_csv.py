@@ -1,95 +1,144 @@
-"""Reading a very large CSV file in many tasks, even if its fields hold line breaks.
+"""The records of CSV files of any size, read by one task per split, whatever quotes they hold.
 
-Spark gives a file with quoted line breaks to a single task, because a task that starts in the
-middle cannot tell whether it is inside a field. The number of quotes before it tells: a line ends
-inside a field exactly if that number is odd. The files must be quoted as in RFC 4180.
+A task that starts in the middle of a file cannot tell whether it is inside a quoted field. So a
+first pass finds how each split ends for both ways in which it could start, and chaining those
+answers from the start of the file settles every split. The second pass joins lines into records
+where they lie. Only the few records that cross from one split into the next are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import attrgetter
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airloom.functions.csv_text import ends_in_quotes
 from airloom.operators.joins import Lookup
-from airloom.sources.scratch import materialize, materialize_measured, scratch_path
-
-# The largest file that one task reads whole, in bytes. A session setting overrides it.
-WHOLE_FILE_SETTING = "spark.airloom.maxWholeFileBytes"
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
+from airloom.sources.scratch import materialize_measured
 
-_SPLIT = ["file", "offset"]
+# Tasks receive this module's helpers with their code, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A longer record is taken for a quote that was never closed, and fails the read.
+MAX_RECORD_BYTES = 1024**3
 
-def has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file at or in ``path`` is too large for one task. No content is read."""
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    return not sizes.where(F.col("length") > limit).isEmpty()
+_MAX_HEADER_LINES = 1000
+_RECORDS_AT_A_TIME = 10_000
+_SUMMARY = (
+    "split long, file string, offset long, "
+    "opens boolean, stays boolean, closes boolean, first_record string"
+)
 
 
-def scan_in_splits(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
-    """Read headed CSV with a configured ``reader``, in one task per split of its files.
+def scan_records(
+    spark: SparkSession, paths: Sequence[str], delimiter: str = ","
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``split`` with its ``file`` and that file's ``header``, and each later ``record``.
 
-    Files with one record on each line are read in place. Others are first copied to pieces that
-    each end with a record; a line break within a field becomes a line feed on the way.
+    A record names the ``split`` in which it starts. It ends at LF or CRLF outside quotes. A
+    byte-order mark and empty lines are skipped.
     """
-    text = spark.read.text(path)
-    if text.where(_has_odd_quotes()).isEmpty():
-        return reader.csv(path, multiLine=False)
-
-    # Another scan might be split differently, so the lines are saved with their places.
-    lines = materialize(
-        text.select(
-            "value",
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("line"),
-        )
+    place = [F.col(f"_metadata.file_{name}") for name in ("path", "block_start", "block_length")]
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.xxhash64(*place).alias("split"),
+        place[0].alias("file"),
+        place[1].alias("offset"),
+        F.make_valid_utf8("value").alias("text"),
+        ends_in_quotes("value", False, delimiter).alias("opens"),
+        ends_in_quotes("value", True, delimiter).alias("stays"),
     )
     splits, found = materialize_measured(
-        _describe_splits(lines), headers_differ=F.min("header.value") != F.max("header.value")
-    )
-    if found["headers_differ"]:
-        raise ValueError(f"the files in {path} have different headers")
-
-    line = F.col("line")
-    is_rest_of_record = F.col("starts_inside") & (line <= F.coalesce("first_odd_line", line))
-    piece = F.when(is_rest_of_record, F.col("opened_in")).otherwise(F.col("offset"))
-    pieces = scratch_path(spark, "csv-pieces")
-    (
-        Lookup(splits, _SPLIT)
-        .attach(lines)
-        .where(~line.eqNullSafe(F.col("header.line")))
-        .withColumn("piece", piece)
-        .repartition(found["rows"], "file", "piece")
-        .sortWithinPartitions(*_SPLIT, "line")
-        .select("value")
-        .write.text(pieces)
+        _chained(lines.mapInPandas(_summarise, _SUMMARY)),
+        crossing=F.max(F.when(F.col("starts_inside"), F.col("offset") - F.col("opener.offset"))),
     )
-    return reader.csv(pieces, header=False, multiLine=True)
+    if (found["crossing"] or 0) > MAX_RECORD_BYTES:
+        raise ValueError(f"a quoted field in {', '.join(paths)} does not end")
 
+    states = Lookup(splits.select("split", "starts_inside", "has_header"), ["split"])
+    settled = states.attach(lines.drop("file", "offset"))
+    parts = settled.mapInPandas(_join_lines, "split long, record string, part string")
+    records = parts.where(F.isnull("part")).drop("part")
+    if found["crossing"]:
+        records = records.unionByName(_stitched(parts.where(F.isnotnull("part")), splits))
+    return splits.select("split", "file", "header"), records
 
-def _has_odd_quotes() -> Column:
-    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
-    return quotes.bitwiseAND(1) == 1
 
+def _chained(summaries: DataFrame) -> DataFrame:
+    """Add whether a split ``starts_inside`` quotes, and the ``opener`` split of that record.
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside a record, where that began and where it ends."""
-    odd_line = F.when(_has_odd_quotes(), F.col("line"))
-    header = F.when((F.col("offset") == 0) & (F.col("value") != ""), F.struct("line", "value"))
+    A split keeps the state, flips it, or ends the same way from both. So the state follows from
+    the last split of the third kind and the number of flips since.
+    """
     in_file = Window.partitionBy("file").orderBy("offset")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    odd_before = F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0))
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(
-            F.count(odd_line).alias("odd_lines"),
-            F.min(odd_line).alias("first_odd_line"),
-            F.min(header).alias("header"),
-        )
-        .withColumns(
-            {
-                "starts_inside": odd_before.bitwiseAND(1) == 1,
-                "opened_in": F.max(F.when(F.col("odd_lines") > 0, F.col("offset"))).over(earlier),
-            }
-        )
-    )
+    opens, stays = F.col("opens"), F.col("stays")
+    counted = summaries.withColumn("flips", F.count_if(opens & ~stays).over(earlier))
+    fixed = F.last(F.when(opens == stays, opens.cast("long") + F.col("flips")), True).over(earlier)
+    settled = counted.withColumn("starts_inside", (F.zeroifnull(fixed) + F.col("flips")) % 2 == 1)
+    starts_record = ~F.col("starts_inside") | F.col("closes")
+    return settled.withColumns(
+        {
+            "opener": F.max(F.when(starts_record, F.struct("offset", "split"))).over(earlier),
+            "has_header": F.count("first_record").over(earlier) == 0,
+            "header": F.first("first_record", True).over(in_file),
+        }
+    ).drop("first_record")
+
+
+def _stitched(parts: DataFrame, splits: DataFrame) -> DataFrame:
+    opener = F.when(F.col("part") == "start", F.col("split")).otherwise(F.col("opener.split"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "record")))["record"]
+    located = parts.join(splits.select("split", "offset", "opener"), "split")
+    return located.groupBy(opener.alias("split")).agg(F.array_join(in_order, "\n").alias("record"))
+
+
+def _by_split(batches: Iterable[pd.DataFrame]) -> Iterator[Iterator[tuple]]:
+    lines = (line for batch in batches for line in batch.itertuples(index=False))
+    return (group for _, group in groupby(lines, attrgetter("split")))
+
+
+def _summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whether a split ends in quotes if it starts outside (``opens``) or inside (``stays``)."""
+    for lines in _by_split(batches):
+        opens, stays, closes, first, first_is_whole = False, True, False, [], False
+        for line in lines:
+            opens = line.stays if opens else line.opens
+            stays = line.stays if stays else line.opens
+            closes = closes or not stays
+            if not first_is_whole and (first or line.text not in ("", "\r")):
+                first.append(line.text)
+                first_is_whole = not opens or len(first) == _MAX_HEADER_LINES
+        first_record = "\n".join(first).removesuffix("\r") or None
+        yield pd.DataFrame([(*line[:3], opens, stays, closes, first_record)])
+
+
+def _join_lines(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    records = (record for lines in _by_split(batches) for record in _records_of_split(lines))
+    return map(pd.DataFrame, batched(records, _RECORDS_AT_A_TIME))
+
+
+def _records_of_split(lines: Iterator[tuple]) -> Iterator[tuple]:
+    """Whole records, and the ``start`` or ``rest`` of those that cross an edge of the split."""
+    held, inside = [], None
+    for line in lines:
+        if inside is None:
+            if pd.isna(line.starts_inside):
+                raise RuntimeError("the files were split differently in the second pass")
+            inside, is_header = line.starts_inside, line.has_header
+            part = "rest" if inside else None
+        held.append(line.text)
+        if inside := line.stays if inside else line.opens:
+            continue
+        if record := "\n".join(held).removesuffix("\r"):
+            if not is_header:
+                yield line.split, record, part
+            is_header = False
+        held, part = [], None
+    if held:
+        if is_header:
+            raise ValueError("a header has a quoted field that does not end within its split")
+        yield line.split, "\n".join(held), part or "start"

@@ -1,42 +1,38 @@
 """Convert observation CSV files to Parquet as they arrive in a folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airloom import schema
 from airloom.plans import conversion
-from airloom.sources.csv import DIALECT, MALFORMED, cell_schema
+from airloom.sources.csv import FILE_LISTING, scan_observation_cells
 from airloom.streaming.base import BatchLog, StreamJob
 
 
-def stream_observation_cells(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str] = tuple(schema.OBSERVATION_CELLS.names),
-    max_files: int | None = None,
-) -> DataFrame:
-    """The cells of the CSV files that arrive in a folder, at most ``max_files`` to a micro-batch.
-
-    Every file must have exactly this ``header``. One that does not stops the stream rather than
-    being read into the wrong columns.
-    """
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.options(**DIALECT, **limit).csv(
-        folder, cell_schema(header), multiLine=True, columnNameOfCorruptRecord=MALFORMED
-    )
+def stream_csv_files(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder, at most ``max_files`` to a batch."""
+    arrivals = spark.readStream.format("binaryFile").schema(FILE_LISTING)
+    return arrivals.option("maxFilesPerTrigger", max_files).load(folder).select("path")
 
 
 class ObservationConversion(StreamJob):
-    """Append each record exactly once: to the typed table if it is valid, else to a quarantine."""
+    """Append each record exactly once: to the typed table if it is valid, else to a quarantine.
+
+    The files are read as in the batch conversion, so each may have its own header and a large one
+    is shared among tasks. A file that lacks one of the 18 columns stops the stream.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, delimiter: str = ","):
         super().__init__(spark, folder)
+        self.delimiter = delimiter
         self.accepted = BatchLog(spark, f"{folder}/observations", conversion.ACCEPTED)
         self.rejected = BatchLog(spark, f"{folder}/rejected", conversion.REJECTED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = conversion.check_records(batch).persist()
+        # Readers take paths for glob patterns.
+        literal = F.regexp_replace("path", r"[*?{}\[\]\\]", r"\\$0")
+        paths = [path for (path,) in batch.select(literal).collect()]
+        cells = scan_observation_cells(self.spark, *paths, delimiter=self.delimiter)
+        checked = conversion.check_records(cells).persist()
         try:
             self.accepted.append(conversion.accepted_records(checked), batch_id)
             self.rejected.append(conversion.rejected_records(checked), batch_id)

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.sources.tables import read_tables
-from airloom.streaming.conversion import ObservationConversion, stream_observation_cells
+from airloom.streaming.conversion import ObservationConversion, stream_csv_files
 from airloom.streaming.feed import stream_feed
 from airloom.streaming.health import StationSilences, StationStatus
 from airloom.streaming.labelling import LiveLabels
@@ -18,7 +18,7 @@ StreamName = Literal[
 
 # Each job with its source and the tables of the data folder that it needs.
 STREAMS = {
-    "convert": (ObservationConversion, stream_observation_cells, ()),
+    "convert": (ObservationConversion, stream_csv_files, ()),
     "readings": (CurrentReadings, stream_feed, ()),
     "labels": (LiveLabels, stream_feed, ("observations", "stations", "holidays")),
     "co": (RollingCo, stream_feed, ()),
@@ -38,15 +38,17 @@ def run_stream(
     data_dir: str | None = None,
     interval: str | None = None,
     max_files: int = 1000,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Start or resume a streaming job on the files in ``inbox``, with its tables in ``folder``.
 
     It runs every ``interval``, such as ``"5 minutes"``, or else until no new file is left, and
-    takes at most ``max_files`` at a time.
+    takes at most ``max_files`` at a time. ``delimiter`` is that of the files to convert.
     """
     job_type, source, tables = STREAMS[name]
     if tables and data_dir is None:
         raise ValueError(f"the stream {name} needs a data folder with {', '.join(tables)}")
-    job = job_type(spark, folder, *read_tables(spark, data_dir, *tables))
+    settings = {"delimiter": delimiter} if job_type is ObservationConversion else {}
+    job = job_type(spark, folder, *read_tables(spark, data_dir, *tables), **settings)
     job.start(source(spark, inbox, max_files=max_files), interval).awaitTermination()
     return job.result()

@@ -16,7 +16,6 @@ from airloom.sources.csv import (
     scan_station_list,
     write_csv,
 )
-from airloom.sources.large_csv import WHOLE_FILE_SETTING
 from airloom.sources.snapshots import SnapshotTable
 from airloom.sources.tables import scan_parquet
 from tests.awkward import TEXTS
@@ -87,18 +86,18 @@ def test_parquet_from_other_writers_is_cast(spark, tmp_path):
 )
 def test_a_large_csv_file_is_read_in_many_tasks(spark, configure, tmp_path, remarks):
     random = Random(5)
-    header = ["record_no", "remark", *schema.OBSERVATIONS.names, "note"]
+    header = ["record_no", *schema.OBSERVATIONS.names]
     records = [
-        [str(number), random.choice(remarks), *["1"] * 18, random.choice(remarks[:3])]
+        [str(number), random.choice(remarks), *["1"] * 16, random.choice(remarks[:3])]
         for number in range(160)
     ]
     for name, part in (("a.csv", records[:100]), ("b.csv", records[100:])):
         with open(tmp_path / name, "w", newline="") as file:
             csv.writer(file).writerows([header, *part])
-    configure({WHOLE_FILE_SETTING: "2000", "spark.sql.files.maxPartitionBytes": "2000"})
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.maxPartitionNum": "8"})
 
     cells = scan_observation_cells(spark, str(tmp_path))
-    found = cells.withColumn("task", F.spark_partition_id()).collect()
+    found = cells.select(*header, MALFORMED, F.spark_partition_id().alias("task")).collect()
     assert sorted(list(row[:-2]) for row in found) == sorted(records)
     assert {row[MALFORMED] for row in found} == {None}
     assert len({row.task for row in found}) > 2

@@ -185,3 +185,18 @@ def test_upserts_insert_replace_and_quarantine(spark, tmp_path):
     reasons = Counter(row.reason for row in spark.read.parquet(rejected).collect())
     assert reasons == {"repeated": 2, "no_stationid": 1}
     assert stations.scan_stations(spark, dimension).columns == schema.STATIONS.names
+
+
+def test_every_file_is_ingested_or_quarantined(spark, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    for name in ("_a.csv", ".b.csv", "c.gz", "d 100%+.csv", "_e=1.csv", "f._COPYING_"):
+        (tmp_path / "uploads" / name).write_text("stationid,geolocation\n1,2\n")
+    (tmp_path / "uploads" / "empty.csv").touch()
+    paths = [f"{tmp_path}/{name}" for name in ("uploads", "table", "rejected")]
+    stations.ingest_station_files(spark, *paths)
+    ingested = sorted(row.file_name for row in spark.read.parquet(paths[1]).collect())
+    assert ingested == ["_e=1.csv", "c.gz", "d 100%+.csv"]
+    assert dict(spark.read.parquet(paths[2]).select("file_name", "reason").collect()) == {
+        **dict.fromkeys(("_a.csv", ".b.csv", "f._COPYING_"), "hidden_name"),
+        "empty.csv": "empty",
+    }
