@@ -52,6 +52,7 @@ COMMANDS: dict[str, Callable] = {
     "features": features.build_featured_table,
     "export": features.export_feature_table,
     "preview": features.preview_feature_table,
+    "graph": features.build_feature_graph,
     "backfill": features.backfill_featured_year,
     "refresh": features.refresh_featured_table,
     "create-archive": observations.create_archive,

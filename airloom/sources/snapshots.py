@@ -6,7 +6,8 @@ publishes a short list of the folders that make up the table. A job that stops b
 step leaves the earlier table as it was.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain
 from typing import Literal
 from uuid import uuid4
 
@@ -24,6 +25,12 @@ Period = Literal["year", "month", "day"]
 # The partition of rows without a time. It sorts after every dated partition.
 UNDATED = "undated"
 
+# How many parts, by station, each period of the archive and of the featured table is stored in.
+STATION_BUCKETS = 8
+
+# A partition's appended folders are merged once there are this many of about the same size.
+FOLDERS_PER_MERGE = 16
+
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
@@ -42,9 +49,10 @@ def is_snapshot_table(spark: SparkSession, path: str) -> bool:
 class SnapshotTable:
     """A table with one writer, optionally partitioned by the calendar period of one column.
 
-    ``partition_by`` is that column and period, such as ``("obsdate", "month")``. It applies when
-    the table is first written; an existing table keeps its own. Updates rewrite only the
-    partitions they touch, and no file is ever removed: see :meth:`superseded_folders`.
+    ``partition_by`` is that column and period, such as ``("obsdate", "month")``. With several
+    ``buckets``, each period is divided further by a hash of ``stationid``, as in ``2024-02.7``.
+    Both apply when the table is first written; an existing table keeps its own. Updates rewrite
+    only the partitions they touch, and no file is ever removed: see :meth:`superseded_folders`.
     """
 
     def __init__(
@@ -53,14 +61,16 @@ class SnapshotTable:
         path: str,
         declared: StructType,
         partition_by: tuple[str, Period] | None = None,
+        buckets: int = 1,
     ):
-        if not files.holds_only(spark, path, "data", "snapshots"):
+        if not files.holds_only(spark, path, "data", "snapshots", "_reports"):
             raise ValueError(f"{path} holds other files; a snapshot table needs its own folder")
         self.spark = spark
         self.path = path
         self.schema = declared
         self._journal = files.Journal(spark, f"{path}/snapshots")
         self._partition_by = self._journal.latest().get("partition_by", partition_by)
+        self._buckets = self._journal.latest().get("buckets", 1) if self.exists() else buckets
 
     def exists(self) -> bool:
         """Whether the table has been written at all, be it without rows."""
@@ -74,9 +84,20 @@ class SnapshotTable:
         """The partitions in which ``rows`` belong. The calendar bounds their number."""
         if self._partition_by is None:
             return [_WHOLE_TABLE]
-        names = rows.select(period_of(*self._partition_by)).distinct()
+        names = rows.select(self._partition()).distinct()
         return sorted(name for (name,) in names.collect())
 
+    def partitions_of_period(self, period: str) -> list[str]:
+        """The stored partitions of one period, such as ``2024``."""
+        if self._partition_by is None:
+            raise ValueError(f"{self.path} is not stored by period")
+        return [name for name in self.partitions() if name.partition(".")[0] == period]
+
+    def partitions_of_stations(self, rows: DataFrame) -> list[str]:
+        """The stored partitions, of any period, that can hold the stations of ``rows``."""
+        found = {suffix for (suffix,) in rows.select(self._bucket()).distinct().collect()}
+        return [name for name in self.partitions() if (name.partition(".")[2] or None) in found]
+
     def partitions_since(self, rows: DataFrame, time: Column) -> list[str]:
         """The stored partitions from that of the earliest ``time`` in ``rows`` on, undated too."""
         _, period = self._partition_by
@@ -90,17 +111,34 @@ class SnapshotTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Later updates do not affect the result."""
-        paths = [
-            f"{self.path}/{folder}"
+        return self._read_folders(
+            folder
             for name, folders in self._folders().items()
             if partitions is None or name in partitions
             for folder in folders
-        ]
-        return read_folders(self.spark, paths, self.schema, recursiveFileLookup=True)
+        )
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Add rows without rewriting any, unless their micro-batch is in; return their number."""
+        return 0 if self.has_batch(batch_id) else self.replace(rows, (), batch_id)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting any; return their number."""
-        return self.replace(rows, partitions=())
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> int:
+        """Rewrite folders that have piled up as ``combine`` of their rows; return the rows written.
+
+        Only folders that were merged equally often are merged with each other, so that a row is
+        rewritten a logarithmic number of times however many small appends follow it.
+        """
+        count = 0
+        for level in range(max(map(_level, chain(*self._folders().values())), default=0) + 1):
+            due, kept = [], self._folders()
+            for name, folders in kept.items():
+                peers = [folder for folder in folders if _level(folder) == level]
+                if len(peers) >= FOLDERS_PER_MERGE:
+                    due += peers
+                    kept[name] = [folder for folder in folders if folder not in peers]
+            if due:
+                count += self._publish(combine(self._read_folders(due)), kept, level=level + 1)
+        return count
 
     def replace(
         self,
@@ -114,14 +152,7 @@ class SnapshotTable:
             for name, kept in self._folders().items()
             if partitions is not None and name not in partitions
         }
-        count, written = self._write(conform(rows, self.schema))
-        for name, folder in written.items():
-            folders.setdefault(name, []).append(folder)
-        snapshot = {**self._journal.latest(), "partition_by": self._partition_by}
-        if batch_id is not None:
-            snapshot["batch_id"] = batch_id
-        self._journal.add({**snapshot, "folders": folders})
-        return count
+        return self._publish(rows, folders, batch_id)
 
     def merge(
         self,
@@ -147,14 +178,38 @@ class SnapshotTable:
     def _folders(self) -> dict[str, list[str]]:
         return self._journal.latest().get("folders", {})
 
-    def _write(self, rows: DataFrame) -> tuple[int, dict[str, str]]:
-        folder = f"data/{uuid4().hex}"
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return read_folders(self.spark, paths, self.schema, recursiveFileLookup=True)
+
+    def _bucket(self) -> Column:
+        number = F.pmod(F.xxhash64("stationid"), self._buckets)
+        return (number if self._buckets > 1 else F.lit(None)).cast("string")
+
+    def _partition(self) -> Column:
+        return F.concat_ws(".", period_of(*self._partition_by), self._bucket())
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        kept: dict[str, list[str]],
+        batch_id: int | None = None,
+        level: int = 0,
+    ) -> int:
+        count, written = self._write(conform(rows, self.schema), f"data/{level}-{uuid4().hex}")
+        for name, folder in written.items():
+            kept.setdefault(name, []).append(folder)
+        layout = {"partition_by": self._partition_by, "buckets": self._buckets, "folders": kept}
+        batch = {} if batch_id is None else {"batch_id": batch_id}
+        self._journal.add(self._journal.latest() | layout | batch)
+        return count
+
+    def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, str]]:
         target = f"{self.path}/{folder}"
         if self._partition_by is None:
             return write_parquet(rows, target), {_WHOLE_TABLE: folder}
-        time, period = self._partition_by
-        placed = rows.withColumn(_PARTITION, period_of(time, period))
-        if period != "year":
+        placed = rows.withColumn(_PARTITION, self._partition())
+        if self._partition_by[1] != "year" or self._buckets > 1:
             # With many partitions, every task would leave a tiny file in each. Rebalancing gives
             # a small partition one file and still spreads a large one over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
@@ -165,3 +220,8 @@ class SnapshotTable:
             for name in files.list_names(self.spark, target)
             if name.startswith(prefix)
         }
+
+
+def _level(folder: str) -> int:
+    """How often the rows of a data folder have been merged."""
+    return int(folder.split("/")[1].rpartition("-")[0] or 0)
