@@ -1,4 +1,9 @@
-"""Current readings and their means, in which a correction replaces the earlier values."""
+"""Current readings and their means, in which a correction replaces the earlier values.
+
+Corrections reach years back, so rewriting what they touch would rewrite nearly everything. A
+micro-batch therefore only appends, the latest row of a key wins on reading, and the appended
+folders are merged as they pile up.
+"""
 
 from collections.abc import Sequence
 
@@ -40,14 +45,15 @@ class CurrentReadings(FeedJob):
         self.table = SnapshotTable(spark, f"{folder}/readings", self.TABLE, ("obsdate", period))
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new.withColumn("versions", F.lit(1)))
-            return latest_messages(both, schema.MEASURES, F.sum("versions").alias("versions"))
-
-        self.table.merge(messages, combine, batch_id)
+        self.table.append(self._current(messages.withColumn("versions", F.lit(1))), batch_id)
+        self.table.compact(self._current)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._current(self.table.read()).select(*self.TABLE.names)
+
+    @staticmethod
+    def _current(rows: DataFrame) -> DataFrame:
+        return latest_messages(rows, schema.MEASURES, F.sum("versions").alias("versions"))
 
 
 class DailyMeans(FeedJob):
@@ -57,6 +63,7 @@ class DailyMeans(FeedJob):
     """
 
     MEASURES = tuple(DAILY_BOUNDS)
+    DAY = ["stationid", "date"]
     HOURS = schema.table(**_message_columns(MEASURES))
     DAYS = schema.table(
         stationid=schema.TEXT,
@@ -70,21 +77,33 @@ class DailyMeans(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, period: Period = "month"):
         super().__init__(spark, folder)
         self.hours = SnapshotTable(spark, f"{folder}/readings", self.HOURS, ("obsdate", period))
-        self.days = SnapshotTable(spark, f"{folder}/station_days", self.DAYS, ("date", period))
+        revisions = schema.table(**schema.columns_of(self.DAYS), batch=schema.LONG)
+        self.days = SnapshotTable(spark, f"{folder}/station_days", revisions, ("date", period))
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        touched = self.hours.merge(
-            messages, lambda stored, new: _latest_of_both(stored, new, self.MEASURES), batch_id
-        )
+        self.hours.append(self._current_hours(messages), batch_id)
+        date = day_of("obsdate").alias("date")
+        stored = self.hours.read(self.hours.partitions_of(messages)).withColumn("date", date)
+        touched = stored.join(messages.select("stationid", date).distinct(), self.DAY, "semi")
         days = (
-            self.hours.read(touched)
-            .groupBy("stationid", day_of("obsdate").alias("date"))
+            self._current_hours(touched)
+            .groupBy("stationid", date)
             .agg(F.count("*").alias("readings"), *finite_means(self.MEASURES, "_daily_mean"))
+            .withColumns({**daily_label_columns(), "batch": F.lit(batch_id)})
         )
-        self.days.replace(days.withColumns(daily_label_columns()), touched)
+        self.days.append(days, batch_id)
+        self.hours.compact(self._current_hours)
+        self.days.compact(self._current_days)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self._current_days(self.days.read()).drop("batch")
+
+    def _current_hours(self, rows: DataFrame) -> DataFrame:
+        return latest_messages(rows, self.MEASURES)
+
+    def _current_days(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.columns), "batch").alias("latest")
+        return rows.groupBy(*self.DAY).agg(latest).select("latest.*")
 
 
 class RollingCo(FeedJob):

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from airloom import schema
 from airloom.definitions import definition
+from airloom.sources import snapshots
 from airloom.sources.csv import write_csv
 from airloom.sources.tables import read_table, read_tables
-from airloom.streaming.conversion import ObservationConversion, stream_observation_cells
+from airloom.streaming.conversion import ObservationConversion, stream_csv_files
 from airloom.streaming.feed import stream_feed
 from airloom.streaming.health import StationSilences
 from airloom.streaming.labelling import LiveLabels
 from airloom.streaming.launch import STREAMS
 from airloom.streaming.monitoring import OxidantAlerts
-from airloom.streaming.readings import RollingCo
+from airloom.streaming.readings import CurrentReadings, DailyMeans, RollingCo
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, at, frame, readings, run_sql
 
@@ -91,7 +92,7 @@ def test_feed_job_survives_disorder_and_a_crash(finished_jobs, awkward_dir, case
 def test_each_csv_record_lands_exactly_once(spark, awkward_dir, tmp_path):
     cells = read_table(spark, awkward_dir, "observation_csv")
     write_csv(cells.where(F.col("record_no") < 90), f"{tmp_path}/inbox/first")
-    stream = stream_observation_cells(spark, f"{tmp_path}/inbox/*")
+    stream = stream_csv_files(spark, f"{tmp_path}/inbox/*")
     crash_before_commit(ObservationConversion(spark, f"{tmp_path}/job"), stream)
     write_csv(cells.where(F.col("record_no") >= 90).repartition(2), f"{tmp_path}/inbox/second")
     job = ObservationConversion(spark, f"{tmp_path}/job")
@@ -102,14 +103,38 @@ def test_each_csv_record_lands_exactly_once(spark, awkward_dir, tmp_path):
     assert_same_rows(landed, cells.select("record_no"))
 
 
-def test_a_file_with_another_header_stops_the_conversion(spark, tmp_path):
-    header = ",".join(reversed(schema.OBSERVATION_CELLS.names))
-    (tmp_path / "swapped.csv").write_text(header + "\n1\n")
-    stream = stream_observation_cells(spark, f"{tmp_path}/*.csv")
+def test_a_file_that_lacks_a_column_stops_the_conversion(spark, tmp_path):
+    (tmp_path / "short.csv").write_text(",".join(schema.OBSERVATIONS.names[1:]) + "\n1\n")
+    stream = stream_csv_files(spark, f"{tmp_path}/*.csv")
     with pytest.raises(StreamingQueryException, match="header"):
         ObservationConversion(spark, f"{tmp_path}/job").start(stream).awaitTermination()
 
 
+@pytest.mark.parametrize("job_type", [CurrentReadings, DailyMeans])
+def test_the_rows_written_follow_the_batch_and_not_the_table(spark, tmp_path, job_type):
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("*/data/**/*.parquet"))
+
+    job, now = job_type(spark, str(tmp_path)), at(9000)
+    send(job, 0, *({"obsdate": at(hour), "received_at": now, "pm25": 1} for hour in range(3000)))
+    before = rows_on_disk()
+    corrections = [{"obsdate": at(24 * day), "received_at": now, "pm25": 25} for day in (1, 40, 90)]
+    send(job, 50, *corrections)
+    assert rows_on_disk() - before <= 2 * len(corrections)
+    changed = "versions = 2 AND pm25 = 25" if job_type is CurrentReadings else "pm25_daily_mean = 2"
+    assert job.result().where(changed).count() == len(corrections)
+
+
+def test_appended_folders_are_merged_without_changing_the_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_MERGE", 2)
+    job, stored = CurrentReadings(spark, str(tmp_path)), []
+    for batch_id in range(4):
+        (row,) = send(job, batch_id, {"obsdate": at(0), "so2": batch_id})
+        assert row[4:6] == (batch_id + 1, batch_id)
+        stored.append(job.table.read().count())
+    assert stored == [1, 1, 2, 1]
+
+
 def test_late_and_unkeyed_messages_are_set_aside(spark, tmp_path):
     job = RollingCo(spark, str(tmp_path))
     late, unkeyed = {"obsdate": at(0), "received_at": at(24.1)}, {"received_at": at(0)}
