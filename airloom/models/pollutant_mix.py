@@ -23,7 +23,7 @@ LOADINGS = schema.table(
 
 # NOx and THC are sums of other pollutants and would count twice.
 SPECIES = tuple(name for name in schema.POLLUTANTS if name not in ("nox", "thc"))
-# Each source starts out as its tracer alone and keeps its name as its profile is learned.
+# Each source alone emits its tracer. How much of the other pollutants comes with it is learned.
 TRACERS = {
     "traffic": "no",
     "industry": "so2",
@@ -76,13 +76,12 @@ def source_profiles(readings: DataFrame) -> DataFrame:
     """
     means = readings.agg(*(F.avg(_concentration(name)) for name in SPECIES)).first()
     scales = {name: mean or 1.0 for name, mean in zip(SPECIES, means)}
-    start = np.array([[float(name == tracer) for name in SPECIES] for tracer in TRACERS.values()])
-    profiles = fit_profiles(materialize(readings.select(*_relative(scales))), start)
+    profiles = fit_profiles(materialize(readings.select(*_relative(scales))), [*TRACERS.values()])
     rows = [
-        (source, name, scales[name], amount / sum(profile))
+        (source, name, scales[name], share)
         for source, profile in zip(TRACERS, profiles.tolist())
         if any(profile)
-        for name, amount in zip(SPECIES, profile)
+        for name, share in zip(SPECIES, profile)
     ]
     return local_table(readings.sparkSession, rows, SOURCE_PROFILES)
 

@@ -76,7 +76,8 @@ def weather_normalised_trends(readings: DataFrame, holidays: DataFrame) -> DataF
     """Each station's monthly NO2 and PM2.5 with and without the effect of the weather.
 
     ``trend_per_year`` is the robust trend of the station's whole normalised series, which is the
-    change due to emissions. It is null for a station with too few months.
+    change due to emissions. It compares equal calendar months only, so the seasons do not count,
+    and is null for a station with too few months or no month in two years.
     """
     series = ["stationid", "pollutant"]
     months = materialize(
@@ -90,7 +91,7 @@ def weather_normalised_trends(readings: DataFrame, holidays: DataFrame) -> DataF
         .withColumn("weather_effect", F.col("observed_mean") - F.col("normalised_mean"))
     )
     normalised = months.withColumnsRenamed({"month_start": "month", "normalised_mean": "value"})
-    trends = theil_sen_trends(normalised, series)
+    trends = theil_sen_trends(normalised, series, seasonal=True)
     return months.join(
         trends.select(*series, F.col("slope_per_year").alias("trend_per_year")), series, "left"
     )

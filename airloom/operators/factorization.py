@@ -4,6 +4,9 @@ Every row is modelled as a non-negative mix of shared profiles. Mixes and profil
 turn by weighted least squares (Paatero and Tapper, "Positive matrix factorization", 1994). A row's
 mix depends on that row alone, and the profiles on a few sums over all rows. So a pass is one scan
 that shuffles nothing but those sums, and the mixes are never stored.
+
+Many sets of profiles fit equally well, and a free fit drifts among them without end. Each factor
+therefore has a tracer column, which it alone accounts for and which fixes its scale.
 """
 
 import logging
@@ -26,25 +29,32 @@ _ERROR_FLOOR = 0.2
 _ERROR_SHARE = 0.1
 # Keeps a factor at zero when the row has no value that speaks for it.
 _RIDGE = 1e-2
-_SWEEPS = 25
+_BOLD_PIVOTS = 3
+_SLOWEST_RATE = 0.99
 
 
 def fit_profiles(
-    rows: DataFrame, start: np.ndarray, tolerance: float = 0.02, max_passes: int = 30
+    rows: DataFrame, tracers: Sequence[str], tolerance: float = 0.003, max_passes: int = 300
 ) -> np.ndarray:
-    """Refine profiles (factors by columns) until a pass gains less than ``tolerance`` of the loss.
+    """The profiles (factors by columns), each adding up to 1, or all zero if it is never seen.
 
     ``rows`` holds only the non-negative columns, null where missing, and is scanned in every pass.
+    The fit ends when all further passes together would move no share by more than about
+    ``tolerance``, going by how fast the changes shrink. It raises at ``max_passes``.
     """
-    profiles, loss = start, np.inf
+    pinned = np.array([[float(name == tracer) for name in rows.columns] for tracer in tracers])
+    profiles, shares, last_change = pinned, pinned, 0.0
     for number in range(1, max_passes + 1):
-        gram, moment, new_loss = _profile_equations(rows, profiles)
-        profiles = _non_negative_solve(gram, moment, profiles)
-        log.info("factorisation pass %d: loss %.6g", number, new_loss)
-        if new_loss >= loss * (1 - tolerance):
-            break
-        loss = new_loss
-    return profiles
+        gram, moment, loss = _profile_equations(rows, profiles)
+        profiles = np.where(pinned.any(axis=0), pinned, _non_negative_solve(gram, moment))
+        earlier, shares = shares, profiles / profiles.sum(axis=1, keepdims=True)
+        change = np.abs(shares - earlier).max()
+        log.info("factorisation pass %d: loss %.6g, change %.2g", number, loss, change)
+        rate = min(change / last_change, _SLOWEST_RATE) if number > 2 else _SLOWEST_RATE
+        if change / (1 - rate) <= tolerance:
+            return shares * moment.any(axis=1, keepdims=True)
+        last_change = change
+    raise RuntimeError(f"the profiles did not settle in {max_passes} passes")
 
 
 def mix_of(columns: Sequence[Column], profiles: np.ndarray, factors: Sequence[str]) -> Column:
@@ -96,14 +106,28 @@ def _values_and_weights(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _mixes(values: np.ndarray, weights: np.ndarray, profiles: np.ndarray) -> np.ndarray:
     gram = (profiles[:, None] * profiles[None]) @ weights
     moment = profiles @ (weights * values)
-    return _non_negative_solve(gram, moment, np.zeros_like(moment))
+    return _non_negative_solve(gram, moment)
+
 
+def _non_negative_solve(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
+    """The exact solutions of many small problems at once; the last axis numbers the problems.
 
-def _non_negative_solve(gram: np.ndarray, moment: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Coordinate descent on many small problems at once; the last axis numbers the problems."""
-    solution = start.copy()
-    for _ in range(_SWEEPS):
-        for index, row in enumerate(gram):
-            others = np.einsum("kn,kn->n", row, solution) - row[index] * solution[index]
-            solution[index] = np.maximum((moment[index] - others) / (row[index] + _RIDGE), 0)
-    return solution
+    Unknowns on the wrong side of zero change between free and fixed, at first all together. After
+    that only the first does, which cannot repeat a choice of free unknowns (Murty, 1974).
+    """
+    identity, solution = np.eye(len(moment)), np.zeros(moment.T.shape)
+    matrices, targets = np.moveaxis(gram, -1, 0) + _RIDGE * identity, moment.T
+    unsolved, is_free = np.arange(len(targets)), targets > 0
+    for pivot in range(_BOLD_PIVOTS + 2 ** len(identity)):
+        reduced = np.where(is_free[:, :, None] & is_free[:, None], matrices, identity)
+        values = np.linalg.solve(reduced, (targets * is_free)[..., None])
+        slopes = (matrices @ values)[..., 0] - targets
+        solution[unsolved] = values[..., 0]
+        is_wrong = np.where(is_free, values[..., 0], slopes) < -1e-9
+        is_free ^= is_wrong & ((is_wrong.cumsum(axis=1) == 1) | (pivot < _BOLD_PIVOTS))
+        goes_on = is_wrong.any(axis=1)
+        if not goes_on.any():
+            break
+        unsolved, is_free = unsolved[goes_on], is_free[goes_on]
+        matrices, targets = matrices[goes_on], targets[goes_on]
+    return np.maximum(solution, 0).T

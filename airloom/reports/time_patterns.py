@@ -69,24 +69,28 @@ def calendar_effects(readings: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def theil_sen_trends(monthly: DataFrame, keys: list[str]) -> DataFrame:
+def theil_sen_trends(monthly: DataFrame, keys: list[str], seasonal: bool = False) -> DataFrame:
     """Per series of ``month`` (a date) and ``value``: ``months``, the median slope and Kendall's S.
 
-    The slope is the median over every two months. A series has twelve values a year at most, so
-    it fits in one row and the slopes never leave that row.
+    The slope is the median over every two months. If ``seasonal``, only equal calendar months are
+    compared, so that a yearly cycle is no trend, and the slope is null without any. A series has
+    twelve values a year at most, so it fits in one row and the slopes never leave that row.
     """
     number = F.year("month") * _MONTHS_PER_YEAR + F.month("month")
-    series = F.col("series")
+    series, cycle = F.col("series"), _MONTHS_PER_YEAR if seasonal else 1
 
     def slopes_to(later: Column, position: Column) -> Column:
         def slope(earlier: Column) -> Column:
             change = snap_to_zero(later["value"] - earlier["value"], 1e-12)
             return change * _MONTHS_PER_YEAR / (later["number"] - earlier["number"])
 
-        return F.transform(F.slice(series, 1, position), slope)
+        def is_comparable(earlier: Column) -> Column:
+            return (later["number"] - earlier["number"]) % cycle == 0
+
+        return F.transform(F.filter(F.slice(series, 1, position), is_comparable), slope)
 
     slopes, count = F.col("slopes"), F.array_size("slopes")
-    middle = slopes[F.shiftright(count - 1, 1)] + slopes[F.shiftright(count, 1)]
+    middle = F.get(slopes, F.shiftright(count - 1, 1)) + F.get(slopes, F.shiftright(count, 1))
     signs = F.aggregate(slopes, F.lit(0.0), lambda total, each: total + F.signum(each))
     return (
         monthly.groupBy(*keys)

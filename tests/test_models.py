@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airloom import schema
 from airloom.models import forecasts, imputation, pollutant_mix, queries, weather_effects
 from airloom.models.station_types import station_profile_clusters
+from airloom.operators.factorization import fit_profiles
 from airloom.sources.tables import read_table
 from tests.support import NAN, assert_same_rows, at, finite_readings, frame, prefectures, readings
 
@@ -218,6 +219,29 @@ def test_normalising_uncovers_a_trend_that_the_weather_hides(spark):
     assert series["no weather"].normalised_mean.item() == pytest.approx(7)
 
 
+def test_a_season_is_no_trend(spark):
+    rows = [
+        {"stationid": str(months), "obsdate": day, "pm25": 20 + 10 * np.cos(day.dayofyear / 58.13)}
+        for months in (6, 18, 48)
+        for day in pd.date_range("2021-01-01", periods=30 * months)
+    ]
+    holidays = frame(spark, schema.HOLIDAYS, [])
+    found = weather_effects.weather_normalised_trends(readings(spark, rows), holidays)
+    flat = pytest.approx(0, abs=0.05)
+    trends = dict(found.select("stationid", "trend_per_year").collect())
+    assert trends == {"6": None, "18": flat, "48": flat}
+
+
+def test_further_passes_do_not_move_the_profiles(spark, small_dir):
+    values = finite_readings(small_dir)[list(pollutant_mix.SPECIES)].clip(lower=0)
+    rows = spark.createDataFrame(values / values.mean()).coalesce(1)
+    tracers = list(pollutant_mix.TRACERS.values())
+    settled = fit_profiles(rows, tracers, tolerance=1e-5)
+    assert fit_profiles(rows, tracers) == pytest.approx(settled, abs=0.005)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_profiles(rows, tracers, max_passes=2)
+
+
 def test_apportionment_recovers_planted_sources(spark):
     random = np.random.default_rng(3)
     emits = {
