@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.operators.joins import salted_left_join
+from airloom.operators.joins import Lookup, salted_left_join
 from airloom.plans.readings import daily_means
 from airloom.plans.stations import station_prefectures
 from airloom.sources.scratch import materialize, materialize_measured
@@ -34,51 +34,48 @@ def station_bias_estimates(
 ) -> DataFrame:
     """Each station's number of ``days`` and its ``bias``, within ``tolerance`` of the optimum."""
     prefectures = station_prefectures(stations).where(F.isnotnull("prefecture_en"))
-    days = daily_means(readings, "pm25").join(prefectures, "stationid")
+    days = materialize(daily_means(readings, "pm25").join(prefectures, "stationid"))
     state = materialize(_excess_over_day(days, "pm25")).select(
         *_STATION,
-        "dates",
+        "days",
         F.lit(0.0).alias("bias"),
         F.col("excess").alias("residual"),
         _scaled(F.col("excess")).alias("direction"),
     )
 
     for iteration in range(MAX_ITERATIONS):
-        state, measured = materialize_measured(_with_image(state), error=F.max(F.abs("residual")))
+        largest = F.max(F.abs("residual"))
+        state, measured = materialize_measured(_with_image(state, days), error=largest)
         error = measured["error"] or 0.0
         log.info("bias iteration %d: error at most %.3g", iteration, error)
         if error <= tolerance:
-            days_reported = F.size("dates").cast("long").alias("days")
-            return state.select("stationid", "prefecture_en", days_reported, "bias")
+            return state.select("stationid", "prefecture_en", "days", "bias")
         state = _step(state)
     raise RuntimeError(f"the biases did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _excess_over_day(days: DataFrame, value: str, *carried: str) -> DataFrame:
-    """Per station, its ``dates`` and the summed ``excess`` of a value over the prefecture's."""
+def _excess_over_day(days: DataFrame, value: str) -> DataFrame:
+    """Per station, its number of ``days`` and the summed ``excess`` of a value over the day's."""
     day = ["prefecture_en", "date"]
-    levels = days.groupBy(*day).agg(F.avg(value).alias("level"))
-    return (
-        days.join(levels, day)
-        .groupBy(*_STATION)
-        .agg(
-            F.collect_list("date").alias("dates"),
-            F.sum(F.col(value) - F.col("level")).alias("excess"),
-            *(F.first(name).alias(name) for name in carried),
-        )
-    )
+    levels = Lookup(days.groupBy(*day).agg(F.avg(value).alias("level")), day)
+    excess = F.sum(F.col(value) - F.col("level")).alias("excess")
+    return levels.attach(days).groupBy(*_STATION).agg(F.count("*").alias("days"), excess)
+
 
+def _with_image(state: DataFrame, days: DataFrame) -> DataFrame:
+    """Add ``image``, which is ``I + L`` applied to the search direction.
 
-def _with_image(state: DataFrame) -> DataFrame:
-    """Add ``image``, which is ``I + L`` applied to the search direction."""
-    days = state.withColumn("date", F.explode("dates"))
-    summed = _excess_over_day(days, "direction", "bias", "residual", "direction")
-    return summed.withColumn("image", F.col("direction") + F.col("excess")).drop("excess")
+    The station-days stay as they were saved. Only a row per station is ever written again.
+    """
+    saved = Lookup(state, _STATION)
+    summed = _excess_over_day(saved.attach(days.select(*_STATION, "date")), "direction")
+    image = F.col("direction") + F.col("excess")
+    return saved.rows.join(summed.drop("days"), _STATION).withColumn("image", image).drop("excess")
 
 
 def _scaled(value: Column) -> Column:
     """Precondition by the number of days, which evens out long and short histories."""
-    return value / (F.size("dates") + 1)
+    return value / (F.col("days") + 1)
 
 
 def _step(state: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def _step(state: DataFrame) -> DataFrame:
     next_residual = residual - F.col("length") * image
     return salted_left_join(state, steps, ["prefecture_en"]).select(
         *_STATION,
-        "dates",
+        "days",
         (F.col("bias") + F.col("length") * direction).alias("bias"),
         next_residual.alias("residual"),
         (_scaled(next_residual) + F.col("momentum") * direction).alias("direction"),

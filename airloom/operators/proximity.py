@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.coordinates import arc_of_chord, cartesian, length, on_globe
+from airloom.operators.joins import Lookup
 from airloom.sources.scratch import materialize_measured
 
 # Cubes are subdivided until none holds more than this many distinct target positions.
@@ -34,15 +35,26 @@ def pairs_within(
     """Every pair of rows that agree in ``on`` and lie at most ``max_m`` apart, with ``distance_m``.
 
     The positions themselves are dropped. Use this only where the pairs are the wanted result.
+    The right rows of a crowded cube are dealt into blocks, each of which is paired on its own.
     """
+    cell = [*on, "_cube"]
     points = _probes(_placed(left, _POINT).drop("lat", "lon"), max_m)
     targets = _placed(right, _TARGET).drop("lat", "lon")
     targets = targets.withColumn("_cube", _cube(_top_edge(max_m)))
+    sizes = targets.groupBy(*cell).agg(F.ceil(F.count("*") / TARGETS_PER_CUBE).alias("_blocks"))
+    blocks = Lookup(sizes, cell)
+    # A cube without targets has no blocks, so the copies of points for it are never shuffled.
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    own_block = F.pmod(F.xxhash64(*targets.columns), F.col("_blocks"))
+    points, targets = (
+        blocks.attach(rows).withColumn("_block", block).drop("_blocks")
+        for rows, block in ((points, every_block), (targets, own_block))
+    )
     return (
-        points.join(targets, [*on, "_cube"])
+        points.join(targets, [*cell, "_block"])
         .withColumn("distance_m", arc_of_chord(_chord()))
         .where(F.col("distance_m") <= max_m)
-        .drop("_cube", *_POINT, *_TARGET)
+        .drop("_cube", "_block", *_POINT, *_TARGET)
     )
 
 

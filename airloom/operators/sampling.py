@@ -5,31 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airloom.operators.joins import Lookup
+
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Up to ``size`` rows of each group, drawn without replacement and numbered by ``draw_no``.
 
     Every row waits for a random time that follows from its content and ``seed``, and the first to
     arrive are drawn. So the sample does not depend on the order or partitioning of the input.
-    Spark ranks each task's rows before it shuffles the leaders, and no task sees a whole group.
+    Only keys and a hash of the content are ranked, and no task sees a whole group. The whole rows
+    of the winners are fetched afterwards.
     """
     if size < 1:
         raise ValueError(f"a sample holds at least one row, not {size}")
     # Hashing skips nulls, so their places are hashed too.
     content = F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
+    hashed, identity = rows.withColumn("_content", content), [*keys, "_content"]
     candidates = (
-        rows.groupBy(*rows.columns)
+        hashed.groupBy(*identity)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", content)
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
     )
     queue = Window.partitionBy(*keys).orderBy("_arrival", "_content", "_copy")
-    return (
+    draws = (
         candidates.withColumn("_arrival", _arrival_time())
         .withColumn("draw_no", F.row_number().over(queue))
         .where(F.col("draw_no") <= size)
-        .select(*rows.columns, "draw_no")
+        .groupBy(*identity)
+        .agg(F.sort_array(F.collect_list("draw_no")).alias("_draws"))
     )
+    winners = Lookup(draws, identity, null_safe=True).attach(hashed).where(F.isnotnull("_draws"))
+    return winners.distinct().select(*rows.columns, F.explode("_draws").alias("draw_no"))
 
 
 def _arrival_time() -> Column:

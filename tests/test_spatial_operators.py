@@ -76,7 +76,9 @@ def test_a_tie_within_a_millimetre_goes_to_the_lowest_target(spark):
     assert nearest(point, targets, "target", 15_000, targets_per_cube=1).first().target == 0
 
 
-def test_pairs_within_finds_each_pair_once(spark):
+@pytest.mark.parametrize("block_size", [2, 256])
+def test_pairs_within_finds_each_pair_once(spark, monkeypatch, block_size):
+    monkeypatch.setattr("airloom.operators.proximity.TARGETS_PER_CUBE", block_size)
     left, right = scatter(1, 25), scatter(2, 25)
     expected = [
         (i, j)
