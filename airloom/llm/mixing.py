@@ -1,16 +1,17 @@
 """Mixing a corpus to target weights when documents belong to domains only in part.
 
 A document of t tokens that is drawn at rate r adds r * t * p tokens in expectation to a domain in
-which its posterior is p. The rates are fitted by least squares between those totals and the targets,
-with accelerated projected gradient steps (Beck and Teboulle, 2009). Each step is one aggregate over
-the table of rates, and only a total per domain leaves the cluster. All of it is DataFrame code.
+which its posterior is p. The rates are fitted by least squares between those totals and the
+targets, with accelerated projected gradient steps (Beck and Teboulle, 2009). Each step is one
+aggregate over the table of rates, of which only a total per domain is collected. All of it is
+DataFrame code.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.domains import DomainClassifier, domain_posteriors
@@ -18,9 +19,14 @@ from airloom.llm.expressions import uniform_draw
 from airloom.llm.tables import KEY, with_verdicts
 from airloom.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # The default budget stays this far below what the scarcest domain allows.
 _HEADROOM = 0.95
 
+# Targets out of reach are given up once the loss is provably within this share of the least.
+_LOSS_SLACK = 0.001
+
 _STEPS_BETWEEN_SAVES = 8
 
 
@@ -89,7 +95,9 @@ def fit_mixture(
         budget = _HEADROOM * max_rate * min(limits, default=0.0)
     targets = [budget * share for share in shares]
 
-    rates, expected = _fit_rates(members, available, targets, max_rate, tolerance, max_steps)
+    # No rate changes the total of a domain without tokens, so its miss must not hide the others'.
+    fitted = [target if supply >= 1 else 0.0 for target, supply in zip(targets, available)]
+    rates, expected = _fit_rates(members, available, fitted, max_rate, tolerance, max_steps)
     copies = F.floor(F.col("rate") + uniform_draw(F.lit(seed), *KEY)).cast("int")
     plan = rates.select(*members.columns, "rate", copies.alias("copies"))
     return Mixture(plan, *(dict(zip(domains, each)) for each in (available, targets, expected)))
@@ -106,31 +114,38 @@ def _fit_rates(
     """Minimise the sum of (expected - target)^2 / available over domains, from an even rate.
 
     With those weights, and with distances between rates weighted by tokens, the gradient has
-    Lipschitz constant 1, so a full step is safe.
+    Lipschitz constant 1, so a full step is safe. Each step's slopes also give a lower bound on the
+    loss of any rates (the Lagrange dual), which tells when targets are out of reach.
     """
     corpus, budget = sum(available), sum(targets)
     even = F.lit(float(min(budget / corpus if corpus else 1, max_rate)))
     state = members.withColumns({"rate": even, "earlier": even})
     posteriors = [F.col("posteriors")[at] for at in range(len(targets))]
-    tokens, change = F.col("rows") * F.col("n_tokens"), F.col("rate") - F.col("earlier")
-    sums = [F.sum(tokens * each) for each in (change**2, *(F.col("rate") * p for p in posteriors))]
+
+    def total(per_token: Column) -> Column:
+        return F.zeroifnull(F.sum(F.col("rows") * F.col("n_tokens") * per_token))
 
     def loss(totals: list[float]) -> float:
         return sum((e - t) ** 2 / (a or 1) for e, t, a in zip(totals, targets, available))
 
-    before, run_up = None, 0
+    before, run_up, slopes, gradient = None, 0, [], F.lit(0.0)
     for step in range(max_steps):
-        moved, *expected = (value or 0.0 for value in state.agg(*sums).first())
+        downhill, *expected = state.agg(
+            total(F.least(gradient, F.lit(0.0))), *(total(F.col("rate") * p) for p in posteriors)
+        ).first()
+        bound = 2 * max_rate * downhill
+        bound -= sum(s * (s * (a or 1) + 2 * t) for s, t, a in zip(slopes, targets, available))
+        log.info("mixing step %d: loss %.6g, at best %.6g", step, loss(expected), bound)
         is_met = all(abs(e - t) <= tolerance * budget for e, t in zip(expected, targets))
-        if is_met or (step and sqrt(moved * corpus) <= tolerance * budget / 10):
+        if is_met or loss(expected) <= (1 + _LOSS_SLACK) * bound:
             return state, expected
         # Momentum starts afresh whenever it has overshot.
         run_up = run_up + 1 if before and loss(expected) < loss(before) else 0
         momentum = run_up / (run_up + 3)
         ahead = [e + momentum * (e - b) for e, b in zip(expected, before or expected)]
-        slopes = ((e - t) / (a or 1) for e, t, a in zip(ahead, targets, available))
+        slopes = [(e - t) / (a or 1) for e, t, a in zip(ahead, targets, available)]
         gradient = sum(posterior * slope for posterior, slope in zip(posteriors, slopes))
-        stepped = F.col("rate") + momentum * change - gradient
+        stepped = F.col("rate") + momentum * (F.col("rate") - F.col("earlier")) - gradient
         projected = F.least(F.greatest(stepped, F.lit(0.0)), F.lit(float(max_rate)))
         state, before = state.withColumns({"rate": projected, "earlier": F.col("rate")}), expected
         if (step + 1) % _STEPS_BETWEEN_SAVES == 0:
