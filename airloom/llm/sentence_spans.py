@@ -14,7 +14,7 @@ from airloom.llm.expressions import let
 from airloom.llm.tables import KEY, keyed_texts, with_verdicts
 from airloom.llm.tasks import Columns, map_texts
 from airloom.llm.words import Words, is_any_of
-from airloom.operators.joins import Lookup
+from airloom.operators.joins import salted_left_join
 from airloom.sources.scratch import materialize
 
 # The characters that end a sentence, and those that may still follow them in the same word.
@@ -83,8 +83,9 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     rank = F.coalesce("doc_id", F.lit(_LAST_ID))
     own = spans.where(~F.col("seen_above")).drop("seen_above")
     holders = own.groupBy(*_HASH).agg(F.min(rank).alias("first"), F.count("*").alias("holders"))
-    shared = Lookup(holders.where("holders > 1").drop("holders"), _HASH)
-    later = shared.attach(own).where(rank > F.col("first"))
+    # The shared spans are a sizeable part of any corpus, so they are never broadcast.
+    shared = materialize(holders.where("holders > 1").drop("holders")).hint("merge")
+    later = salted_left_join(own, shared, _HASH).where(rank > F.col("first"))
 
     extent = [*KEY, F.struct("start", "end").alias("span")]
     repeats = later.select(*extent).union(spans.where("seen_above").select(*extent))
@@ -134,7 +135,7 @@ def _word_ranges(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans with those that touch joined. Being shortest, none ends before an earlier one."""
+    """Sorted spans, joined where they touch. Being shortest, none ends before an earlier one."""
 
     def apart(left: Column, right: Column) -> Column:
         return F.coalesce(left["end"] < right["start"], F.lit(True))
