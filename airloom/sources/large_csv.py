@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.csv_text import ends_in_quotes
-from airloom.operators.joins import Lookup
 from airloom.sources.scratch import materialize_measured
 
 # Tasks receive this module's helpers with their code, so executors need not have the package.
@@ -42,14 +41,11 @@ def scan_records(
     A record names the ``split`` in which it starts. It ends at LF or CRLF outside quotes. A
     byte-order mark and empty lines are skipped.
     """
-    place = [F.col(f"_metadata.file_{name}") for name in ("path", "block_start", "block_length")]
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.xxhash64(*place).alias("split"),
-        place[0].alias("file"),
-        place[1].alias("offset"),
-        F.make_valid_utf8("value").alias("text"),
-        ends_in_quotes("value", False, delimiter).alias("opens"),
-        ends_in_quotes("value", True, delimiter).alias("stays"),
+    lines = _scan_lines(spark, paths).withColumns(
+        {
+            "opens": ends_in_quotes("text", False, delimiter),
+            "stays": ends_in_quotes("text", True, delimiter),
+        }
     )
     splits, found = materialize_measured(
         _chained(lines.mapInPandas(_summarise, _SUMMARY)),
@@ -58,8 +54,9 @@ def scan_records(
     if (found["crossing"] or 0) > MAX_RECORD_BYTES:
         raise ValueError(f"a quoted field in {', '.join(paths)} does not end")
 
-    states = Lookup(splits.select("split", "starts_inside", "has_header"), ["split"])
-    settled = states.attach(lines.drop("file", "offset"))
+    # Only a broadcast keeps the lines in order. It has a row per split, as Spark's own plan has.
+    states = F.broadcast(splits.select("split", "starts_inside", "has_header"))
+    settled = lines.drop("file", "offset").join(states, "split", "left")
     parts = settled.mapInPandas(_join_lines, "split long, record string, part string")
     records = parts.where(F.isnull("part")).drop("part")
     if found["crossing"]:
@@ -67,6 +64,23 @@ def scan_records(
     return splits.select("split", "file", "header"), records
 
 
+def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` of each line up to its LF, with its ``split``, ``file`` and the split's offset.
+
+    Spark sizes splits by the executors that it has at the moment. The scan is planned only once
+    here, so that every pass sees the same splits even if executors come or go in between.
+    """
+    place = [F.col(f"_metadata.file_{name}") for name in ("path", "block_start", "block_length")]
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.xxhash64(*place).alias("split"),
+        place[0].alias("file"),
+        place[1].alias("offset"),
+        F.make_valid_utf8("value").alias("text"),
+    )
+    planned = spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema())
+    return DataFrame(planned, spark)
+
+
 def _chained(summaries: DataFrame) -> DataFrame:
     """Add whether a split ``starts_inside`` quotes, and the ``opener`` split of that record.
 
@@ -126,8 +140,6 @@ def _records_of_split(lines: Iterator[tuple]) -> Iterator[tuple]:
     held, inside = [], None
     for line in lines:
         if inside is None:
-            if pd.isna(line.starts_inside):
-                raise RuntimeError("the files were split differently in the second pass")
             inside, is_header = line.starts_inside, line.has_header
             part = "rest" if inside else None
         held.append(line.text)

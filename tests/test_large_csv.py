@@ -73,10 +73,13 @@ def test_records_do_not_depend_on_splits(spark, configure, tmp_path, split_bytes
 def test_every_short_mix_of_quotes_and_line_ends(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.openCostInBytes": "0"})
     configure({"spark.sql.files.maxPartitionNum": "4"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = ["".join(mix) for mix in product(['""', ",", "\n", "\r", "a"], repeat=4)]
     records = [f'{at}"x,"{text}"' for at, text in enumerate(texts)]
     (tmp_path / "raw.csv").write_bytes(("\n" * 60 + "\r\n".join(["a,b", *records])).encode())
     splits, found = large_csv.scan_records(spark, [f"{tmp_path}/raw.csv"])
+    # A new plan would cut the file elsewhere now, as it can when an executor is lost.
+    configure({"spark.sql.files.maxPartitionBytes": "101"})
     assert sorted(row.record for row in found.collect()) == sorted(records)
     assert found.join(splits, "split").select("header").distinct().collect() == [("a,b",)]
 
@@ -119,6 +122,8 @@ def test_the_stream_takes_a_plain_file_and_splits_it(spark, configure, tmp_path)
     lines = [";".join(NAMES).upper(), *(f"{n:03};2024-03-10 02:00{';1' * 16}" for n in range(200))]
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "march [1].csv").write_text("\n".join(lines))
-    table = run_stream(spark, "convert", f"{tmp_path}/inbox", f"{tmp_path}/job", delimiter=";")
+    (tmp_path / "inbox" / "empty.csv").touch()
+    folders = f"{tmp_path}/inbox", f"{tmp_path}/job"
+    table = run_stream(spark, "convert", *folders, max_files=1, delimiter=";")
     assert sorted(row.stationid for row in table.collect()) == [f"{n:03}" for n in range(200)]
     assert len(table.inputFiles()) > 2
