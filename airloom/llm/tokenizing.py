@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -20,6 +21,9 @@ ID_TYPE = np.dtype("<u4")
 
 _FRAGMENTS_PER_CALL = 256
 
+# These take about 40 MB in each Python process.
+_REMEMBERED_FRAGMENTS = 1_000_000
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
@@ -43,7 +47,7 @@ class DocumentEncoder:
 
 
 class _BatchTokenizer:
-    """Gives the library's ids, but hands it each distinct fragment of a batch only once.
+    """Gives the library's ids, but hands it only fragments that it has not seen lately.
 
     A byte-level BPE never merges across the end of a run of letters, nor a visible character with
     white space after it. Texts are cut at such places. Any other tokenizer gets whole texts.
@@ -55,6 +59,8 @@ class _BatchTokenizer:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids, self._known_bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
         self._token_bytes = None
         if _is_plain_byte_level(settings):
             spellings = {**settings["model"]["vocab"], **self._added}
@@ -68,11 +74,30 @@ class _BatchTokenizer:
             return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
         cuts = self._safe_cuts(data, text_bounds)
         fragments = binary_rows(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_fragments(_strings(fragments.dictionary))
-        chosen = fragments.indices.to_numpy()
-        lengths = np.diff(bounds)[chosen]
+        chosen = self._remember(fragments.dictionary)[fragments.indices.to_numpy()]
+        starts = self._known_bounds[chosen]
+        lengths = self._known_bounds[chosen + 1] - starts
         id_bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-        return ids[ranges(bounds[chosen], lengths)], id_bounds
+        return self._known_ids[ranges(starts, lengths)], id_bounds
+
+    def _remember(self, fragments: pa.Array) -> np.ndarray:
+        """The place of each distinct fragment among the known ones, to which new ones are added."""
+        if len(self._known) > _REMEMBERED_FRAGMENTS:
+            # Frequent fragments tend to turn up early, so the older half is the one to keep.
+            self._known = self._known[: _REMEMBERED_FRAGMENTS // 2]
+            self._known_bounds = self._known_bounds[: len(self._known) + 1]
+            self._known_ids = self._known_ids[: self._known_bounds[-1]]
+        asked_as = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids, bounds = self._encode_fragments(_strings(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_bounds = np.append(self._known_bounds, len(self._known_ids) + bounds[1:])
+        self._known_ids = np.append(self._known_ids, ids)
+        return places
 
     def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_letter, ends_visible = is_ascii_letter(data), in_range(data, "!", "~")
