@@ -57,9 +57,9 @@ def station_bias_estimates(
 def _excess_over_day(days: DataFrame, value: str) -> DataFrame:
     """Per station, its number of ``days`` and the summed ``excess`` of a value over the day's."""
     day = ["prefecture_en", "date"]
-    levels = Lookup(days.groupBy(*day).agg(F.avg(value).alias("level")), day)
+    levels = days.groupBy(*day).agg(F.avg(value).alias("level"))
     excess = F.sum(F.col(value) - F.col("level")).alias("excess")
-    return levels.attach(days).groupBy(*_STATION).agg(F.count("*").alias("days"), excess)
+    return days.join(levels, day).groupBy(*_STATION).agg(F.count("*").alias("days"), excess)
 
 
 def _with_image(state: DataFrame, days: DataFrame) -> DataFrame:

@@ -45,11 +45,12 @@ def pairs_within(
     blocks = Lookup(sizes, cell)
     # A cube without targets has no blocks, so the copies of points for it are never shuffled.
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    own_block = F.pmod(F.xxhash64(*targets.columns), F.col("_blocks"))
-    points, targets = (
-        blocks.attach(rows).withColumn("_block", block).drop("_blocks")
-        for rows, block in ((points, every_block), (targets, own_block))
-    )
+    points = blocks.attach(points).withColumn("_block", every_block).drop("_blocks")
+    if blocks.rows.where(F.col("_blocks") > 1).isEmpty():
+        targets = targets.withColumn("_block", F.lit(0))
+    else:
+        own_block = F.pmod(F.xxhash64(*targets.columns), F.col("_blocks"))
+        targets = blocks.attach(targets).withColumn("_block", own_block).drop("_blocks")
     return (
         points.join(targets, [*cell, "_block"])
         .withColumn("distance_m", arc_of_chord(_chord()))
