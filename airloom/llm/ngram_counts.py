@@ -37,6 +37,11 @@ END = 0
 BLOCK_BYTES = 8 * 1024 * 1024
 
 _NGRAMS_PER_SHARD = 2_000_000
+
+# With this many shards, the hashes of one differ in their low seven bytes, so only those are sent.
+_MIN_SHARDS = 256
+_SENT_BYTES = 7
+
 _BLOCKS = "file string, offset long, size long, n_tokens long, train_tokens long"
 _STORED = pa.schema(
     {
@@ -99,7 +104,8 @@ class Block:
             context, word = np.divmod(pairs, words)
             suffix = np.empty(len(pairs), np.int64)
             suffix[numbers] = ending[places]
-            keys = pd.util.hash_array(pd.util.hash_array(levels[-1].keys)[context] + word_keys[word])
+            context_keys = pd.util.hash_array(levels[-1].keys)[context]
+            keys = pd.util.hash_array(context_keys + word_keys[word])
             counts = np.bincount(numbers[trains[places]], minlength=len(pairs))
             levels.append(Ngrams(keys >> 1 << 1, word, context, suffix, counts))
             ending = np.full(len(tokens), -1)
@@ -134,7 +140,7 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
     )
     # Shards are placed by their hash, which loads tasks evenly only if each gets several.
     wanted = order * (totals["n_tokens"] or 0) // _NGRAMS_PER_SHARD
-    shards = max(wanted, 4 * shuffle_partitions(spark))
+    shards = max(wanted, 4 * shuffle_partitions(spark), _MIN_SHARDS)
 
     questions = _map_blocks(
         blocks,
@@ -201,18 +207,20 @@ def _ask(number: int, block: Block, shards: int) -> Columns:
     counts, extents = encode_varints(np.concatenate([n.in_block for n in block.ngrams])[order])
     shard = (((keys >> 32) * shards) >> 32).astype(np.int64)
     bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+    sent = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].ravel()
     return {
         "shard": shard[bounds[:-1]],
         "block": np.full(len(bounds) - 1, number),
-        "keys": binary_rows(keys, bounds),
+        "keys": binary_rows(sent, bounds * _SENT_BYTES),
         "counts": binary_rows(counts, extents[bounds]),
     }
 
 
 def _answer(questions: pa.RecordBatch) -> Columns:
     """The first answer also carries the shard's number of distinct training tokens."""
-    keys, key_bounds = byte_view(questions["keys"])
-    numbers, distinct = pd.factorize(keys.view(np.uint64))
+    sent, key_bounds = byte_view(questions["keys"])
+    keys = np.pad(sent.reshape(-1, _SENT_BYTES), [(0, 0), (0, 8 - _SENT_BYTES)])
+    numbers, distinct = pd.factorize(keys.view("<u8").ravel())
     totals = np.bincount(numbers, decode_varints(byte_view(questions["counts"])[0]))
     counts, extents = encode_varints(totals.astype(np.int64)[numbers])
     vocabulary = np.zeros(len(questions), np.int64)
@@ -220,7 +228,7 @@ def _answer(questions: pa.RecordBatch) -> Columns:
     return {
         "block": questions["block"],
         "shard": questions["shard"],
-        "counts": binary_rows(counts, extents[key_bounds // 8]),
+        "counts": binary_rows(counts, extents[key_bounds // _SENT_BYTES]),
         "vocabulary": vocabulary,
     }
 
