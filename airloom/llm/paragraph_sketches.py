@@ -76,8 +76,8 @@ def peel_difference(old: Column, new: Column) -> Column:
         (count, digests, checksums), other = _fields(left), _fields(right)
         return _cell(count - other[0], digests.bitwiseXOR(other[1]), checksums.bitwiseXOR(other[2]))
 
-    def state(cells: Column, undone: Column, is_stuck: bool) -> Column:
-        return F.struct(cells.alias("cells"), undone.alias("undone"), F.lit(is_stuck).alias("stuck"))
+    def state(cells: Column, undone: Column, stuck: bool) -> Column:
+        return F.struct(cells.alias("cells"), undone.alias("undone"), F.lit(stuck).alias("stuck"))
 
     def peel(current: Column, _: Column) -> Column:
         cells, undone = current["cells"], current["undone"]
