@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -20,7 +21,12 @@ from airloom.sources.scratch import scratch_path
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 # The text that a task works on at a time. Its working arrays are some ten times as large.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
+
+# A batch is held several times outside the executor's heap, so Spark's 64 MB are too many for
+# long texts. This applies unless the session has chosen a size.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 1024 * 1024
 
 
 def map_batches(
@@ -30,8 +36,9 @@ def map_batches(
     declared = _prepare(rows.sparkSession, schema)
 
     def run(batches):
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, declared)
+        with _returning_memory():
+            for columns in work(batches):
+                yield pa.RecordBatch.from_pydict(columns, declared)
 
     return rows.mapInArrow(run, schema)
 
@@ -48,7 +55,8 @@ def map_groups(
     declared = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(work(pa.concat_batches(group.to_batches())), declared)
+        with _returning_memory():
+            return pa.Table.from_pydict(work(pa.concat_batches(group.to_batches())), declared)
 
     return rows.groupBy(key).applyInArrow(run, schema)
 
@@ -73,8 +81,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession))
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Python processes outlive their tasks, and would each keep the peak of every earlier one.
+
+    With Arrow on the same allocator as NumPy, one call hands all free memory back to the system.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

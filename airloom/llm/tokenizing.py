@@ -21,8 +21,8 @@ ID_TYPE = np.dtype("<u4")
 
 _FRAGMENTS_PER_CALL = 256
 
-# These take about 40 MB in each Python process.
-_REMEMBERED_FRAGMENTS = 1_000_000
+# These take about 20 MB in each Python process.
+_REMEMBERED_FRAGMENTS = 500_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
