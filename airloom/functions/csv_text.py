@@ -5,6 +5,8 @@ line breaks. Such input is therefore read as text and taken apart here. All quan
 possessive, which keeps matching linear and off the stack however long a field is.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,10 +56,16 @@ def header_names(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The names in a header record, lower-cased and stripped of surrounding white space."""
     return F.transform(
         csv_fields(record, delimiter),
-        lambda name: F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")),
+        lambda name: _lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")),
     )
 
 
+def _lower(text: Column) -> Column:
+    """Spark's ``lower`` takes seconds to load its Unicode tables, which ASCII text can spare."""
+    by_alphabet = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), by_alphabet).otherwise(F.lower(text))
+
+
 def _escaped(delimiter: str) -> str:
     if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\r\n':
         raise ValueError(f"{delimiter!r} cannot separate fields")

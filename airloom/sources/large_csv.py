@@ -3,18 +3,21 @@
 A task that starts in the middle of a file cannot tell whether it is inside a quoted field. So a
 first pass finds how each split ends for both ways in which it could start, and chaining those
 answers from the start of the file settles every split. The second pass joins lines into records
-where they lie. Only the few records that cross from one split into the next are shuffled.
+where they lie, and is a plain filter if no field holds a line break. Only the few records that
+cross from one split into the next are shuffled.
 """
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
-from operator import attrgetter
+from itertools import groupby, pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airloom.functions.csv_text import ends_in_quotes
 from airloom.sources.scratch import materialize_measured
@@ -26,10 +29,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_RECORD_BYTES = 1024**3
 
 _MAX_HEADER_LINES = 1000
-_RECORDS_AT_A_TIME = 10_000
-_SUMMARY = (
-    "split long, file string, offset long, "
-    "opens boolean, stays boolean, closes boolean, first_record string"
+_BEFORE_ALL_LINES, _AFTER_ALL_LINES = -1, 2**63 - 1
+
+# One way to read a split: how it ends, and the first and last lines on which a record ends.
+_READING = pa.struct({"ends_inside": pa.bool_(), "first_end": pa.int64(), "last_end": pa.int64()})
+_SUMMARY = pa.schema(
+    {
+        "split": pa.int64(),
+        "file": pa.string(),
+        "offset": pa.int64(),
+        "from_outside": _READING,
+        "from_inside": _READING,
+        "has_open_line": pa.bool_(),
+        "first_record": pa.string(),
+        "first_record_end": pa.int64(),
+    }
 )
 
 
@@ -41,31 +55,38 @@ def scan_records(
     A record names the ``split`` in which it starts. It ends at LF or CRLF outside quotes. A
     byte-order mark and empty lines are skipped.
     """
-    lines = _scan_lines(spark, paths).withColumns(
-        {
-            "opens": ends_in_quotes("text", False, delimiter),
-            "stays": ends_in_quotes("text", True, delimiter),
-        }
-    )
+    lines = _scan_lines(spark, paths)
+    endings = {
+        "opens": ends_in_quotes("text", False, delimiter),
+        "stays": ends_in_quotes("text", True, delimiter),
+    }
     splits, found = materialize_measured(
-        _chained(lines.mapInPandas(_summarise, _SUMMARY)),
+        _chained(lines.withColumns(endings).mapInArrow(_summarise, from_arrow_schema(_SUMMARY))),
         crossing=F.max(F.when(F.col("starts_inside"), F.col("offset") - F.col("opener.offset"))),
+        has_open_line=F.bool_or("has_open_line"),
+        has_open_header=F.bool_or("has_open_header"),
     )
-    if (found["crossing"] or 0) > MAX_RECORD_BYTES:
+    if found["has_open_header"] or (found["crossing"] or 0) > MAX_RECORD_BYTES:
         raise ValueError(f"a quoted field in {', '.join(paths)} does not end")
 
     # Only a broadcast keeps the lines in order. It has a row per split, as Spark's own plan has.
-    states = F.broadcast(splits.select("split", "starts_inside", "has_header"))
-    settled = lines.drop("file", "offset").join(states, "split", "left")
-    parts = settled.mapInPandas(_join_lines, "split long, record string, part string")
-    records = parts.where(F.isnull("part")).drop("part")
+    continued = F.when(F.col("starts_inside"), F.col("opener.split")).alias("continued")
+    bounds = F.broadcast(splits.select("split", "head_end", "last_end", continued))
+    settled = lines.join(bounds, "split", "left")
+    whole = settled.where("line > head_end AND line <= last_end").select("split", "text")
+    if found["has_open_line"]:
+        whole = whole.withColumns(endings).mapInArrow(_join_lines, "split long, text string")
     if found["crossing"]:
-        records = records.unionByName(_stitched(parts.where(F.isnotnull("part")), splits))
+        whole = whole.unionByName(_crossing_records(settled))
+
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = whole.where(~text.isin("", "\r")).select("split", record.alias("record"))
     return splits.select("split", "file", "header"), records
 
 
 def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of each line up to its LF, with its ``split``, ``file`` and the split's offset.
+    """Each ``text`` up to an LF, with its ``split``, ``file``, split ``offset`` and ``line`` id.
 
     Spark sizes splits by the executors that it has at the moment. The scan is planned only once
     here, so that every pass sees the same splits even if executors come or go in between.
@@ -75,6 +96,7 @@ def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.xxhash64(*place).alias("split"),
         place[0].alias("file"),
         place[1].alias("offset"),
+        F.monotonically_increasing_id().alias("line"),
         F.make_valid_utf8("value").alias("text"),
     )
     planned = spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema())
@@ -82,75 +104,108 @@ def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _chained(summaries: DataFrame) -> DataFrame:
-    """Add whether a split ``starts_inside`` quotes, and the ``opener`` split of that record.
+    """Whether each split ``starts_inside`` quotes, and the ``opener`` split of that record.
 
     A split keeps the state, flips it, or ends the same way from both. So the state follows from
-    the last split of the third kind and the number of flips since.
+    the last split of the third kind and the number of flips since. The lines up to ``head_end``
+    are the header or the rest of an earlier record, and whole records follow up to ``last_end``.
     """
     in_file = Window.partitionBy("file").orderBy("offset")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays = F.col("opens"), F.col("stays")
+    opens, stays = F.col("from_outside.ends_inside"), F.col("from_inside.ends_inside")
     counted = summaries.withColumn("flips", F.count_if(opens & ~stays).over(earlier))
     fixed = F.last(F.when(opens == stays, opens.cast("long") + F.col("flips")), True).over(earlier)
     settled = counted.withColumn("starts_inside", (F.zeroifnull(fixed) + F.col("flips")) % 2 == 1)
-    starts_record = ~F.col("starts_inside") | F.col("closes")
+
+    inside, rest_end = F.col("starts_inside"), F.col("from_inside.first_end")
+    starts_record = ~inside | rest_end.isNotNull()
+    has_header = (F.count("first_record").over(earlier) == 0) & F.isnotnull("first_record")
+    head_end = (
+        F.when(inside, F.coalesce(rest_end, F.lit(_AFTER_ALL_LINES)))
+        .when(has_header, F.col("first_record_end"))
+        .otherwise(_BEFORE_ALL_LINES)
+    )
+    reading = F.when(inside, F.col("from_inside")).otherwise(F.col("from_outside"))
     return settled.withColumns(
         {
             "opener": F.max(F.when(starts_record, F.struct("offset", "split"))).over(earlier),
-            "has_header": F.count("first_record").over(earlier) == 0,
+            "head_end": head_end,
+            "last_end": reading["last_end"],
             "header": F.first("first_record", True).over(in_file),
+            "has_open_header": has_header & F.isnull("first_record_end"),
         }
-    ).drop("first_record")
-
-
-def _stitched(parts: DataFrame, splits: DataFrame) -> DataFrame:
-    opener = F.when(F.col("part") == "start", F.col("split")).otherwise(F.col("opener.split"))
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "record")))["record"]
-    located = parts.join(splits.select("split", "offset", "opener"), "split")
-    return located.groupBy(opener.alias("split")).agg(F.array_join(in_order, "\n").alias("record"))
-
-
-def _by_split(batches: Iterable[pd.DataFrame]) -> Iterator[Iterator[tuple]]:
-    lines = (line for batch in batches for line in batch.itertuples(index=False))
-    return (group for _, group in groupby(lines, attrgetter("split")))
-
-
-def _summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Whether a split ends in quotes if it starts outside (``opens``) or inside (``stays``)."""
-    for lines in _by_split(batches):
-        opens, stays, closes, first, first_is_whole = False, True, False, [], False
-        for line in lines:
-            opens = line.stays if opens else line.opens
-            stays = line.stays if stays else line.opens
-            closes = closes or not stays
-            if not first_is_whole and (first or line.text not in ("", "\r")):
-                first.append(line.text)
-                first_is_whole = not opens or len(first) == _MAX_HEADER_LINES
-        first_record = "\n".join(first).removesuffix("\r") or None
-        yield pd.DataFrame([(*line[:3], opens, stays, closes, first_record)])
-
-
-def _join_lines(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    records = (record for lines in _by_split(batches) for record in _records_of_split(lines))
-    return map(pd.DataFrame, batched(records, _RECORDS_AT_A_TIME))
-
-
-def _records_of_split(lines: Iterator[tuple]) -> Iterator[tuple]:
-    """Whole records, and the ``start`` or ``rest`` of those that cross an edge of the split."""
-    held, inside = [], None
-    for line in lines:
-        if inside is None:
-            inside, is_header = line.starts_inside, line.has_header
-            part = "rest" if inside else None
-        held.append(line.text)
-        if inside := line.stays if inside else line.opens:
-            continue
-        if record := "\n".join(held).removesuffix("\r"):
-            if not is_header:
-                yield line.split, record, part
-            is_header = False
-        held, part = [], None
-    if held:
-        if is_header:
-            raise ValueError("a header has a quoted field that does not end within its split")
-        yield line.split, "\n".join(held), part or "start"
+    ).drop("from_outside", "from_inside", "first_record", "first_record_end")
+
+
+def _crossing_records(settled: DataFrame) -> DataFrame:
+    line = F.col("line")
+    opener = F.when(line <= F.col("head_end"), F.col("continued"))
+    opener = opener.when(line > F.col("last_end"), F.col("split"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))["text"]
+    parts = settled.where(opener.isNotNull()).groupBy(opener.alias("split"))
+    return parts.agg(F.array_join(in_order, "\n").alias("text"))
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether each line ends in quotes, by the rule that :func:`_chained` applies to splits."""
+    opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
+    flipped = np.logical_xor.accumulate(opens & ~stays)
+    is_fixed = opens == stays
+    return np.append(starts_inside, (opens ^ flipped)[is_fixed])[is_fixed.cumsum()] ^ flipped
+
+
+def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_between_splits() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
+            yield from (batch[first:stop] for first, stop in pairwise([0, *changes, len(batch)]))
+
+    def place(lines: pa.RecordBatch) -> dict:
+        return lines.select(["split", "file", "offset"])[:1].to_pylist()[0]
+
+    for split, parts in groupby(cut_between_splits(), place):
+        yield pa.RecordBatch.from_pylist([split | _summary(parts)], _SUMMARY)
+
+
+def _summary(parts: Iterable[pa.RecordBatch]) -> dict:
+    """Both readings of one split, and its first record in case that is the header."""
+    outside, inside = (
+        {"ends_inside": start, "last_end": _BEFORE_ALL_LINES} for start in (False, True)
+    )
+    has_open_line, first, first_end = False, [], None
+    for lines in parts:
+        ids, has_open_line = lines["line"].to_numpy(), has_open_line or lines["opens"].true_count
+        for line, text, is_open in zip(ids, lines["text"], _ends_inside(lines, bool(first))):
+            if first_end is not None or len(first) == _MAX_HEADER_LINES:
+                break
+            if first or text.as_py() not in ("", "\r"):
+                first.append(text.as_py())
+                first_end = None if is_open else line
+        for reading in (outside, inside):
+            states = _ends_inside(lines, reading["ends_inside"])
+            reading["ends_inside"] = bool(states[-1])
+            if len(ends := ids[~states]):
+                reading.setdefault("first_end", ends[0])
+                reading["last_end"] = ends[-1]
+    return {
+        "from_outside": outside,
+        "from_inside": inside,
+        "has_open_line": bool(has_open_line),
+        "first_record": "\n".join(first).removesuffix("\r") or None,
+        "first_record_end": first_end,
+    }
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of whole records. Those of a record that a batch leaves open are held over."""
+    held = []
+    for lines in batches:
+        ends = np.flatnonzero(~_ends_inside(lines, bool(held)))
+        held.append(lines["text"])
+        if len(ends):
+            texts = pa.concat_arrays(held)
+            bounds = np.append(0, ends + 1 + len(texts) - len(lines))
+            separator = pa.scalar("\n", texts.type)
+            records = pc.binary_join(pa.LargeListArray.from_arrays(bounds, texts), separator)
+            yield pa.record_batch({"split": lines["split"].take(ends), "text": records})
+            held = [texts[bounds[-1] :]] if bounds[-1] < len(texts) else []

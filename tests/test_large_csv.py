@@ -74,6 +74,7 @@ def test_every_short_mix_of_quotes_and_line_ends(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.openCostInBytes": "0"})
     configure({"spark.sql.files.maxPartitionNum": "4"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     texts = ["".join(mix) for mix in product(['""', ",", "\n", "\r", "a"], repeat=4)]
     records = [f'{at}"x,"{text}"' for at, text in enumerate(texts)]
     (tmp_path / "raw.csv").write_bytes(("\n" * 60 + "\r\n".join(["a,b", *records])).encode())
@@ -93,6 +94,20 @@ def test_a_stray_quote_leaves_the_reading_to_many_tasks(spark, configure, tmp_pa
     assert tasks.total() == 150 and max(tasks.values()) < 50
 
 
+@pytest.mark.parametrize("remark, joins_lines", [('"a,""b"""', False), ('"a\n\n\n\nb"', True)])
+def test_lines_are_joined_only_if_a_field_holds_a_line_break(
+    spark, configure, tmp_path, remark, joins_lines
+):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    header, *records = (f'{number}",{remark}' for number in range(60))
+    (tmp_path / "raw.csv").write_bytes("\r\n\n".join(["", header, *records]).encode())
+    splits, found = large_csv.scan_records(spark, [f"{tmp_path}/raw.csv"])
+    assert sorted(row.record for row in found.collect()) == sorted(records)
+    assert {row.header for row in splits.collect()} == {header}
+    assert ("MapInArrow" in found._jdf.queryExecution().toString()) == joins_lines
+
+
 def test_each_file_has_its_own_header(spark, tmp_path):
     text = raw_text(REMARKS, 20)
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
@@ -110,7 +125,8 @@ def test_a_missing_column_or_an_endless_quote_publishes_nothing(
     monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 1500)
     paths = [f"{tmp_path}/{name}" for name in ("raw.csv", "table", "rejected")]
     endless = ",".join(NAMES) + '\n"open' + "\nline" * 600
-    for text, message in ((",".join(NAMES[:-1]), "lacks hum"), (endless, "does not end")):
+    messages = {",".join(NAMES[:-1]): "lacks hum", endless: "does not end", '"a\nb': "does not end"}
+    for text, message in messages.items():
         (tmp_path / "raw.csv").write_text(text)
         with pytest.raises(ValueError, match=message):
             convert_observations(spark, *paths)
