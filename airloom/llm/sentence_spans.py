@@ -36,11 +36,16 @@ class SpanRule:
     It needs ``sentences`` sentences and ``min_words`` words, or else ``long_words`` words in
     however few sentences. The spans of a text are the shortest such run that starts at each
     sentence and the shortest that ends at each, so they cover a repeated passage to both its ends.
+
+    Among long sentences, ``passage_words`` words in a row may have no such run inside them, and a
+    copy of them would go unseen. There a span is four fifths as many words, starting at the longest
+    word that leaves room for them. That choice is the same in every copy.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    passage_words: int = 50
 
 
 def sentence_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -74,10 +79,13 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     """The documents without the sentences that any but the first occurrence of a span covers.
 
     The first occurrence is the one with the smallest ``doc_id``, and the earliest in that text.
-    Null ids come last. Rows with the same id tie, so neither cuts the other. ``removed_spans``
-    lists what was cut as ``start`` and ``end`` in the UTF-8 bytes of the old text, and replaces a
-    column of that name. Every row and every other column stays. A null text stays null, a text
-    that is shorter than a span stays whole, and a longer copy of an earlier text becomes empty.
+    Null ids come last. Rows with the same id tie, so neither cuts the other. A later copy of
+    ``rule.passage_words`` words is always found, wherever in a sentence it starts and ends.
+
+    ``removed_spans`` lists what was cut as ``start`` and ``end`` in the UTF-8 bytes of the old
+    text, and replaces a column of that name. Every row and every other column stays. A null text
+    stays null, a text that is shorter than a span stays whole, and a longer copy of an earlier text
+    becomes empty.
     """
     spans = materialize(sentence_spans(documents, rule))
     rank = F.coalesce("doc_id", F.lit(_LAST_ID))
@@ -89,7 +97,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     extent = [*KEY, F.struct("start", "end").alias("span")]
     repeats = later.select(*extent).union(spans.where("seen_above").select(*extent))
-    listed = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    listed = repeats.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
     marked = with_verdicts(documents, listed.select(*KEY, _merged(F.col("spans")).alias("cuts")))
 
     text, cuts = F.col("row.text").cast("string"), F.col("cuts")
@@ -111,6 +119,14 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 def _word_ranges(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each span and the word after its last, in order of occurrence."""
+    runs = _sentence_runs(words, rule)
+    firsts, stops = np.concatenate([runs, _partial_runs(words, rule, *runs)], axis=1)
+    places = len(words.starts) + 1
+    coded = np.sort(firsts * places + stops)
+    return np.divmod(coded[np.diff(coded, prepend=-1) > 0], places)
+
+
+def _sentence_runs(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     bounds = _sentence_bounds(words)
     text_bounds = np.searchsorted(bounds, words.bounds)
     text = owners(text_bounds)
@@ -127,25 +143,48 @@ def _word_ranges(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     late = np.minimum(late, ahead(rule.long_words))
     early = np.minimum(stop - rule.sentences, behind(rule.min_words))
     early = np.maximum(early, behind(rule.long_words))
-    forwards = (first * len(bounds) + late)[late <= text_bounds[text + 1]]
-    backwards = (early * len(bounds) + stop)[early >= text_bounds[text]]
-    runs = np.sort(np.concatenate([forwards, backwards]))
-    firsts, stops = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(bounds))
-    return bounds[firsts], bounds[stops]
+    forwards, backwards = late <= text_bounds[text + 1], early >= text_bounds[text]
+    firsts = np.append(first[forwards], early[backwards])
+    return bounds[firsts], bounds[np.append(late[forwards], stop[backwards])]
+
+
+def _partial_runs(
+    words: Words, rule: SpanRule, firsts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A span for each passage that has none of the given ones strictly inside it."""
+    count, leeway = len(words.starts), rule.passage_words // 5
+    soonest_stop = np.full(count + 1, count + rule.passage_words)
+    np.minimum.at(soonest_stop, firsts, stops)
+    soonest_stop = np.minimum.accumulate(soonest_stop[::-1])[::-1]
+    passage_stop = np.arange(count) + rule.passage_words
+    fits = passage_stop <= np.repeat(words.bounds[1:], words.counts)
+    bare = np.flatnonzero(fits & (soonest_stop[1:] >= passage_stop))
+
+    lengths, longest = words.ends - words.starts, bare
+    for step in range(1, leeway + 1):
+        longest = np.where(lengths[bare + step] > lengths[longest], bare + step, longest)
+    chosen = longest[np.diff(longest, prepend=-1) > 0]
+    return chosen, chosen + rule.passage_words - leeway
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans, joined where they touch. Being shortest, none ends before an earlier one."""
+    """The spans in order, joined where they touch.
+
+    With starts and ends sorted apart, a gap lies wherever an end comes before the next start.
+    """
 
     def apart(left: Column, right: Column) -> Column:
         return F.coalesce(left["end"] < right["start"], F.lit(True))
 
-    def joined(first: Column, last: Column) -> Column:
-        return F.struct(first["start"].alias("start"), last["end"].alias("end"))
+    def extent(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def joined(chain: Column) -> Column:
+        firsts = F.filter(chain, lambda span, at: apart(F.get(chain, at - 1), span))
+        lasts = F.filter(chain, lambda span, at: apart(span, F.get(chain, at + 1)))
+        return F.zip_with(firsts["start"], lasts["end"], extent)
 
-    firsts = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
-    lasts = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
-    return F.zip_with(firsts, lasts, joined)
+    return let(F.zip_with(F.sort_array(spans["start"]), F.sort_array(spans["end"]), extent), joined)
 
 
 def _without(text: Column, cuts: Column) -> Column:

@@ -11,46 +11,54 @@ from airloom.operators.joins import BROADCAST_SETTING
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, words_of
 
 
-def sentences_of(text):
-    """The white space at the start, and each sentence with the white space after it."""
-    found = [""]
-    for word, gap in re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text):
-        found[-1] += word + gap
-        if "\n" in gap or re.search(r"""[.!?]["')\]]?\Z""", word):
-            found.append("")
-    return text.removesuffix("".join(found)), list(filter(None, found))
-
-
-def spans_of(sentences, rule):
-    sizes = [len(words_of(sentence)) for sentence in sentences]
+def sentence_runs(spaced, rule):
+    """The shortest sufficient runs of sentences, as ranges of the pairs of word and gap."""
+    ends = (
+        at
+        for at, (word, gap) in enumerate(spaced, 1)
+        if "\n" in gap or re.search(r"""[.!?]["')\]]?\Z""", word)
+    )
+    bounds = sorted({0, *ends, len(spaced)})
 
     def is_enough(run):
-        words, count = sum(sizes[slice(*run)]), run[1] - run[0]
+        words, count = bounds[run[1]] - bounds[run[0]], run[1] - run[0]
         return words >= rule.long_words or (count >= rule.sentences and words >= rule.min_words)
 
     found = set()
-    for at in range(len(sizes)):
-        found.add(next(filter(is_enough, ((at, n + 1) for n in range(at, len(sizes)))), None))
+    for at in range(len(bounds) - 1):
+        found.add(next(filter(is_enough, ((at, n) for n in range(at + 1, len(bounds)))), None))
         found.add(next(filter(is_enough, ((n, at + 1) for n in range(at, -1, -1))), None))
-    return sorted(found - {None})
+    return {(bounds[first], bounds[stop]) for first, stop in found - {None}}
+
+
+def spans_of(spaced, rule):
+    found, size = sentence_runs(spaced, rule), rule.passage_words
+    shortest = dict(sorted(found, reverse=True))
+    for start, stop in enumerate(range(size, len(spaced) + 1)):
+        if all(shortest.get(first, stop) >= stop for first in range(start + 1, stop)):
+            choices = range(start, start + size // 5 + 1)
+            first = max(choices, key=lambda at: len(spaced[at][0].encode()))
+            found.add((first, first + size - size // 5))
+    return sorted(found)
 
 
 def brute_force(rows, rule):
     holder, cleaned = {}, Counter()
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        lead, sentences = sentences_of(text or "")
+        spaced = re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text or "")
+        lead = (text or "").removesuffix("".join(map("".join, spaced)))
         above, removed = set(), set()
-        for first, stop in spans_of(sentences, rule):
-            span = tuple(words_of("".join(sentences[first:stop])))
+        for first, stop in spans_of(spaced, rule):
+            span = tuple(word for word, _ in spaced[first:stop])
             if holder.setdefault(span, doc_id) != doc_id or span in above:
                 removed.update(range(first, stop))
             above.add(span)
-        left = (sentence for at, sentence in enumerate(sentences) if at not in removed)
+        left = (word + gap for at, (word, gap) in enumerate(spaced) if at not in removed)
         cleaned[doc_id, text and lead + "".join(left)] += 1
     return cleaned
 
 
-@pytest.mark.parametrize("rule, broadcast", [(SpanRule(), 10**8), (SpanRule(2, 4, 9), -1)])
+@pytest.mark.parametrize("rule, broadcast", [(SpanRule(), 10**8), (SpanRule(2, 4, 9, 15), -1)])
 def test_equals_brute_force(spark, configure, rule, broadcast):
     configure({BROADCAST_SETTING: str(broadcast)})
     draw = random.Random(1)
@@ -75,6 +83,18 @@ def test_a_passage_in_thousands_of_documents_stays_in_the_first(spark, configure
     assert later[0].removed_spans == [(8, 8 + len(passage))]
 
 
+def test_fifty_copied_words_are_found_wherever_they_start_and_end(spark):
+    sources = [words_of(prose(1, 6000)), words_of(prose(2, 6000).replace(".", ""))]
+    passages = [" ".join(words[at : at + 50]) for words in sources for at in range(3, 5900, 53)]
+    originals = [(at - 2, " ".join(words)) for at, words in enumerate(sources)]
+    quoting = [(at, f"Before {at} {passage} {at} after.") for at, passage in enumerate(passages)]
+    cleaned = remove_repeated_spans(documents(spark, originals + quoting)).sort("doc_id").collect()
+    assert [row[:2] for row in cleaned[:2]] == originals
+    for at, row in enumerate(cleaned[2:]):
+        left = re.fullmatch(rf"Before {at} (.*){at} after\.", row.text)[1]
+        assert len(words_of(left)) <= 50 - SpanRule().min_words
+
+
 def test_no_documents_and_no_words(spark):
     for rows in ([], [(1, None)]):
         assert [row[:2] for row in remove_repeated_spans(documents(spark, rows)).collect()] == rows
