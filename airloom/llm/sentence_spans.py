@@ -21,9 +21,10 @@ from airloom.sources.scratch import materialize
 _TERMINATORS = b".!?"
 _CLOSERS = b"\"')]"
 
+# With 96 bits, the odds that any two of a trillion different spans collide are under 1 in 100,000.
 _HASH = ["hash_high", "hash_low"]
 _SPANS = (
-    "doc_id long, text_hash long, hash_high long, hash_low long, "
+    "doc_id long, text_hash long, hash_high long, hash_low int, "
     "start int, end int, seen_above boolean"
 )
 _LAST_ID = 2**63 - 1
@@ -38,8 +39,8 @@ class SpanRule:
     sentence and the shortest that ends at each, so they cover a repeated passage to both its ends.
 
     Among long sentences, ``passage_words`` words in a row may have no such run inside them, and a
-    copy of them would go unseen. There a span is four fifths as many words, starting at the longest
-    word that leaves room for them. That choice is the same in every copy.
+    copy of them would go unseen. There a span is ``long_words`` of them, starting at the longest
+    word that leaves room for as many. That choice is the same in every copy.
     """
 
     sentences: int = 3
@@ -47,9 +48,13 @@ class SpanRule:
     long_words: int = 30
     passage_words: int = 50
 
+    def __post_init__(self):
+        if self.passage_words < self.long_words:
+            raise ValueError("passage_words must be at least long_words")
+
 
 def sentence_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every span: ``KEY``, its 128-bit hash, its bytes ``start`` to ``end``, and ``seen_above``.
+    """Every span: ``KEY``, its 96-bit hash, its bytes ``start`` to ``end``, and ``seen_above``.
 
     A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?``, and owns the
     white space after it. Spans are equal if their words are. ``seen_above`` says that an equal
@@ -66,7 +71,7 @@ def sentence_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
         return {
             **{name: batch[name].take(text) for name in KEY},
             "hash_high": high,
-            "hash_low": low,
+            "hash_low": low.astype(np.int32),
             "start": words.starts[firsts] - words.text_bounds[text],
             "end": np.minimum(following, words.text_bounds[text + 1]) - words.text_bounds[text],
             "seen_above": pd.DataFrame({"text": text, "high": high, "low": low}).duplicated(),
@@ -152,7 +157,7 @@ def _partial_runs(
     words: Words, rule: SpanRule, firsts: np.ndarray, stops: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """A span for each passage that has none of the given ones strictly inside it."""
-    count, leeway = len(words.starts), rule.passage_words // 5
+    count, leeway = len(words.starts), rule.passage_words - rule.long_words
     soonest_stop = np.full(count + 1, count + rule.passage_words)
     np.minimum.at(soonest_stop, firsts, stops)
     soonest_stop = np.minimum.accumulate(soonest_stop[::-1])[::-1]
@@ -164,7 +169,7 @@ def _partial_runs(
     for step in range(1, leeway + 1):
         longest = np.where(lengths[bare + step] > lengths[longest], bare + step, longest)
     chosen = longest[np.diff(longest, prepend=-1) > 0]
-    return chosen, chosen + rule.passage_words - leeway
+    return chosen, chosen + rule.long_words
 
 
 def _merged(spans: Column) -> Column:

@@ -36,9 +36,9 @@ def spans_of(spaced, rule):
     shortest = dict(sorted(found, reverse=True))
     for start, stop in enumerate(range(size, len(spaced) + 1)):
         if all(shortest.get(first, stop) >= stop for first in range(start + 1, stop)):
-            choices = range(start, start + size // 5 + 1)
+            choices = range(start, stop - rule.long_words + 1)
             first = max(choices, key=lambda at: len(spaced[at][0].encode()))
-            found.add((first, first + size - size // 5))
+            found.add((first, first + rule.long_words))
     return sorted(found)
 
 
