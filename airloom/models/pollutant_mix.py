@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from airloom import schema
 from airloom.functions.numeric import finite, is_finite
 from airloom.operators.factorization import fit_profiles, mix_of
-from airloom.sources.scratch import materialize
 from airloom.sources.tables import local_table
 
 COMPONENTS = 3
@@ -76,7 +75,7 @@ def source_profiles(readings: DataFrame) -> DataFrame:
     """
     means = readings.agg(*(F.avg(_concentration(name)) for name in SPECIES)).first()
     scales = {name: mean or 1.0 for name, mean in zip(SPECIES, means)}
-    profiles = fit_profiles(materialize(readings.select(*_relative(scales))), [*TRACERS.values()])
+    profiles = fit_profiles(readings.select(*_relative(scales)), [*TRACERS.values()])
     rows = [
         (source, name, scales[name], share)
         for source, profile in zip(TRACERS, profiles.tolist())

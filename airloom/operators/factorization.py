@@ -3,7 +3,8 @@
 Every row is modelled as a non-negative mix of shared profiles. Mixes and profiles are fitted in
 turn by weighted least squares (Paatero and Tapper, "Positive matrix factorization", 1994). A row's
 mix depends on that row alone, and the profiles on a few sums over all rows. So a pass is one scan
-that shuffles nothing but those sums, and the mixes are never stored.
+that shuffles nothing but those sums, and the mixes are never stored. The rows are saved once in
+blocks, so that no pass converts them one by one, and a block's rows are solved side by side.
 
 Many sets of profiles fit equally well, and a free fit drifts among them without end. Each factor
 therefore has a tracer column, which it alone accounts for and which fixes its scale.
@@ -15,10 +16,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.sources.scratch import scratch_path
+
 log = logging.getLogger(__name__)
 
 # Tasks receive this module's helpers with their code, so executors need not have the package.
@@ -31,6 +35,9 @@ _ERROR_SHARE = 0.1
 _RIDGE = 1e-2
 _BOLD_PIVOTS = 3
 _SLOWEST_RATE = 0.99
+# A block's arrays fit the processor's cache, and a reader holds one Parquet row group of blocks.
+_BLOCK_ROWS = 5000
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def fit_profiles(
@@ -38,14 +45,15 @@ def fit_profiles(
 ) -> np.ndarray:
     """The profiles (factors by columns), each adding up to 1, or all zero if it is never seen.
 
-    ``rows`` holds only the non-negative columns, null where missing, and is scanned in every pass.
+    ``rows`` holds only the non-negative columns, null where missing. Every pass uses all rows.
     The fit ends when all further passes together would move no share by more than about
     ``tolerance``, going by how fast the changes shrink. It raises at ``max_passes``.
     """
     pinned = np.array([[float(name == tracer) for name in rows.columns] for tracer in tracers])
     profiles, shares, last_change = pinned, pinned, 0.0
+    blocks = _saved_blocks(rows)
     for number in range(1, max_passes + 1):
-        gram, moment, loss = _profile_equations(rows, profiles)
+        gram, moment, loss = _profile_equations(blocks, profiles)
         profiles = np.where(pinned.any(axis=0), pinned, _non_negative_solve(gram, moment))
         earlier, shares = shares, profiles / profiles.sum(axis=1, keepdims=True)
         change = np.abs(shares - earlier).max()
@@ -63,7 +71,7 @@ def mix_of(columns: Sequence[Column], profiles: np.ndarray, factors: Sequence[st
 
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
     def fit_mixes(batch: pd.DataFrame) -> pd.DataFrame:
-        values, weights = _values_and_weights(batch)
+        values, weights = _values_and_weights(batch.to_numpy(dtype=float).T)
         mixes = _mixes(values, weights, profiles)
         missed = np.abs(values - profiles.T @ mixes).sum(axis=0, where=weights > 0)
         unexplained = missed / np.maximum(values.sum(axis=0), np.finfo(float).tiny)
@@ -72,41 +80,74 @@ def mix_of(columns: Sequence[Column], profiles: np.ndarray, factors: Sequence[st
     return fit_mixes(F.struct(*columns))
 
 
+def _saved_blocks(rows: DataFrame) -> DataFrame:
+    """One row per block: its distinct values (``levels``), and which of them each cell holds."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.array([each.to_numpy(zero_copy_only=False) for each in batch.columns], float)
+            for start in range(0, len(batch), _BLOCK_ROWS):
+                block = pa.array(cells[:, start : start + _BLOCK_ROWS].ravel()).dictionary_encode()
+                levels = block.dictionary.to_numpy()
+                codes = block.indices.to_numpy().astype(np.min_scalar_type(len(levels)))
+                yield pa.record_batch({"levels": [levels.tobytes()], "codes": [codes.tobytes()]})
+
+    spark, blocks = rows.sparkSession, rows.mapInArrow(pack, "levels binary, codes binary")
+    path = scratch_path(spark, "blocks")
+    blocks.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path)
+
+
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], columns: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The values and weights of each block, columns by rows."""
+    for batch in batches:
+        for levels, codes in zip(batch["levels"], batch["codes"]):
+            values, weights = _values_and_weights(np.frombuffer(levels.as_py()))
+            places = np.frombuffer(codes.as_py(), np.min_scalar_type(len(values)))
+            places = places.astype(np.intp).reshape(columns, -1)
+            yield values.take(places), weights.take(places)
+
+
 def _profile_equations(
-    rows: DataFrame, profiles: np.ndarray
+    blocks: DataFrame, profiles: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit every row's mix, and sum the normal equations of each column and the loss."""
     factors, columns = profiles.shape
     sizes = [factors * factors * columns, factors * columns, 1]
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(sum(sizes))
-        for batch in batches:
-            values, weights = _values_and_weights(batch)
+        for values, weights in _unpacked(batches, columns):
             mixes = _mixes(values, weights, profiles)
-            gram = (mixes[:, None] * mixes[None]) @ weights.T
-            moment = mixes @ (weights * values).T
-            loss = np.sum(weights * (values - profiles.T @ mixes) ** 2)
+            gram = (mixes[:, None] * mixes[None]).reshape(factors**2, -1) @ weights.T
+            weighted = weights * values
+            moment = mixes @ weighted.T
+            fitted = np.vdot(profiles[:, None] * profiles[None], gram)
+            loss = np.vdot(weighted, values) - 2 * np.vdot(profiles, moment) + fitted
             sums += np.concatenate([gram.ravel(), moment.ravel(), [loss]])
-        yield pd.DataFrame({"slot": np.arange(len(sums)), "total": sums})
+        yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
 
-    totals = rows.mapInPandas(partial_sums, "slot long, total double").groupBy("slot").sum("total")
-    sums = np.array([total for _, total in sorted(totals.collect())])
+    totals = blocks.mapInArrow(partial_sums, "slot long, total double").groupBy("slot").sum("total")
+    sums = np.zeros(sum(sizes))
+    for slot, total in totals.collect():
+        sums[slot] = total
     gram, moment, loss = np.split(sums, np.cumsum(sizes[:-1]))
     return gram.reshape(factors, factors, columns), moment.reshape(factors, columns), loss[0]
 
 
-def _values_and_weights(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Columns by rows. A missing value weighs nothing, and a spike little."""
-    raw = batch.to_numpy(dtype=float).T
+def _values_and_weights(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A missing value weighs nothing, and a spike little."""
     values = np.nan_to_num(raw)
-    return values, ~np.isnan(raw) * (_ERROR_FLOOR + _ERROR_SHARE * values) ** -2.0
+    return values, ~np.isnan(raw) / (_ERROR_FLOOR + _ERROR_SHARE * values) ** 2
 
 
 def _mixes(values: np.ndarray, weights: np.ndarray, profiles: np.ndarray) -> np.ndarray:
-    gram = (profiles[:, None] * profiles[None]) @ weights
+    factors = len(profiles)
+    gram = (profiles[:, None] * profiles[None]).reshape(factors**2, -1) @ weights
     moment = profiles @ (weights * values)
-    return _non_negative_solve(gram, moment)
+    return _non_negative_solve(gram.reshape(factors, factors, -1), moment)
 
 
 def _non_negative_solve(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
@@ -115,19 +156,37 @@ def _non_negative_solve(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
     Unknowns on the wrong side of zero change between free and fixed, at first all together. After
     that only the first does, which cannot repeat a choice of free unknowns (Murty, 1974).
     """
-    identity, solution = np.eye(len(moment)), np.zeros(moment.T.shape)
-    matrices, targets = np.moveaxis(gram, -1, 0) + _RIDGE * identity, moment.T
-    unsolved, is_free = np.arange(len(targets)), targets > 0
-    for pivot in range(_BOLD_PIVOTS + 2 ** len(identity)):
-        reduced = np.where(is_free[:, :, None] & is_free[:, None], matrices, identity)
-        values = np.linalg.solve(reduced, (targets * is_free)[..., None])
-        slopes = (matrices @ values)[..., 0] - targets
-        solution[unsolved] = values[..., 0]
-        is_wrong = np.where(is_free, values[..., 0], slopes) < -1e-9
-        is_free ^= is_wrong & ((is_wrong.cumsum(axis=1) == 1) | (pivot < _BOLD_PIVOTS))
-        goes_on = is_wrong.any(axis=1)
-        if not goes_on.any():
+    unsolved, is_free = np.arange(moment.shape[1]), moment > 0
+    solution = values = _solve_free(gram, moment, is_free)
+    for pivot in range(_BOLD_PIVOTS + 2 ** len(moment)):
+        slopes = np.einsum("ijn,jn->in", gram, values) - moment
+        is_wrong = (values < -1e-9) | (~is_free & (slopes < -1e-9))
+        goes_on = np.flatnonzero(is_wrong.any(axis=0))
+        if not goes_on.size:
             break
-        unsolved, is_free = unsolved[goes_on], is_free[goes_on]
-        matrices, targets = matrices[goes_on], targets[goes_on]
-    return np.maximum(solution, 0).T
+        if pivot >= _BOLD_PIVOTS:
+            is_wrong &= is_wrong.cumsum(axis=0) == 1
+        unsolved, is_free, gram, moment = (
+            each.take(goes_on, axis=-1) for each in (unsolved, is_free ^ is_wrong, gram, moment)
+        )
+        solution[:, unsolved] = values = _solve_free(gram, moment, is_free)
+    return np.maximum(solution, 0) + 0.0
+
+
+def _solve_free(gram: np.ndarray, moment: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """Solve for the free unknowns with the others at zero, each step for all problems at once.
+
+    With the ridge the matrices are positive definite, so elimination need not exchange rows.
+    """
+    size = len(moment)
+    upper, values, ratios = [gram[row, row:].copy() for row in range(size)], moment.copy(), []
+    for row in range(size):
+        inverse = is_free[row] / (upper[row][0] + _RIDGE)
+        ratios.append(upper[row][1:] * inverse)
+        for step, ratio in enumerate(ratios[row], 1):
+            upper[row + step] -= ratio * upper[row][step:]
+        values[row + 1 :] -= ratios[row] * values[row]
+        values[row] *= inverse
+    for row in reversed(range(size - 1)):
+        values[row] -= np.einsum("in,in->n", ratios[row], values[row + 1 :])
+    return values
