@@ -7,7 +7,7 @@ import pytest
 from airloom import schema
 from airloom.jobs import features
 from airloom.sources import csv
-from tests.costs import STATIONS, network
+from tests.costs import ROWS, STATIONS, network
 from tests.support import frame
 
 
@@ -49,3 +49,12 @@ def records_per_file(folder):
 def test_one_large_task_writes_several_csv_files(spark, tmp_path):
     csv.write_csv(spark.range(0, 250_000, numPartitions=1), f"{tmp_path}/table")
     assert sorted(records_per_file(tmp_path / "table")) == [50_000, 100_000, 100_000]
+
+
+def test_the_preview_looks_at_all_files_of_an_export(spark, built, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 500)
+    features.export_feature_table(spark, built, f"{tmp_path}/export")
+    sizes = records_per_file(tmp_path / "export")
+    assert (max(sizes), sum(sizes)) == (500, ROWS)
+    first = features.preview_feature_table(spark, f"{tmp_path}/export").select("TID", "SID")
+    assert first.collect() == [("T2021121000", "S0"), ("T2021121000", "S1")]
