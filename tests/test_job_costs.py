@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airloom import schema
 from airloom.jobs import features
+from airloom.operators import joins
 from airloom.sources import csv
-from tests.costs import ROWS, STATIONS, network
+from tests.costs import ROWS, STATIONS, cost_of, network
 from tests.support import frame
 
 
@@ -42,6 +44,22 @@ def built(spark, inputs, data_dir):
     return f"{data_dir}/featured"
 
 
+@pytest.fixture(scope="module")
+def feed(spark, data_dir):
+    """One correction for each station."""
+    first = network(spark, hours=1).withColumns(dict.fromkeys(schema.MEASURES, F.lit(9.0)))
+    envelope = {"message_id": F.xxhash64("stationid"), "received_at": F.col("obsdate")}
+    first.withColumns(envelope).write.parquet(f"{data_dir}/observation_feed.parquet")
+    return f"{data_dir}/observation_feed.parquet"
+
+
+@pytest.fixture
+def shuffles(spark, configure):
+    """How often some work shuffles each reading, when no lookup is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return lambda work: cost_of(spark, work).shuffled_rows / ROWS
+
+
 def records_per_file(folder):
     return [len(path.read_text().splitlines()) - 1 for path in Path(folder).glob("*.csv")]
 
@@ -58,3 +76,21 @@ def test_the_preview_looks_at_all_files_of_an_export(spark, built, tmp_path, mon
     assert (max(sizes), sum(sizes)) == (500, ROWS)
     first = features.preview_feature_table(spark, f"{tmp_path}/export").select("TID", "SID")
     assert first.collect() == [("T2021121000", "S0"), ("T2021121000", "S1")]
+
+
+def test_a_refresh_shuffles_the_readings_once(spark, built, feed, inputs, shuffles, tmp_path):
+    paths = built, feed, *inputs[1:], f"{tmp_path}/table", f"{tmp_path}/rejected"
+    assert shuffles(lambda: features.refresh_featured_table(spark, *paths)) < 1.5
+    refreshed = features.scan_featured_table(spark, f"{tmp_path}/table")
+    counts = refreshed.agg(F.count("lat"), F.count_if(F.col("co") == 9)).first()
+    assert counts == (ROWS, STATIONS)
+
+
+@pytest.mark.parametrize("words, most", [(1, 5000), (joins.FILTER_WORDS, 510)])
+def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    wanted = spark.range(0, 5000, 10).select(F.col("id").cast("int"))
+    parts = joins.split_by_keys(spark.range(5000), wanted, ["id"])
+    possible, absent = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(possible + absent) == list(range(5000))
+    assert all(number % 10 for number in absent) and len(possible) <= most
