@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from airloom import schema
 from airloom.jobs import features
 from airloom.operators import joins
+from airloom.plans.graph import feature_graph
 from airloom.sources import csv
 from tests.costs import ROWS, STATIONS, cost_of, network
-from tests.support import frame
+from tests.support import at, frame
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,17 @@ def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, words, mo
     possible, absent = ([row.id for row in part.collect()] for part in parts)
     assert sorted(possible + absent) == list(range(5000))
     assert all(number % 10 for number in absent) and len(possible) <= most
+
+
+def test_the_graph_shuffles_the_readings_once(spark, built, shuffles):
+    assert shuffles(lambda: feature_graph(features.scan_featured_table(spark, built))) < 2
+
+
+@pytest.mark.parametrize("copies", [0, 2, 3000])
+def test_the_graph_counts_any_text_however_often_an_hour_repeats(spark, copies):
+    key = {"stationid": "A", "obsdate": at(0), "sid": "SA", "tid": "T1", "hum_label": "damp"}
+    rows = [{**key, "wd_dir": "NW"}] + [{**key, "wd_dir": ""}] * copies
+    facts = feature_graph(frame(spark, schema.FEATURED, rows)).collect()
+    expected = {(name, key[name]): copies + 1 for name in ("sid", "tid", "hum_label")}
+    expected |= {("wd_dir", "NW"): 1, ("wd_dir", ""): copies}
+    assert sorted(facts) == sorted(("SA_T1", *fact, n) for fact, n in expected.items() if n)
