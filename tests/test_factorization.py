@@ -33,3 +33,9 @@ def test_the_passes_of_a_fit_read_blocks_and_not_rows(spark):
     plans = cost_of(spark, lambda: pollutant_mix.source_profiles(network(spark))).plans
     passes = [plan for plan in plans if "slot" in plan]
     assert passes and all("struct<levels:binary,codes:binary>" in plan for plan in passes)
+
+
+def test_apportionment_converts_the_rows_for_python_only_twice(spark):
+    plans = cost_of(spark, lambda: pollutant_mix.source_apportionment(network(spark))).plans
+    in_python = [plan for plan in plans if "MapIn" in plan or "EvalPython" in plan]
+    assert sum("pm25" in plan for plan in in_python) == 2
