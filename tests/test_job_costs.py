@@ -10,8 +10,9 @@ from airloom.jobs import features
 from airloom.operators import joins
 from airloom.plans.graph import feature_graph
 from airloom.sources import csv
+from airloom.sources.tables import OPEN_FILES_SETTING, write_parquet
 from tests.costs import ROWS, STATIONS, cost_of, network
-from tests.support import at, frame
+from tests.support import assert_same_rows, at, frame
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,10 @@ def test_the_graph_counts_any_text_however_often_an_hour_repeats(spark, copies):
     expected = {(name, key[name]): copies + 1 for name in ("sid", "tid", "hum_label")}
     expected |= {("wd_dir", "NW"): 1, ("wd_dir", ""): copies}
     assert sorted(facts) == sorted(("SA_T1", *fact, n) for fact, n in expected.items() if n)
+
+
+def test_a_table_is_stored_by_year_without_a_sort(spark, tmp_path):
+    rows = network(spark).withColumn("year", F.year("obsdate"))
+    (plan,) = cost_of(spark, lambda: write_parquet(rows, f"{tmp_path}/table", ["year"])).plans
+    assert "Sort" not in plan and spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), rows)
