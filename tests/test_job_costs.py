@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom import schema
-from airloom.jobs import features
+from airloom.jobs import features, observations
 from airloom.operators import joins
 from airloom.plans.graph import feature_graph
 from airloom.sources import csv
@@ -117,3 +117,11 @@ def test_a_table_is_stored_by_year_without_a_sort(spark, tmp_path):
     (plan,) = cost_of(spark, lambda: write_parquet(rows, f"{tmp_path}/table", ["year"])).plans
     assert "Sort" not in plan and spark.conf.get(OPEN_FILES_SETTING, None) is None
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), rows)
+
+
+def test_a_merge_shuffles_only_what_it_may_replace(spark, inputs, feed, shuffles, tmp_path):
+    archive, quarantine = f"{tmp_path}/archive", f"{tmp_path}/rejected"
+    observations.create_archive(spark, inputs[0], archive)
+    assert shuffles(lambda: observations.merge_feed(spark, feed, archive, quarantine)) < 0.1
+    sources = observations.open_archive(spark, archive).read().groupBy("source").count()
+    assert dict(sources.collect()) == {"archive": ROWS - STATIONS, "feed": STATIONS}
