@@ -9,6 +9,7 @@ from airloom import schema
 from airloom.jobs import features, observations
 from airloom.operators import joins
 from airloom.plans.graph import feature_graph
+from airloom.reports import queries as reports
 from airloom.sources import csv
 from airloom.sources.tables import OPEN_FILES_SETTING, write_parquet
 from tests.costs import ROWS, STATIONS, cost_of, network
@@ -125,3 +126,7 @@ def test_a_merge_shuffles_only_what_it_may_replace(spark, inputs, feed, shuffles
     assert shuffles(lambda: observations.merge_feed(spark, feed, archive, quarantine)) < 0.1
     sources = observations.open_archive(spark, archive).read().groupBy("source").count()
     assert dict(sources.collect()) == {"archive": ROWS - STATIONS, "feed": STATIONS}
+
+
+def test_condition_rules_shuffle_the_readings_once(spark, data_dir, shuffles):
+    assert shuffles(lambda: reports.exceedance_condition_rules(spark, data_dir)) < 1.7
