@@ -130,3 +130,10 @@ def test_a_merge_shuffles_only_what_it_may_replace(spark, inputs, feed, shuffles
 
 def test_condition_rules_shuffle_the_readings_once(spark, data_dir, shuffles):
     assert shuffles(lambda: reports.exceedance_condition_rules(spark, data_dir)) < 1.7
+
+
+@pytest.mark.parametrize("buckets", [0, 8])
+def test_a_build_shuffles_the_readings_once(spark, inputs, built, shuffles, tmp_path, buckets):
+    paths = *inputs, f"{tmp_path}/table"
+    assert shuffles(lambda: features.build_featured_table(spark, *paths, buckets=buckets)) < 1.5
+    assert_same_rows(features.scan_featured_table(spark, paths[-1]), spark.read.parquet(built))
