@@ -44,11 +44,16 @@ def finite_means(measures: Sequence[str], suffix: str = "_mean") -> list[Column]
     return [F.avg(finite(name)).alias(f"{name}{suffix}") for name in measures]
 
 
-def station_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per station and clock hour (``hour_start``) of the keyed rows, with aggregates."""
+def station_hours(
+    readings: DataFrame, *aggregates: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per station and clock hour (``hour_start``) of the keyed rows, with aggregates.
+
+    ``within`` names further columns to group by.
+    """
     return (
         keyed(readings)
-        .groupBy("stationid", hour_number("obsdate").alias("hour_start"))
+        .groupBy("stationid", hour_number("obsdate").alias("hour_start"), *within)
         .agg(*aggregates)
         .withColumn("hour_start", hour_from_number("hour_start"))
     )

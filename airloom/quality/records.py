@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom import schema
+from airloom.functions.clock import day_of
 from airloom.functions.numeric import finite, snap_to_zero
+from airloom.operators.placement import TASK, whole_groups
 from airloom.operators.sampling import sample_per_group
 from airloom.plans.readings import keyed, of_known_station, station_hours
 
@@ -60,7 +62,12 @@ def consolidate_station_hours(readings: DataFrame) -> DataFrame:
 
     Directions cannot be averaged, so ``wd`` is the latest valid one, the smallest on a tie.
     """
-    distinct = keyed(readings).groupBy(*schema.OBSERVATIONS.names).count()
+    placed, crowded = whole_groups(keyed(readings), "stationid", day_of("obsdate"))
+    return _consolidated(placed).union(_consolidated(crowded))
+
+
+def _consolidated(readings: DataFrame) -> DataFrame:
+    distinct = readings.groupBy(*schema.OBSERVATIONS.names, TASK).count()
     wind = F.when(finite("wd") >= 0, F.struct("obsdate", F.negative("wd").alias("negated")))
     values = {name: snap_to_zero(F.avg(finite(name))) for name in schema.MEASURES}
     values["wd"] = F.abs(F.max(wind)["negated"])
@@ -69,7 +76,8 @@ def consolidate_station_hours(readings: DataFrame) -> DataFrame:
         F.sum("count").alias("readings"),
         F.count("*").alias("distinct_readings"),
         *(value.alias(name) for name, value in values.items()),
-    )
+        within=[TASK],
+    ).drop(TASK)
 
 
 def spot_check_sample(readings: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -9,11 +9,12 @@ from airloom import schema
 from airloom.jobs import features, observations
 from airloom.operators import joins
 from airloom.plans.graph import feature_graph
+from airloom.quality import records
 from airloom.reports import queries as reports
 from airloom.sources import csv
 from airloom.sources.tables import OPEN_FILES_SETTING, write_parquet
 from tests.costs import ROWS, STATIONS, cost_of, network
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, readings
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,15 @@ def test_a_build_shuffles_the_readings_once(spark, inputs, built, shuffles, tmp_
     paths = *inputs, f"{tmp_path}/table"
     assert shuffles(lambda: features.build_featured_table(spark, *paths, buckets=buckets)) < 1.5
     assert_same_rows(features.scan_featured_table(spark, paths[-1]), spark.read.parquet(built))
+
+
+def test_consolidation_shuffles_the_readings_once(spark, shuffles):
+    assert shuffles(lambda: records.consolidate_station_hours(network(spark))) < 1.2
+
+
+def test_consolidation_reduces_a_crowded_hour_before_its_shuffle(spark, shuffles):
+    copies = [{"obsdate": at(0), "co": n % 2} for n in range(ROWS)]
+    rows = readings(spark, [*copies, {"obsdate": at(30), "co": 7}])
+    assert shuffles(lambda: records.consolidate_station_hours(rows)) < 0.1
+    hours = records.consolidate_station_hours(rows).select("readings", "distinct_readings", "co")
+    assert sorted(hours.collect()) == [(1, 1, 7), (ROWS, 2, 0.5)]
