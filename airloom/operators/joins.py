@@ -58,6 +58,15 @@ class Lookup:
         sent = routed(needed, F.col(TASK), tasks).hint("shuffle_hash")
         return join_on(facts, sent, [*self.keys, TASK], "left", self._null_safe)
 
+    def matching(self, facts: DataFrame) -> DataFrame:
+        """The inner join with ``facts``, for a lookup that few of them match."""
+        if self.is_small:
+            return join_on(facts, F.broadcast(self.rows), self.keys, "inner", self._null_safe)
+        possible, _ = split_by_keys(facts, self.rows, self.keys)
+        marked = self.rows.withColumn("_matched", F.lit(True)).hint("merge")
+        joined = salted_left_join(materialize(possible), marked, self.keys, self._null_safe)
+        return joined.where("_matched").drop("_matched")
+
     def narrowed_to(self, facts: DataFrame) -> "Lookup":
         """A lookup that serves the keys of ``facts``, and may be small where this one is not."""
         if self.is_small:

@@ -34,7 +34,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
         .groupBy(*identity)
         .agg(F.sort_array(F.collect_list("draw_no")).alias("_draws"))
     )
-    winners = Lookup(draws, identity, null_safe=True).attach(hashed).where(F.isnotnull("_draws"))
+    winners = Lookup(draws, identity, null_safe=True).matching(hashed)
     return winners.distinct().select(*rows.columns, F.explode("_draws").alias("draw_no"))
 
 

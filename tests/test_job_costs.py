@@ -150,3 +150,9 @@ def test_consolidation_reduces_a_crowded_hour_before_its_shuffle(spark, shuffles
     assert shuffles(lambda: records.consolidate_station_hours(rows)) < 0.1
     hours = records.consolidate_station_hours(rows).select("readings", "distinct_readings", "co")
     assert sorted(hours.collect()) == [(1, 1, 7), (ROWS, 2, 0.5)]
+
+
+def test_a_sample_shuffles_only_the_drawn_rows_whole(spark, shuffles):
+    drawn = records.spot_check_sample(network(spark)).toArrow()
+    assert drawn.num_rows == STATIONS * records.SAMPLE_SIZE
+    assert shuffles(lambda: records.spot_check_sample(network(spark))) < 1.6
