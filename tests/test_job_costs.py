@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airloom import schema
 from airloom.jobs import features, observations
-from airloom.operators import joins
+from airloom.operators import joins, placement
 from airloom.plans.graph import feature_graph
+from airloom.plans.guideline_labels import co_rolling_mean
 from airloom.quality import records
 from airloom.reports import queries as reports
 from airloom.sources import csv
@@ -156,3 +157,9 @@ def test_a_sample_shuffles_only_the_drawn_rows_whole(spark, shuffles):
     drawn = records.spot_check_sample(network(spark)).toArrow()
     assert drawn.num_rows == STATIONS * records.SAMPLE_SIZE
     assert shuffles(lambda: records.spot_check_sample(network(spark))) < 1.6
+
+
+def test_more_readings_mean_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(placement, "USUAL_TASK_ROWS", 2000)
+    means = co_rolling_mean(network(spark, hours=6000)).withColumn("task", F.spark_partition_id())
+    assert means.toArrow()["task"].to_pandas().value_counts().max() < 4000
