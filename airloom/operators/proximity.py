@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from airloom.functions.coordinates import arc_of_chord, cartesian, length, on_globe
 from airloom.operators.joins import Lookup
+from airloom.operators.placement import TASK, hot_values, routed, task_count
 from airloom.sources.scratch import materialize_measured
+from airloom.sources.tables import count_rows
 
 # Cubes are subdivided until none holds more than this many distinct target positions.
 TARGETS_PER_CUBE = 256
 
 _SUBDIVISION = 4
+_PROBES = 8
 # Distances are compared in whole millimetres, so anything this close to the best one may tie.
 _TIE_M = 0.002
 
@@ -87,6 +90,9 @@ def nearest(
         while edges[-1] > _TIE_M and _most_per_cube(sites, on, edges[-1]) > targets_per_cube:
             edges.append(edges[-1] / _SUBDIVISION)
 
+    columns = [*points.columns, *per]
+    if on and (together := _side_by_side(points, sites, measured["rows"], on)):
+        (points, sites), on, groups = together, [*on, TASK], [*groups, TASK]
     search = [*points.columns, *per]
     candidates = _probes(_placed(points, _POINT), max_m).withColumn("_reach", F.lit(max_m + _TIE_M))
     matched_on = list(on)
@@ -103,7 +109,25 @@ def nearest(
     )
     millimetres = F.floor(F.col("distance_m") * 1000 + 0.5)
     best = F.min(F.struct(millimetres, target, "distance_m")).alias("_best")
-    return pairs.groupBy(*search).agg(best).select(*search, f"_best.{target}", "_best.distance_m")
+    return pairs.groupBy(*search).agg(best).select(*columns, f"_best.{target}", "_best.distance_m")
+
+
+def _side_by_side(
+    points: DataFrame, sites: DataFrame, site_count: int, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame] | None:
+    """Both tables with equal values of ``on`` in one task, unless a value is too common for that.
+
+    The search then shuffles nothing more, not even the copies of a point for its eight cubes.
+    """
+    group, point_count = F.xxhash64(*on), count_rows(points)
+    keys = points.select(*on), sites.select(*on)
+    tasks = task_count(points.sparkSession, _PROBES * point_count + site_count)
+    if keys[0].dtypes != keys[1].dtypes:
+        return None
+    if hot_values(keys[0].union(keys[1]), group, point_count + site_count, tasks):
+        return None
+    task = F.pmod(group, tasks).cast("int")
+    return routed(points, task, tasks), routed(sites, task, tasks).hint("merge")
 
 
 def _top_edge(max_m: float) -> float:

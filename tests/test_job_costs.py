@@ -14,6 +14,7 @@ from airloom.quality import records
 from airloom.reports import queries as reports
 from airloom.sources import csv
 from airloom.sources.tables import OPEN_FILES_SETTING, write_parquet
+from airloom.spatial.neighbours import nearest_station_weather
 from tests.costs import ROWS, STATIONS, cost_of, network
 from tests.support import assert_same_rows, at, frame, readings
 
@@ -163,3 +164,10 @@ def test_more_readings_mean_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(placement, "USUAL_TASK_ROWS", 2000)
     means = co_rolling_mean(network(spark, hours=6000)).withColumn("task", F.spark_partition_id())
     assert means.toArrow()["task"].to_pandas().value_counts().max() < 4000
+
+
+def test_the_search_for_donors_shuffles_no_copies_of_an_hour(spark, stations, shuffles):
+    rows = network(spark).withColumn("temp", F.when(F.col("stationid") == "3", F.col("temp")))
+    assert shuffles(lambda: nearest_station_weather(rows, stations)) < 6
+    donors = nearest_station_weather(rows, stations).groupBy("donor_stationid").count()
+    assert donors.collect() == [("3", ROWS - ROWS // STATIONS)]
