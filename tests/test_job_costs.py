@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airloom import schema
 from airloom.jobs import features, observations
 from airloom.operators import joins, placement
+from airloom.plans import queries as plans
 from airloom.plans.graph import feature_graph
 from airloom.plans.guideline_labels import co_rolling_mean
 from airloom.quality import records
@@ -171,3 +172,7 @@ def test_the_search_for_donors_shuffles_no_copies_of_an_hour(spark, stations, sh
     assert shuffles(lambda: nearest_station_weather(rows, stations)) < 6
     donors = nearest_station_weather(rows, stations).groupBy("donor_stationid").count()
     assert donors.collect() == [("3", ROWS - ROWS // STATIONS)]
+
+
+def test_label_changes_shuffle_counts_and_not_readings(spark, data_dir, feed, shuffles):
+    assert shuffles(lambda: plans.label_changes_after_merge(spark, data_dir)) < 0.5
