@@ -176,3 +176,7 @@ def test_the_search_for_donors_shuffles_no_copies_of_an_hour(spark, stations, sh
 
 def test_label_changes_shuffle_counts_and_not_readings(spark, data_dir, feed, shuffles):
     assert shuffles(lambda: plans.label_changes_after_merge(spark, data_dir)) < 0.5
+
+
+def test_the_feature_table_shuffles_the_readings_once(spark, data_dir, shuffles):
+    assert shuffles(lambda: plans.feature_table(spark, data_dir)) < 1.5
