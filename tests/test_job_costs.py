@@ -180,3 +180,7 @@ def test_label_changes_shuffle_counts_and_not_readings(spark, data_dir, feed, sh
 
 def test_the_feature_table_shuffles_the_readings_once(spark, data_dir, shuffles):
     assert shuffles(lambda: plans.feature_table(spark, data_dir)) < 1.5
+
+
+def test_the_label_distribution_shuffles_the_readings_once(spark, data_dir, shuffles):
+    assert shuffles(lambda: reports.label_distribution(spark, data_dir)) < 1.5
