@@ -9,12 +9,13 @@ from airloom.functions.numeric import NOISE, exceeds, finite, is_finite
 from airloom.operators.joins import Lookup
 from airloom.operators.quantiles import Distribution, histogram
 from airloom.operators.spans import BLOCK_HOURS, find_runs
-from airloom.plans.readings import by_measure, column_per_measure, of_known_station, station_hours
+from airloom.plans.readings import by_measure, of_known_station, station_hours
 
 # A direction has no level that a reading could be far from.
 LEVEL_MEASURES = tuple(name for name in schema.MEASURES if name != "wd")
 MIN_HISTORY = 24
 OUTLIER_SCORE = 10
+_SERIES = ["stationid", "measure"]
 
 # Measures that vary from hour to hour whenever their sensor works.
 LIVELY_MEASURES = ("no2", "ox", "pm25", "temp")
@@ -83,43 +84,48 @@ def implausible_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def usual_levels(readings: DataFrame) -> DataFrame:
+def value_counts(readings: DataFrame) -> Distribution:
+    """How often each finite value occurs, per station and measure."""
+    return Distribution(histogram(_finite_cells(readings), _SERIES), _SERIES)
+
+
+def usual_levels(readings: DataFrame, counts: Distribution | None = None) -> DataFrame:
     """Per station and measure with enough history, the exact ``median_value`` and ``mad``.
 
-    ``mad`` is the median distance from the median. Both come from one histogram of the values.
+    ``mad`` is the median distance from the median. Both come from the :func:`value_counts` of the
+    readings, which can be passed as ``counts``.
     """
-    series = ["stationid", "measure"]
-    values = by_measure(of_known_station(readings), ["stationid"], LEVEL_MEASURES)
-    levels = Distribution(histogram(values.where(is_finite("value")), series), series)
+    levels = counts or value_counts(readings)
     median = F.col("quantiles")[0]
     medians = levels.quantiles([0.5]).where(F.col("n") >= MIN_HISTORY)
     deviations = (
-        Lookup(medians.select(*series, median.alias("median_value")), series)
+        Lookup(medians.select(*_SERIES, median.alias("median_value")), _SERIES)
         .attach(levels.rows)
         .withColumn("value", F.abs(F.col("value") - F.col("median_value")))
     )
-    spreads = Distribution(deviations, [*series, "median_value"]).quantiles([0.5])
-    return spreads.select(*series, "median_value", median.alias("mad"))
+    spreads = Distribution(deviations, [*_SERIES, "median_value"]).quantiles([0.5])
+    return spreads.select(*_SERIES, "median_value", median.alias("mad"))
 
 
 def reading_outliers(readings: DataFrame, max_score: float = OUTLIER_SCORE) -> DataFrame:
-    """The values that lie more than ``max_score`` times the ``mad`` from their station's median."""
-    levels = usual_levels(readings).where(F.col("mad") >= NOISE)
-    level = F.array("median_value", "mad")
-    per_station = column_per_measure(levels, level, LEVEL_MEASURES, "_level")
-    cells = (cell for name in LEVEL_MEASURES for cell in (F.lit(name), name, f"{name}_level"))
-    stacked = F.stack(F.lit(len(LEVEL_MEASURES)), *cells).alias("measure", "reading", "level")
-    median, mad = F.col("level")[0], F.col("level")[1]
-    return (
-        Lookup(per_station, ["stationid"])
-        .attach(of_known_station(readings))
-        .select(*schema.READING_KEY, stacked)
-        .withColumns(
-            {"median_value": median, "mad": mad, "score": F.abs(finite("reading") - median) / mad}
-        )
+    """The values that lie more than ``max_score`` times the ``mad`` from their station's median.
+
+    Each distinct value is scored once, and only the readings of the outlying ones are fetched.
+    """
+    counts = value_counts(readings)
+    levels = Lookup(usual_levels(readings, counts).where(F.col("mad") >= NOISE), _SERIES)
+    outlying = (
+        levels.attach(counts.rows.drop("weight"))
+        .withColumn("score", F.try_divide(F.abs(F.col("value") - F.col("median_value")), "mad"))
         .where(exceeds("score", max_score, decimals=6))
-        .drop("level")
     )
+    found = Lookup(outlying, [*_SERIES, "value"]).matching(_finite_cells(readings))
+    return found.withColumnRenamed("value", "reading")
+
+
+def _finite_cells(readings: DataFrame) -> DataFrame:
+    cells = by_measure(of_known_station(readings), schema.READING_KEY, LEVEL_MEASURES)
+    return cells.where(is_finite("value"))
 
 
 def stuck_sensor_runs(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:

@@ -11,7 +11,7 @@ from airloom.operators import joins, placement
 from airloom.plans import queries as plans
 from airloom.plans.graph import feature_graph
 from airloom.plans.guideline_labels import co_rolling_mean
-from airloom.quality import records
+from airloom.quality import records, values
 from airloom.reports import queries as reports
 from airloom.sources import csv
 from airloom.sources.tables import OPEN_FILES_SETTING, write_parquet
@@ -184,3 +184,10 @@ def test_the_feature_table_shuffles_the_readings_once(spark, data_dir, shuffles)
 
 def test_the_label_distribution_shuffles_the_readings_once(spark, data_dir, shuffles):
     assert shuffles(lambda: reports.label_distribution(spark, data_dir)) < 1.5
+
+
+def test_outliers_are_found_without_shuffling_the_readings(spark, shuffles):
+    spike = {"stationid": "3", "obsdate": at(0), "co": 51}
+    rows = network(spark).union(readings(spark, [spike, spike]))
+    assert shuffles(lambda: values.reading_outliers(rows)) < 0.6
+    assert values.reading_outliers(rows).collect() == [("3", at(0), "co", 51, 1, 1, 50)] * 2
