@@ -9,6 +9,7 @@ from airloom import schema
 from airloom.jobs import features, observations
 from airloom.operators import joins, placement
 from airloom.plans import queries as plans
+from airloom.plans.features import labelled_readings
 from airloom.plans.graph import feature_graph
 from airloom.plans.guideline_labels import co_rolling_mean
 from airloom.quality import records, values
@@ -191,3 +192,7 @@ def test_outliers_are_found_without_shuffling_the_readings(spark, shuffles):
     rows = network(spark).union(readings(spark, [spike, spike]))
     assert shuffles(lambda: values.reading_outliers(rows)) < 0.6
     assert values.reading_outliers(rows).collect() == [("3", at(0), "co", 51, 1, 1, 50)] * 2
+
+
+def test_labelling_for_frequent_sets_shuffles_the_readings_once(spark, shuffles):
+    assert shuffles(lambda: labelled_readings(network(spark))) < 1.5
