@@ -1,7 +1,9 @@
 """Parquet tables: the network's data folder, and the tables that jobs publish."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +31,9 @@ TABLES = {
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 16
 
+_running_writes: Counter[str] = Counter()
+_running_writes_lock = Lock()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -131,12 +136,23 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 @contextmanager
 def _several_open_files(spark: SparkSession) -> Iterator[None]:
-    """Spare a partitioned write its sort of all columns. A session's own setting is respected."""
-    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    """Spare a partitioned write its sort of all columns. A session's own setting is respected.
+
+    A write that was planned without the sort fails if the setting is gone when it runs. So the
+    setting stays until the last of a session's simultaneous writes has ended.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _running_writes_lock:
+        is_ours = session in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+            _running_writes[session] += 1
     try:
         yield
     finally:
-        spark.conf.unset(OPEN_FILES_SETTING)
+        with _running_writes_lock:
+            if is_ours:
+                _running_writes[session] -= 1
+                if not _running_writes[session]:
+                    del _running_writes[session]
+                    spark.conf.unset(OPEN_FILES_SETTING)

@@ -1,5 +1,6 @@
 """Jobs keep their files and tasks small, and move each reading as seldom as they can."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from airloom.plans.guideline_labels import co_rolling_mean
 from airloom.quality import records, values
 from airloom.reports import queries as reports
 from airloom.sources import csv
-from airloom.sources.tables import OPEN_FILES_SETTING, write_parquet
+from airloom.sources.tables import OPEN_FILES_SETTING, _several_open_files, write_parquet
 from airloom.spatial.neighbours import nearest_station_weather
 from tests.costs import ROWS, STATIONS, cost_of, network
 from tests.support import assert_same_rows, at, frame, readings
@@ -125,6 +126,18 @@ def test_a_table_is_stored_by_year_without_a_sort(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), rows)
 
 
+def test_a_finished_write_leaves_a_running_one_its_open_files(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=1).withColumn("part", (F.col("id") % 40).cast("int"))
+    first = ExitStack()
+    first.enter_context(_several_open_files(spark))
+    with _several_open_files(spark):
+        first.close()
+        write_parquet(rows, f"{tmp_path}/table", ["part"])
+        assert spark.conf.get(OPEN_FILES_SETTING) == "16"
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), rows)
+
+
 def test_a_merge_shuffles_only_what_it_may_replace(spark, inputs, feed, shuffles, tmp_path):
     archive, quarantine = f"{tmp_path}/archive", f"{tmp_path}/rejected"
     observations.create_archive(spark, inputs[0], archive)
