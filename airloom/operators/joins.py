@@ -124,6 +124,7 @@ def salted_left_join(
     null_safe: Sequence[str] = (),
     *,
     key_source: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A left join in which the rows of a hot key, null included, are spread over all tasks.
 
@@ -132,17 +133,19 @@ def salted_left_join(
     unlike a hash of the row alone it also separates exact copies. Adaptive execution is no
     substitute: it goes by compressed bytes, and copies compress to almost nothing.
 
-    The keys must have the same types on both sides.
+    The keys must have the same types on both sides. Without a hot key Spark plans the join itself,
+    unless a number of ``tasks`` is given.
     """
     key_hash = F.xxhash64(*keys)
     counted = facts if key_source is None else key_source
     total = count_rows(counted)
-    tasks = _task_count(facts.sparkSession, total)
+    is_sized, tasks = tasks is not None, tasks or _task_count(facts.sparkSession, total)
     hot_keys = hot_values(counted, key_hash, total, tasks)
-    if not hot_keys:
+    if not hot_keys and not is_sized:
         return join_on(facts, lookup, keys, "left", null_safe)
 
-    is_hot, home = key_hash.isin(hot_keys), F.pmod(key_hash, tasks).cast("int")
+    is_hot = key_hash.isin(hot_keys) if hot_keys else F.lit(False)
+    home = F.pmod(key_hash, tasks).cast("int")
     hashable = (facts[at] for at, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind)
     salt = F.pmod(F.pmod(F.hash(*hashable), tasks) + F.spark_partition_id(), tasks)
     own_task = F.when(is_hot, salt).otherwise(home)

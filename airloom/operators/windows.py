@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from airloom.functions.clock import HOUR, HOURS_PER_DAY, block_number, day_of, hour_number
 from airloom.operators.joins import Lookup, salted_left_join
 from airloom.operators.placement import TASK, routed, task_count
-from airloom.sources.scratch import materialize, materialize_measured
+from airloom.sources.scratch import materialize_measured
 
 SLAB_DAYS = 4
 
@@ -57,11 +57,12 @@ def instant_means(
     time: str,
     trailing: Trailing,
     daily: Mapping[str, Column] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per distinct key and time, with its trailing means and the ``daily`` ones.
 
     Null values are skipped. Null keys form one series, and the rows of a series that have no time
-    are averaged with each other only.
+    are averaged with each other only. The instants are sorted in so many ``tasks``, if given.
     """
     daily = daily or {}
     instants = _instant_totals(rows, key, time, trailing, daily).withColumns(
@@ -70,8 +71,11 @@ def instant_means(
     block = Window.partitionBy(key, "_block")
     if daily and HOURS_PER_DAY % trailing.hours == 0:
         # Where blocks nest in days, the daily means need no shuffle and no sort of their own.
-        instants = instants.repartition(key, "_day")
-        block = Window.partitionBy(key, "_day", "_block")
+        day = [key, "_day"]
+        instants = instants.repartition(tasks, *day) if tasks else instants.repartition(*day)
+        block = Window.partitionBy(*day, "_block")
+    elif tasks:
+        instants = instants.repartition(tasks, key, "_block")
     since_block_start = block.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     until_block_end = block.orderBy(F.desc(time)).rowsBetween(
         Window.unboundedPreceding, 0 if trailing.closed else -1
@@ -142,9 +146,14 @@ def with_means(
 
     crowded = Lookup(sizes.where(F.col("_rows") > limit), slab, null_safe=True)
     marked = crowded.attach(placed)
-    dense = materialize(marked.where(F.isnotnull("_rows")).withColumn("_series", F.struct(*slab)))
-    means = instant_means(dense, "_series", time, trailing, daily).hint("merge")
-    joined = salted_left_join(dense.where("_own"), means, ["_series", time], null_safe=[time])
+    dense, measured = materialize_measured(
+        marked.where(F.isnotnull("_rows")).withColumn("_series", F.struct(*slab))
+    )
+    dense_tasks = task_count(spark, measured["rows"])
+    means = instant_means(dense, "_series", time, trailing, daily, dense_tasks)
+    joined = salted_left_join(
+        dense.where("_own"), means, ["_series", time], null_safe=[time], tasks=dense_tasks
+    )
     if lookup:
         joined = lookup.narrowed_to(crowded.rows).attach(joined, key_source=dense)
     return in_place(marked.where(F.isnull("_rows"))).union(joined.select(*columns))
