@@ -49,7 +49,9 @@ def unquote(field: Column) -> Column:
 
 def csv_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The fields of one record as an array, unquoted but otherwise unchanged."""
-    return F.transform(quoted_fields(record, delimiter), unquote)
+    record = column(record)
+    unquoted = F.transform(quoted_fields(record, delimiter), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, _escaped(delimiter)))
 
 
 def header_names(record: ColumnOrName, delimiter: str = ",") -> Column:

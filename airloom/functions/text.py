@@ -1,5 +1,7 @@
 """Text cells: strict conversion to times and numbers, and address fallbacks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from airloom.functions.numeric import ColumnOrName, column
 # Spark's casts accept more than a data file should hold, such as "2020-10" and "0.012F".
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z"
 _NUMBER = r"^(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
+# Among texts of these characters, the cast accepts nothing but decimal numbers.
+_PLAIN = r"^[0-9.-]*+\z"
 
 # The address keys that can supply each field, most fitting first.
 ADDRESS_KEYS = {
@@ -48,6 +52,17 @@ def parse_number(cell: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def parse_numbers(cells: Sequence[ColumnOrName]) -> Column:
+    """:func:`parse_number` of each cell as an array, with one check for all if they are plain.
+
+    A column per cell would make the stage's generated method too large for the JVM to compile.
+    """
+    texts = [column(cell).cast("string") for cell in cells]
+    unchecked = F.array(*(empty_to_null(text).try_cast("double") for text in texts))
+    checked = F.transform(F.array(*texts), parse_number)
+    return F.when(F.concat_ws("", *texts).rlike(_PLAIN), unchecked).otherwise(checked)
+
+
 def address_fields(address: ColumnOrName) -> dict[str, Column]:
     """Prefecture, city, street and postcode: each the first non-empty value among its keys."""
     return {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from airloom import schema
-from airloom.functions.text import empty_to_null, is_filled, parse_number, parse_time
+from airloom.functions.text import empty_to_null, is_filled, parse_numbers, parse_time
 from airloom.sources.csv import MALFORMED
 from airloom.sources.tables import require_columns
 
@@ -28,19 +28,23 @@ def check_records(cells: DataFrame, time_format: str | None = None) -> DataFrame
     A bad record also keeps all its original text, as JSON in ``cells``.
     """
     present = require_columns(cells, schema.OBSERVATIONS.names, "the observation CSV").columns
-    typed = {"obsdate": parse_time("obsdate", time_format)}
-    typed |= {name: parse_number(name) for name in schema.MEASURES}
     record_no = F.col("record_no") if "record_no" in present else F.lit(None)
     parsed = cells.select(
         record_no.try_cast("long").alias("record_no"),
         empty_to_null("stationid").alias("stationid"),
-        *(value.alias(name) for name, value in typed.items()),
+        parse_time("obsdate", time_format).alias("obsdate"),
+        parse_numbers(schema.MEASURES).alias("numbers"),
         F.struct("*").alias("cells"),
+    ).select(
+        "record_no",
+        *schema.READING_KEY,
+        *(F.get("numbers", at).alias(name) for at, name in enumerate(schema.MEASURES)),
+        "cells",
     )
 
     invalid = {
         name: F.when(F.isnull(name) & is_filled(f"cells.{name}"), F.col(f"cells.{name}"))
-        for name in typed
+        for name in ("obsdate", *schema.MEASURES)
     }
     if MALFORMED in present:
         invalid[MALFORMED] = F.col(f"cells.{MALFORMED}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom import schema
-from airloom.functions.csv_text import header_names, quoted_fields, unquote
+from airloom.functions.csv_text import csv_fields, header_names
 from airloom.operators.joins import Lookup
 from airloom.sources import files
 from airloom.sources.large_csv import scan_records
@@ -84,8 +84,8 @@ def scan_observation_cells(spark: SparkSession, *paths: str, delimiter: str = ",
     if unusable := layouts.rows.where(F.isnotnull("lacking")).select("lacking.*").first():
         raise ValueError(f"the header of {unusable.file} lacks {', '.join(unusable.names)}")
 
-    fields = layouts.attach(records).withColumn("fields", quoted_fields("record", delimiter))
-    cells = (unquote(F.get("fields", F.col("places")[at] - 1)) for at in range(len(wanted)))
+    fields = layouts.attach(records).withColumn("fields", csv_fields("record", delimiter))
+    cells = (F.get("fields", F.get("places", at) - 1) for at in range(len(wanted)))
     malformed = F.when(F.size("fields") != F.col("width"), F.col("record"))
     return fields.select(*cells, "record", malformed).toDF(*wanted, "record", MALFORMED)
 
