@@ -7,11 +7,13 @@ that shuffles nothing but those sums, and the mixes are never stored. The rows a
 blocks, so that no pass converts them one by one, and a block's rows are solved side by side.
 
 Many sets of profiles fit equally well, and a free fit drifts among them without end. Each factor
-therefore has a tracer column, which it alone accounts for and which fixes its scale.
+therefore has a tracer column, which it alone accounts for and which fixes its scale. Only the
+other, shared columns are learned, and a row's mix takes one equation for each of those that it has.
 """
 
 import logging
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,10 +36,12 @@ _ERROR_SHARE = 0.1
 # Keeps a factor at zero when the row has no value that speaks for it.
 _RIDGE = 1e-2
 _BOLD_PIVOTS = 3
+_NOISE = 1e-9
 _SLOWEST_RATE = 0.99
-# A block's arrays fit the processor's cache, and a reader holds one Parquet row group of blocks.
-_BLOCK_ROWS = 5000
+# A block outweighs the fixed cost of its array calls, and a reader holds one row group of blocks.
+_BLOCK_ROWS = 12_000
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
+_WORKING_BYTES = 24 * 1024 * 1024
 
 
 def fit_profiles(
@@ -50,17 +54,19 @@ def fit_profiles(
     ``tolerance``, going by how fast the changes shrink. It raises at ``max_passes``.
     """
     pinned = np.array([[float(name == tracer) for name in rows.columns] for tracer in tracers])
-    profiles, shares, last_change = pinned, pinned, 0.0
-    blocks = _saved_blocks(rows)
+    profiles, shares, last_change = pinned.copy(), pinned, 0.0
+    is_shared = ~pinned.any(axis=0)
+    tracer_places = [rows.columns.index(tracer) for tracer in tracers]
+    blocks = _saved_blocks(rows, tracer_places, np.flatnonzero(is_shared).tolist())
     for number in range(1, max_passes + 1):
-        gram, moment, loss = _profile_equations(blocks, profiles)
-        profiles = np.where(pinned.any(axis=0), pinned, _non_negative_solve(gram, moment))
+        gram, moment, amounts = _profile_equations(blocks, profiles[:, is_shared])
+        profiles[:, is_shared] = _non_negative_solve(gram, moment)
         earlier, shares = shares, profiles / profiles.sum(axis=1, keepdims=True)
         change = np.abs(shares - earlier).max()
-        log.info("factorisation pass %d: loss %.6g, change %.2g", number, loss, change)
+        log.info("factorisation pass %d: change %.2g", number, change)
         rate = min(change / last_change, _SLOWEST_RATE) if number > 2 else _SLOWEST_RATE
         if change / (1 - rate) <= tolerance:
-            return shares * moment.any(axis=1, keepdims=True)
+            return shares * (amounts[:, None] > 0)
         last_change = change
     raise RuntimeError(f"the profiles did not settle in {max_passes} passes")
 
@@ -70,27 +76,29 @@ def mix_of(columns: Sequence[Column], profiles: np.ndarray, factors: Sequence[st
     names = [*factors, "unexplained"]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
-    def fit_mixes(batch: pd.DataFrame) -> pd.DataFrame:
-        values, weights = _values_and_weights(batch.to_numpy(dtype=float).T)
+    def fit_mixes(*batch: pd.Series) -> pd.DataFrame:
+        values, weights = _values_and_weights(np.array([each.to_numpy(float) for each in batch]))
         mixes = _mixes(values, weights, profiles)
         missed = np.abs(values - profiles.T @ mixes).sum(axis=0, where=weights > 0)
         unexplained = missed / np.maximum(values.sum(axis=0), np.finfo(float).tiny)
         return pd.DataFrame(dict(zip(names, [*mixes, unexplained])))
 
-    return fit_mixes(F.struct(*columns))
+    return fit_mixes(*columns)
 
 
-def _saved_blocks(rows: DataFrame) -> DataFrame:
-    """One row per block: its distinct values (``levels``), and which of them each cell holds."""
+def _saved_blocks(rows: DataFrame, tracers: list[int], shared: list[int]) -> DataFrame:
+    """One row per block: its distinct values (``levels``), and which of them each cell holds.
+
+    The tracer columns come first. All rows of a block lack the same ones of the shared columns.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.array([each.to_numpy(zero_copy_only=False) for each in batch.columns], float)
-            for start in range(0, len(batch), _BLOCK_ROWS):
-                block = pa.array(cells[:, start : start + _BLOCK_ROWS].ravel()).dictionary_encode()
-                levels = block.dictionary.to_numpy()
-                codes = block.indices.to_numpy().astype(np.min_scalar_type(len(levels)))
-                yield pa.record_batch({"levels": [levels.tobytes()], "codes": [codes.tobytes()]})
+        ordered = (batch.select(tracers + shared) for batch in batches)
+        for cells in _alike_blocks(ordered, len(tracers)):
+            block = pa.array(cells.ravel()).dictionary_encode()
+            levels = block.dictionary.to_numpy()
+            codes = block.indices.to_numpy().astype(np.min_scalar_type(len(levels)))
+            yield pa.record_batch({"levels": [levels.tobytes()], "codes": [codes.tobytes()]})
 
     spark, blocks = rows.sparkSession, rows.mapInArrow(pack, "levels binary, codes binary")
     path = scratch_path(spark, "blocks")
@@ -98,43 +106,112 @@ def _saved_blocks(rows: DataFrame) -> DataFrame:
     return spark.read.schema(blocks.schema).parquet(path)
 
 
-def _unpacked(
-    batches: Iterator[pa.RecordBatch], columns: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The values and weights of each block, columns by rows."""
+def _alike_blocks(batches: Iterator[pa.RecordBatch], factors: int) -> Iterator[np.ndarray]:
+    """All rows in blocks, columns by rows, according to which shared columns they lack."""
+    waiting = defaultdict(list)
     for batch in batches:
-        for levels, codes in zip(batch["levels"], batch["codes"]):
-            values, weights = _values_and_weights(np.frombuffer(levels.as_py()))
-            places = np.frombuffer(codes.as_py(), np.min_scalar_type(len(values)))
-            places = places.astype(np.intp).reshape(columns, -1)
-            yield values.take(places), weights.take(places)
+        cells = np.array([each.to_numpy(zero_copy_only=False) for each in batch.columns], float)
+        lacks = np.isnan(cells[factors:])
+        order = np.lexsort(lacks) if len(lacks) else np.arange(len(batch))
+        changes = np.flatnonzero(np.diff(lacks.take(order, axis=1)).any(axis=0)) + 1
+        for alike in filter(len, np.split(order, changes)):
+            parts = waiting[lacks[:, alike[0]].tobytes()]
+            parts.append(cells.take(alike, axis=1))
+            if (count := sum(part.shape[1] for part in parts)) > _BLOCK_ROWS:
+                *full, rest = np.hsplit(np.hstack(parts), range(_BLOCK_ROWS, count, _BLOCK_ROWS))
+                parts[:] = [rest]
+                yield from full
+    yield from map(np.hstack, waiting.values())
 
 
 def _profile_equations(
-    blocks: DataFrame, profiles: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit every row's mix, and sum the normal equations of each column and the loss."""
-    factors, columns = profiles.shape
-    sizes = [factors * factors * columns, factors * columns, 1]
+    blocks: DataFrame, shared: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit every row's mix, and sum the normal equations of each shared column and the mixes."""
+    factors, columns = shared.shape
+    sizes = [factors * factors * columns, factors * columns, factors]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Once it has freed an array this large, the C allocator keeps a block's working memory for
+        # the next block, instead of fetching it from the system again page by page.
+        np.empty(_WORKING_BYTES, np.uint8)
         sums = np.zeros(sum(sizes))
-        for values, weights in _unpacked(batches, columns):
-            mixes = _mixes(values, weights, profiles)
-            gram = (mixes[:, None] * mixes[None]).reshape(factors**2, -1) @ weights.T
-            weighted = weights * values
-            moment = mixes @ weighted.T
-            fitted = np.vdot(profiles[:, None] * profiles[None], gram)
-            loss = np.vdot(weighted, values) - 2 * np.vdot(profiles, moment) + fitted
-            sums += np.concatenate([gram.ravel(), moment.ravel(), [loss]])
+        for batch in batches:
+            for packed_levels, packed_codes in zip(batch["levels"], batch["codes"]):
+                levels = np.frombuffer(packed_levels.as_py())
+                codes = np.frombuffer(packed_codes.as_buffer(), np.min_scalar_type(len(levels)))
+                parts = _block_equations(levels, codes.reshape(factors + columns, -1), shared)
+                sums += np.concatenate(parts, axis=None)
         yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
 
     totals = blocks.mapInArrow(partial_sums, "slot long, total double").groupBy("slot").sum("total")
     sums = np.zeros(sum(sizes))
     for slot, total in totals.collect():
         sums[slot] = total
-    gram, moment, loss = np.split(sums, np.cumsum(sizes[:-1]))
-    return gram.reshape(factors, factors, columns), moment.reshape(factors, columns), loss[0]
+    gram, moment, amounts = np.split(sums, np.cumsum(sizes[:-1]))
+    return gram.reshape(factors, factors, columns), moment.reshape(factors, columns), amounts
+
+
+def _block_equations(
+    levels: np.ndarray, codes: np.ndarray, shared: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One block's part of the :func:`_profile_equations`. Columns that it lacks cost nothing."""
+    factors, columns = shared.shape
+    values, weights = _values_and_weights(levels)
+    slack = 1 / (weights + _RIDGE)
+    present = np.flatnonzero(~np.isnan(levels[codes[factors:, 0]]))
+    traced, measured = codes[:factors].astype(np.intp), codes[factors + present].astype(np.intp)
+    targets, trust = values.take(measured, mode="clip"), weights.take(measured, mode="clip")
+    guesses = (weights * values * slack).take(traced, mode="clip")
+    mixes = _traced_mixes(
+        shared[:, present], guesses, slack.take(traced, mode="clip"), targets, 1 / trust
+    )
+    gram, moment = np.zeros((factors, factors, columns)), np.zeros((factors, columns))
+    for column, target, weight in zip(present, targets, trust):
+        weighted = mixes * weight
+        gram[:, :, column], moment[:, column] = weighted @ mixes.T, weighted @ target
+    return gram, moment, mixes.sum(axis=1)
+
+
+def _traced_mixes(
+    shared: np.ndarray,
+    guesses: np.ndarray,
+    slack: np.ndarray,
+    targets: np.ndarray,
+    variances: np.ndarray,
+) -> np.ndarray:
+    """The exact :func:`_mixes` for profiles with tracers, by one equation per shared column.
+
+    ``guesses`` are the mixes that the tracers alone give. What they miss of the shared ``targets``
+    moves each in proportion to its ``slack`` (the Woodbury identity). A factor belongs at zero if
+    that move would end below zero, and is pivoted as in :func:`_non_negative_solve`.
+    """
+    products = [(shared[:, row:] * shared[:, [row]]).T for row in range(len(targets))]
+
+    def moved(free_guesses: np.ndarray, free_slack: np.ndarray) -> np.ndarray:
+        upper = [each @ free_slack for each in products]
+        pulls = shared @ _eliminate(upper, variances, targets - shared.T @ free_guesses)
+        pulls *= slack
+        pulls += guesses
+        return pulls
+
+    solution = moved(guesses, slack)
+    unsolved, is_free = np.arange(guesses.shape[1]), np.ones(guesses.shape, bool)
+    is_wrong = solution < -_NOISE
+    for pivot in range(_BOLD_PIVOTS + 2 ** len(guesses)):
+        goes_on = np.flatnonzero(is_wrong.any(axis=0))
+        if not goes_on.size:
+            break
+        if pivot >= _BOLD_PIVOTS:
+            is_wrong &= is_wrong.cumsum(axis=0) == 1
+        unsolved, is_free, guesses, slack, targets, variances = (
+            each.take(goes_on, axis=-1, mode="clip")
+            for each in (unsolved, is_free ^ is_wrong, guesses, slack, targets, variances)
+        )
+        values = moved(guesses * is_free, slack * is_free)
+        solution[:, unsolved] = values
+        is_wrong = (is_free & (values < -_NOISE)) | (~is_free & (values > _NOISE))
+    return np.maximum(solution, 0, out=solution)
 
 
 def _values_and_weights(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +237,7 @@ def _non_negative_solve(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
     solution = values = _solve_free(gram, moment, is_free)
     for pivot in range(_BOLD_PIVOTS + 2 ** len(moment)):
         slopes = np.einsum("ijn,jn->in", gram, values) - moment
-        is_wrong = (values < -1e-9) | (~is_free & (slopes < -1e-9))
+        is_wrong = (values < -_NOISE) | (~is_free & (slopes < -_NOISE))
         goes_on = np.flatnonzero(is_wrong.any(axis=0))
         if not goes_on.size:
             break
@@ -174,14 +251,19 @@ def _non_negative_solve(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
 
 
 def _solve_free(gram: np.ndarray, moment: np.ndarray, is_free: np.ndarray) -> np.ndarray:
-    """Solve for the free unknowns with the others at zero, each step for all problems at once.
+    """Solve for the free unknowns, with the others held at zero by an infinite ridge."""
+    upper = [gram[row, row:].copy() for row in range(len(moment))]
+    return _eliminate(upper, np.where(is_free, _RIDGE, np.inf), moment.copy())
+
+
+def _eliminate(upper: list[np.ndarray], ridges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Solve symmetric systems in place, from their ``upper`` rows, each step for all at once.
 
-    With the ridge the matrices are positive definite, so elimination need not exchange rows.
+    With the ``ridges`` on their diagonals they are positive definite, so no rows are exchanged.
     """
-    size = len(moment)
-    upper, values, ratios = [gram[row, row:].copy() for row in range(size)], moment.copy(), []
+    size, ratios = len(values), []
     for row in range(size):
-        inverse = is_free[row] / (upper[row][0] + _RIDGE)
+        inverse = 1 / (upper[row][0] + ridges[row])
         ratios.append(upper[row][1:] * inverse)
         for step, ratio in enumerate(ratios[row], 1):
             upper[row + step] -= ratio * upper[row][step:]

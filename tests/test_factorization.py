@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airloom.models import pollutant_mix
@@ -39,3 +40,31 @@ def test_apportionment_converts_the_rows_for_python_only_twice(spark):
     plans = cost_of(spark, lambda: pollutant_mix.source_apportionment(network(spark))).plans
     in_python = [plan for plan in plans if "MapIn" in plan or "EvalPython" in plan]
     assert sum("pm25" in plan for plan in in_python) == 2
+
+
+def test_a_pass_solves_one_equation_per_shared_column_that_a_block_has(monkeypatch):
+    random = np.random.default_rng(1)
+    cells = np.where(random.random((9, 3000)) < 0.4, np.nan, random.exponential(size=(9, 3000)))
+    shared = random.random((5, 4))
+    values, weights = factorization._values_and_weights(cells)
+    mixes = factorization._mixes(values, weights, np.hstack([np.eye(5), shared]))
+
+    sizes, eliminate = [], factorization._eliminate
+
+    def counted(upper, *others):
+        sizes.append(len(upper))
+        return eliminate(upper, *others)
+
+    monkeypatch.setattr(factorization, "_eliminate", counted)
+    monkeypatch.setattr(factorization, "_BLOCK_ROWS", 100)
+    batches, parts = pa.table(list(cells), list("abcdefghi")).to_batches(700), []
+    for block in factorization._alike_blocks(batches, 5):
+        sizes.clear()
+        codes = np.arange(block.size).reshape(block.shape)
+        parts.append(factorization._block_equations(block.ravel(), codes, shared))
+        assert block.shape[1] <= 100
+        assert set(sizes) == set(np.isfinite(block[5:]).sum(axis=0))
+    gram, moment, amounts = map(sum, zip(*parts))
+    assert gram == pytest.approx(np.einsum("in,jn,cn->ijc", mixes, mixes, weights[5:]), rel=1e-9)
+    assert moment == pytest.approx(mixes @ (weights * values)[5:].T, rel=1e-9)
+    assert amounts == pytest.approx(mixes.sum(axis=1), rel=1e-9)
