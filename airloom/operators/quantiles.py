@@ -18,6 +18,8 @@ from airloom.sources.scratch import materialize, materialize_measured
 
 # The most distinct values of one group that a single task ranks.
 VALUES_PER_TASK = 500_000
+# In the search for a crowded group, so many buckets together hold about one task's values.
+_BUCKETS_PER_TASK = 16
 
 
 def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +60,7 @@ class Distribution:
 
     def _ranked(self) -> DataFrame:
         """Each row with its group's weight ``n`` and the weight up to and including itself."""
-        if not self._has_crowded_group():
+        if not self._may_have_crowded_group():
             through, whole = _running_weights(self.keys, "value")
             return self.rows.withColumns({"_through": through, "n": whole})
 
@@ -76,10 +78,15 @@ class Distribution:
         placed = join_on(sliced, offsets, slice_keys, "inner", null_safe=self.keys)
         return placed.withColumn("_through", F.col("_before") + within_slice)
 
-    def _has_crowded_group(self) -> bool:
+    def _may_have_crowded_group(self) -> bool:
+        """Counts buckets of whole groups, since no group is larger than its bucket.
+
+        A group's values lie in all files, so counts by group would shuffle nearly a row per value.
+        """
         if self._size <= self._values_per_task:
             return False
-        sizes = self.rows.groupBy(*self.keys).count()
+        buckets = ceil(_BUCKETS_PER_TASK * self._size / self._values_per_task)
+        sizes = self.rows.groupBy(F.pmod(F.xxhash64(F.struct(*self.keys)), buckets)).count()
         return not sizes.where(F.col("count") > self._values_per_task).isEmpty()
 
 
