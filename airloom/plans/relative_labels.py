@@ -15,7 +15,7 @@ from airloom.functions.numeric import finite
 from airloom.guidelines import CUT_PROBABILITIES
 from airloom.operators.joins import Lookup
 from airloom.operators.quantiles import exact_quantiles
-from airloom.plans.readings import by_measure, column_per_measure, of_known_station
+from airloom.plans.readings import column_per_measure, of_known_station
 from airloom.schema import DOUBLE, READING_KEY, RELATIVE_MEASURES, TEXT, table
 
 CUT_POINTS = table(
@@ -94,8 +94,11 @@ def approx_quantile_labels(readings: DataFrame, rank_error: float = RANK_ERROR)
 
 
 def _exact_quantiles(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    values = by_measure(of_known_station(readings), ["stationid"], measures)
-    return exact_quantiles(values, ["stationid", "measure"], PROBABILITIES)
+    # Measures are numbered while their values are counted and ranked, which keeps the rows short.
+    numbered = F.posexplode_outer(F.array(*measures)).alias("measure", "value")
+    values = of_known_station(readings).select("stationid", numbered)
+    quantiles = exact_quantiles(values, ["stationid", "measure"], PROBABILITIES)
+    return quantiles.withColumn("measure", F.get(F.lit(list(measures)), "measure"))
 
 
 def _one_column_per_cut(quantiles: DataFrame) -> DataFrame:

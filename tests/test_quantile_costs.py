@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from airloom.operators.quantiles import Distribution
-from tests.costs import cost_of
+from airloom.plans.relative_labels import station_quantiles
+from tests.costs import HOURS, STATIONS, cost_of, network
 
 GROUPS, VALUES = 8000, 9
 
@@ -21,3 +22,12 @@ def test_the_search_for_a_crowded_group_shuffles_no_row_per_group(spark):
     distribution = Distribution(scattered_values(spark), ["group"], values_per_task=20_000)
     planning = cost_of(spark, lambda: distribution.quantiles([0.5]).columns)
     assert 0 < planning.shuffled_rows < GROUPS / 10
+
+
+def test_values_are_ranked_without_the_names_of_their_measures(spark):
+    rows = network(spark).withColumn("temp", F.col("temp") + 10)
+    quantiles = station_quantiles(rows, ["temp", "no"])
+    (plan,) = cost_of(spark, lambda: quantiles).plans
+    assert "struct<stationid:string,measure:int,value:double,weight:bigint>" in plan
+    found = quantiles.groupBy("measure", "n", "q20", "q80").count().collect()
+    assert sorted(found) == [("no", HOURS, 0, 2, STATIONS), ("temp", HOURS, 10, 12, STATIONS)]
